@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from retentio.functions.text import is_blank, strip_ws
+from retentio.functions.text import strip_ws
 from retentio.rules import DEFAULT_RULES, Rules
 
 COMPACT = r"^(\d{1,2})/(\d{2})(\d{4})$"
@@ -45,29 +45,26 @@ def _group(s: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(s, pattern, idx)
 
 
-def serial_date(text: Column, is_number: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """Day-serial date of a numeric cell inside the serial bounds, else NULL."""
-    num = strip_ws(text).try_cast("double")
+def serial_date(s: Column, is_number: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """Day-serial date of a numeric cell (``s`` already trimmed) inside the serial bounds, else NULL."""
+    num = s.try_cast("double")
     low, high = rules.serial_bounds
     inside = F.coalesce(is_number, F.lit(False)) & (num > low) & (num < high)
     return F.when(inside, F.date_add(F.lit(rules.serial_epoch).cast("date"), F.floor(num).cast("int")))
 
 
-def repair_date(raw, is_number=None, rules: Rules = DEFAULT_RULES) -> Column:
-    """Date of a main-feed cell by the repair cascade (see module docstring)."""
-    raw = F.col(raw) if isinstance(raw, str) else raw
-    flag = F.lit(False) if is_number is None else (F.col(is_number) if isinstance(is_number, str) else is_number)
-    s = strip_ws(raw)
+def repair_trimmed(s: Column, is_number: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """The repair cascade over an already trimmed cell (see module docstring)."""
     a, b, y = _group(s, PARTS, 1), _group(s, PARTS, 2), _group(s, PARTS, 3)
     year = (F.when(F.length(y) == 2, F.concat(F.lit("20"), y))
             .when(F.length(y) == 3, F.lit(str(rules.repair_year)))
             .otherwise(y))
-    swap = (b.cast("int") > 12) & (a.cast("int") <= 12)
+    swap = (b.try_cast("int") > 12) & (a.try_cast("int") <= 12)
     parts_date = make_date(year, F.when(swap, a).otherwise(b), F.when(swap, b).otherwise(a))
     compact_date = make_date(_group(s, COMPACT, 3), _group(s, COMPACT, 2), _group(s, COMPACT, 1))
     iso_date = make_date(_group(s, ISO_PREFIX, 1), _group(s, ISO_PREFIX, 2), _group(s, ISO_PREFIX, 3))
-    serial = serial_date(raw, flag, rules)
-    return (F.when(is_blank(raw), F.lit(None).cast("date"))
+    serial = serial_date(s, is_number, rules)
+    return (F.when(F.coalesce(s == F.lit(""), F.lit(True)), F.lit(None).cast("date"))
             .when(serial.isNotNull(), serial)
             .when(s.rlike(COMPACT), compact_date)
             .when(s.rlike(PARTS), parts_date)
@@ -75,6 +72,27 @@ def repair_date(raw, is_number=None, rules: Rules = DEFAULT_RULES) -> Column:
             .otherwise(F.lit(None).cast("date")))
 
 
+def repair_date(raw, is_number=None, rules: Rules = DEFAULT_RULES) -> Column:
+    """Date of a main-feed cell by the repair cascade (see module docstring).
+
+    Frames that repair several cells should trim them in a projection first
+    and call ``repair_trimmed`` (as ``with_repaired_dates`` does), so the trim
+    runs once per cell and generated code stays small.
+    """
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    flag = F.lit(False) if is_number is None else (F.col(is_number) if isinstance(is_number, str) else is_number)
+    return repair_trimmed(strip_ws(raw), flag, rules)
+
+
+def with_repaired_dates(df, cells: dict[str, tuple[str, str]], rules: Rules = DEFAULT_RULES, keep_trimmed: bool = False):
+    """Add date columns ``{out: (raw cell, numeric flag)}``, trimming each cell once in its own projection."""
+    trimmed = {raw: f"_t_{raw}" for raw, _ in cells.values()}
+    staged = df.withColumns({t: strip_ws(raw) for raw, t in trimmed.items()})
+    out = staged.withColumns({name: repair_trimmed(F.col(trimmed[raw]), F.col(flag), rules)
+                              for name, (raw, flag) in cells.items()})
+    return out if keep_trimmed else out.drop(*trimmed.values())
+
+
 def coerce_date(raw) -> Column:
     """Correction-sheet date: ``yyyy-MM-dd`` with an optional time, else NULL."""
     raw = F.col(raw) if isinstance(raw, str) else raw

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retentio import schema as S
 from retentio.functions.calendar import month_name_of
-from retentio.functions.dates import repair_date
+from retentio.functions.dates import with_repaired_dates
 from retentio.functions.text import clean_cell, is_blank, norm_key, strip_ws
 from retentio.rules import DEFAULT_RULES, Rules
 
@@ -48,13 +48,12 @@ def normalize_keys(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return rows.select("source_file", "source_row", *[keys[k].alias(k) for k in S.KEY_COLUMNS])
 
 
+DATE_CELLS = {"executed_on": ("executed_raw", "executed_is_number"), "sold_on": ("sold_on_raw", "sold_is_number")}
+
+
 def repair_dates(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Lineage plus ``executed_on`` and ``sold_on`` by the repair cascade."""
-    return rows.select(
-        "source_file", "source_row",
-        repair_date("executed_raw", "executed_is_number", rules).alias("executed_on"),
-        repair_date("sold_on_raw", "sold_is_number", rules).alias("sold_on"),
-    )
+    return with_repaired_dates(rows, DATE_CELLS, rules).select("source_file", "source_row", "executed_on", "sold_on")
 
 
 def year_of_cell(cell="year_raw", rules: Rules = DEFAULT_RULES) -> Column:
@@ -77,8 +76,8 @@ def conform_feed(rows: DataFrame, rules: Rules = DEFAULT_RULES, loaded_at: Colum
     ``base_raw`` falls back to the execution cell as read; ``month_key``
     falls back to the month of the repaired execution date.
     """
-    executed_on = repair_date("executed_raw", "executed_is_number", rules)
     keys = key_columns(rules)
+    executed_on = F.col("executed_on")
     month_key = F.coalesce(keys["month_key"], month_name_of(executed_on, rules))
     cols = {
         "source_file": F.col("source_file"),
@@ -88,7 +87,7 @@ def conform_feed(rows: DataFrame, rules: Rules = DEFAULT_RULES, loaded_at: Colum
                                       "reason")},
         "executed_on": executed_on,
         "base_raw": F.coalesce(clean_cell("base_raw"), F.col("executed_raw")),
-        "sold_on": repair_date("sold_on_raw", "sold_is_number", rules),
+        "sold_on": F.col("sold_on"),
         "sold_on_raw": strip_ws("sold_on_raw"),
         "seller": clean_cell("seller"),
         "month_label": clean_cell("month_label"),
@@ -98,4 +97,5 @@ def conform_feed(rows: DataFrame, rules: Rules = DEFAULT_RULES, loaded_at: Colum
         **{k: (month_key if k == "month_key" else keys[k]) for k in S.KEY_COLUMNS},
         "loaded_at": F.current_timestamp() if loaded_at is None else loaded_at,
     }
-    return drop_blank_rows(rows).select(*[v.alias(k) for k, v in cols.items()])
+    dated = with_repaired_dates(drop_blank_rows(rows), DATE_CELLS, rules)
+    return dated.select(*[v.alias(k) for k, v in cols.items()])

@@ -87,3 +87,46 @@ FACTS_CTE = f"""facts AS (
   SELECT *, {EFFECTIVE_MONTH} AS eff_month, {RETAINED} AS ret, {ELIGIBLE} AS elig,
          {INBOUND} AS inb, {OUTBOUND} AS outb
   FROM call_facts)"""
+
+
+def date_of(y: str, m: str, d: str) -> str:
+    return f"TRY_CAST(lpad({y}, 4, '0') || '-' || lpad({m}, 2, '0') || '-' || lpad({d}, 2, '0') AS DATE)"
+
+
+def repair(raw: str, flag: str) -> str:
+    """The main feed's date repair cascade for one cell."""
+    s = strip(raw)
+    num = f"TRY_CAST({s} AS DOUBLE)"
+    c = r"'^(\d{1,2})/(\d{2})(\d{4})$'"
+    p = r"'^(\d{1,2})[/-](\d{1,2})[/-](\d{2,4})$'"
+    i = r"'^(\d{4})-(\d{2})-(\d{2})'"
+    a, b, y = (f"regexp_extract({s}, {p}, {k})" for k in (1, 2, 3))
+    year = f"CASE length({y}) WHEN 2 THEN '20' || {y} WHEN 3 THEN '2026' ELSE {y} END"
+    swap = f"(TRY_CAST({b} AS INTEGER) > 12 AND TRY_CAST({a} AS INTEGER) <= 12)"
+    return f"""(CASE
+  WHEN {blank(raw)} THEN NULL
+  WHEN coalesce({flag}, false) AND {num} > 20000 AND {num} < 60000
+    THEN CAST(DATE '1899-12-30' + CAST(floor({num}) AS INTEGER) AS DATE)
+  WHEN regexp_matches({s}, {c}) THEN {date_of(f"regexp_extract({s}, {c}, 3)", f"regexp_extract({s}, {c}, 2)", f"regexp_extract({s}, {c}, 1)")}
+  WHEN regexp_matches({s}, {p}) THEN {date_of(year, f"CASE WHEN {swap} THEN {a} ELSE {b} END", f"CASE WHEN {swap} THEN {b} ELSE {a} END")}
+  WHEN regexp_matches({s}, {i}) THEN {date_of(f"regexp_extract({s}, {i}, 1)", f"regexp_extract({s}, {i}, 2)", f"regexp_extract({s}, {i}, 3)")}
+  ELSE NULL END)"""
+
+
+def coerce(raw: str) -> str:
+    """Correction-sheet date: ISO date with an optional time of day, else NULL."""
+    s = strip(raw)
+    pat = r"'^(\d{4}-\d{2}-\d{2})([ T]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$'"
+    return f"(CASE WHEN regexp_matches({s}, {pat}) THEN TRY_CAST(regexp_extract({s}, {pat}, 1) AS DATE) END)"
+
+
+def year_cell(raw: str) -> str:
+    s = strip(raw)
+    num = f"(CASE WHEN regexp_matches({s}, '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)$') THEN TRY_CAST({s} AS DOUBLE) END)"
+    return f"(CASE WHEN {num} >= 1900 AND {num} < 2036 THEN CAST(floor({num}) AS INTEGER) END)"
+
+
+MAIN_CELLS = ("distributor", "insurer", "intake_medium", "contract", "locality", "agent", "channel", "product",
+              "contact_type", "status", "sub_type", "reason", "executed_raw", "base_raw", "sold_on_raw", "seller",
+              "month_label", "desk", "year_raw", "classification")
+ALL_BLANK = " AND ".join(blank(c) for c in MAIN_CELLS)

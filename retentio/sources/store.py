@@ -1,0 +1,104 @@
+"""A versioned Parquet fact table with atomic publication.
+
+Every change (full reload, slice replacement, file merge) writes a complete
+new version folder, checks it, and only then commits it by creating a small
+marker file. Readers take the newest committed marker, so a load that fails
+midway leaves the previous table in place, and a rerun simply writes another
+version. Versions are partitioned by ``distributor_key`` so distributor
+filters prune whole folders. Old versions are kept; retention is an
+operator's decision.
+
+A store can also adopt an existing Parquet table as its first version
+without copying it.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from retentio import schema as S
+
+PARTITION_COLUMN = "distributor_key"
+
+
+class FactStore:
+    """Versioned table under ``root``: ``root/versions/<id>`` folders and ``root/_commits/<id>`` markers."""
+
+    def __init__(self, spark: SparkSession, root: str, schema=S.CALL_FACTS):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        jvm = spark._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    # ------------------------------------------------------------ markers
+    def _commit_dir(self):
+        return self._Path(f"{self.root}/_commits")
+
+    def _markers(self) -> list[str]:
+        d = self._commit_dir()
+        if not self._fs.exists(d):
+            return []
+        return sorted(st.getPath().getName() for st in self._fs.listStatus(d))
+
+    def _write_marker(self, version_id: str, location: str) -> None:
+        out = self._fs.create(self._Path(f"{self.root}/_commits/{version_id}"), False)
+        try:
+            out.write(bytearray(location.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_marker(self, version_id: str) -> str:
+        stream = self._fs.open(self._Path(f"{self.root}/_commits/{version_id}"))
+        try:
+            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine()
+        finally:
+            stream.close()
+
+    @staticmethod
+    def new_version_id() -> str:
+        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    # ------------------------------------------------------------ public API
+    def current_location(self) -> str | None:
+        markers = self._markers()
+        return self._read_marker(markers[-1]) if markers else None
+
+    def read(self) -> DataFrame:
+        """The newest committed version, columns in declared order."""
+        location = self.current_location()
+        if location is None:
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.schema).parquet(location)
+        return df.select(*[f.name for f in self.schema.fields])
+
+    def adopt(self, location: str) -> str:
+        """Commit an existing Parquet table as a version, without copying it."""
+        version_id = self.new_version_id()
+        self._write_marker(version_id, location)
+        return version_id
+
+    def stage(self, df: DataFrame) -> tuple[str, str]:
+        """Write ``df`` as an uncommitted version; returns (version id, location)."""
+        version_id = self.new_version_id()
+        location = f"{self.root}/versions/{version_id}"
+        ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        writer = ordered.write.mode("errorifexists")
+        if PARTITION_COLUMN in ordered.columns:
+            writer = writer.partitionBy(PARTITION_COLUMN)
+        writer.parquet(location)
+        return version_id, location
+
+    def read_location(self, location: str) -> DataFrame:
+        df = self.spark.read.schema(self.schema).parquet(location)
+        return df.select(*[f.name for f in self.schema.fields])
+
+    def commit(self, version_id: str, location: str) -> None:
+        """Make a staged version the current table (one small atomic file create)."""
+        self._write_marker(version_id, location)

@@ -47,7 +47,7 @@ def status_monthly_labelled(facts: DataFrame, spec: FilterSpec | None = None,
     return status_monthly(facts, spec, rules, label_missing=True)
 
 
-def _period_labels(agg: DataFrame, order_cols: list, rules: Rules) -> DataFrame:
+def period_labels(agg: DataFrame, order_cols: list, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``period`` (short month, plus the year when several years occur) and ``position``."""
     years = agg.select(F.count_distinct("year")).scalar()
     multi = years > F.lit(1)
@@ -65,7 +65,7 @@ def retained_by_period(facts: DataFrame, spec: FilterSpec | None = None, rules:
     agg = (df.groupBy(effective_month(rules=rules).alias("month"), F.year("executed_on").alias("year"))
              .agg(F.count(F.lit(1)).alias("retained"))
              .withColumn("month_no", month_number("month", rules)))
-    out = _period_labels(agg, [F.col("year").asc_nulls_last(), "month_no", "month"], rules)
+    out = period_labels(agg, [F.col("year").asc_nulls_last(), "month_no", "month"], rules)
     return out.select("period", "month", "month_no", "year", "retained", "position")
 
 
@@ -78,5 +78,5 @@ def retained_by_period_desk(facts: DataFrame, spec: FilterSpec | None = None,
                       F.col("desk_key").alias("desk"))
              .agg(F.count(F.lit(1)).alias("retained"))
              .withColumn("month_no", month_number("month", rules)))
-    out = _period_labels(agg, [F.col("year").asc_nulls_last(), "month_no", "month", "desk"], rules)
+    out = period_labels(agg, [F.col("year").asc_nulls_last(), "month_no", "month", "desk"], rules)
     return out.select("period", "month", "month_no", "year", "desk", "retained", "position")

@@ -48,10 +48,14 @@ def _date(v):
     return _dt.date.fromisoformat(str(v).strip())
 
 
-def _values(values) -> tuple[str, ...]:
+def normalized_values(values) -> tuple[str, ...]:
+    """List values trimmed and upper-cased, blanks dropped."""
     return tuple(v for v in (norm_filter_value(x) for x in (values or ()) if x is not None) if v)
 
 
+_values = normalized_values
+
+
 def like_pattern(search: str) -> str:
     """``%q%`` for ILIKE, with backslashes made literal; ``%`` and ``_`` stay wildcards."""
     return "%" + search.replace("\\", "\\\\") + "%"

@@ -28,24 +28,39 @@ def _desk(rules: Rules, which: str) -> Column:
     return F.coalesce(F.col("desk_key") == F.lit(which), F.lit(False))
 
 
-def kpi_measures(eligible: Column | None = None, rules: Rules = DEFAULT_RULES) -> list[Column]:
-    """The twelve KPI counts as aggregate expressions; ``eligible`` may carry the override."""
+def counter(weight: str | None = None):
+    """``count(cond)`` over rows, or the sum of a weight column over pre-aggregated rows."""
+    def count(cond: Column | None = None) -> Column:
+        if weight is None:
+            return F.count(F.lit(1)) if cond is None else F.count_if(cond)
+        w = F.col(weight)
+        return F.coalesce(F.sum(w if cond is None else F.when(cond, w)), F.lit(0))
+    return count
+
+
+def kpi_measures(eligible: Column | None = None, rules: Rules = DEFAULT_RULES, weight: str | None = None) -> list[Column]:
+    """The twelve KPI counts as aggregate expressions; ``eligible`` may carry the override.
+
+    With ``weight`` the input rows are pre-aggregated cells and each count
+    sums that column.
+    """
     ret = is_retained(rules=rules)
     elig = is_eligible(rules=rules) if eligible is None else eligible
     inb, outb = _desk(rules, rules.inbound), _desk(rules, rules.outbound)
+    n = counter(weight)
     exprs = {
-        "total": F.count(F.lit(1)),
-        "inbound": F.count_if(inb),
-        "outbound": F.count_if(outb),
-        "retained": F.count_if(ret),
-        "eligible": F.count_if(elig),
-        "ineligible": F.count_if(~elig),
-        "inbound_retained": F.count_if(inb & ret),
-        "inbound_eligible": F.count_if(inb & elig),
-        "inbound_ineligible": F.count_if(inb & ~elig),
-        "outbound_retained": F.count_if(outb & ret),
-        "outbound_eligible": F.count_if(outb & elig),
-        "outbound_ineligible": F.count_if(outb & ~elig),
+        "total": n(),
+        "inbound": n(inb),
+        "outbound": n(outb),
+        "retained": n(ret),
+        "eligible": n(elig),
+        "ineligible": n(~elig),
+        "inbound_retained": n(inb & ret),
+        "inbound_eligible": n(inb & elig),
+        "inbound_ineligible": n(inb & ~elig),
+        "outbound_retained": n(outb & ret),
+        "outbound_eligible": n(outb & elig),
+        "outbound_ineligible": n(outb & ~elig),
     }
     return [exprs[k].cast("long").alias(k) for k in COUNT_COLUMNS]
 

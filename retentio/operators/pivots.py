@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from retentio.functions.calendar import effective_month, month_number
 from retentio.functions.outcomes import eligible_under, insurer_family, percent
 from retentio.operators.breakdowns import retained_by_period_desk
-from retentio.operators.filters import FilterSpec, apply_filters
+from retentio.operators.filters import FilterSpec, apply_filters, normalized_values
 from retentio.rules import DEFAULT_RULES, Rules
 
 SIDES = ("eligible", "ineligible")
@@ -34,12 +34,16 @@ def insurer_month_pivot(facts: DataFrame, spec: FilterSpec | None = None, rules:
     long = (df.groupBy(effective_month(rules=rules).alias("month"), insurer_family(rules=rules).alias("family"))
               .agg(F.count(F.lit(1)).alias("calls"))
               .withColumn("month_no", month_number("month", rules)))
+    return insurer_month_pivot_from(long, rules)
+
+
+def insurer_month_pivot_from(long: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The month-by-family matrix from a long (month, month_no, family, calls) aggregate."""
     fams = [(f, family_column(f)) for f in rules.families]
 
     def spread():
-        cols = [F.coalesce(F.sum(F.when(F.col("family") == f, F.col("calls"))), F.lit(0)).cast("long").alias(c)
+        return [F.coalesce(F.sum(F.when(F.col("family") == f, F.col("calls"))), F.lit(0)).cast("long").alias(c)
                 for f, c in fams]
-        return cols
 
     total = sum((F.col(c) for _, c in fams), F.lit(0)).cast("long").alias("total")
     months = (long.filter(F.col("month_no") <= 12).groupBy("month", "month_no").agg(*spread())
@@ -96,7 +100,11 @@ def _side_totals(long: DataFrame, rules: Rules) -> DataFrame:
 
 def status_month_pivot(facts: DataFrame, spec: FilterSpec | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Status by month per side, NULL as SIN DATO, totals, largest row first, TOTAL last."""
-    long = _side_status_long(facts, spec, rules, drop_null_status=False)
+    return status_month_pivot_from(_side_status_long(facts, spec, rules, drop_null_status=False), rules)
+
+
+def status_month_pivot_from(long: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The status matrix from a long (side, status, month, month_no, calls) aggregate."""
     value_cols = month_columns(rules) + ["other", "total"]
     rows = long.groupBy("side", "status").agg(*_month_spread(rules))
     # Statuses per side are few (a vocabulary, not calls), so a per-side window is small.
@@ -111,7 +119,11 @@ def status_month_pivot(facts: DataFrame, spec: FilterSpec | None = None, rules:
 
 def status_share_pivot(facts: DataFrame, spec: FilterSpec | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Status by month per side with each status's share of its side; NULL statuses dropped."""
-    long = _side_status_long(facts, spec, rules, drop_null_status=True)
+    return status_share_pivot_from(_side_status_long(facts, spec, rules, drop_null_status=True), rules)
+
+
+def status_share_pivot_from(long: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The share matrix from a long (side, status, month, month_no, calls) aggregate without NULL statuses."""
     value_cols = month_columns(rules) + ["other", "total"]
     rows = long.groupBy("side", "status").agg(*_month_spread(rules))
     totals = _side_totals(long, rules)
@@ -125,7 +137,11 @@ def status_share_pivot(facts: DataFrame, spec: FilterSpec | None = None, rules:
 
 def desk_trend_pivot(facts: DataFrame, spec: FilterSpec | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Retained calls per period label with inbound and outbound columns, plus a TOTAL row."""
-    base = retained_by_period_desk(facts, spec, rules)
+    return desk_trend_from(retained_by_period_desk(facts, spec, rules), rules)
+
+
+def desk_trend_from(base: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The trend table from retained-by-period-and-desk rows."""
 
     def desk_sum(desk: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("desk") == desk, F.col("retained"))), F.lit(0)).cast("long")
@@ -147,10 +163,13 @@ def peak_period(facts: DataFrame, desks=(), spec: FilterSpec | None = None, rule
     A period's value is inbound + outbound when exactly one desk is selected,
     else the larger of the two.
     """
-    from retentio.operators.filters import _values
+    return peak_from(desk_trend_pivot(facts, spec, rules), desks)
+
 
-    trend = desk_trend_pivot(facts, spec, rules).filter(F.col("period") != "TOTAL")
-    one_desk = len(_values(desks)) == 1
+def peak_from(trend: DataFrame, desks=()) -> DataFrame:
+    """The peak period of a trend table (see ``peak_period``)."""
+    trend = trend.filter(F.col("period") != "TOTAL")
+    one_desk = len(normalized_values(desks)) == 1
     value = (F.col("inbound") + F.col("outbound")) if one_desk else F.greatest("inbound", "outbound")
     best = trend.select("period", value.cast("long").alias("value"), "position").agg(
         F.max_by(F.struct("period", "value"), F.struct("value", -F.col("position"))).alias("best"))

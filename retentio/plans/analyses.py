@@ -76,3 +76,17 @@ MONTH_DATE_MISMATCH_SQL = f"""WITH f AS (
 a AS (SELECT distributor, CAST(count(*) AS BIGINT) AS calls, CAST(count_if(checked) AS BIGINT) AS checked,
              CAST(count_if(mismatched) AS BIGINT) AS mismatched FROM f GROUP BY distributor)
 SELECT distributor, calls, checked, mismatched, {pct('mismatched', 'checked')} AS share FROM a"""
+
+
+def insurer_name_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Insurer spellings grouped into clusters of the same insurer."""
+    from retentio.operators.clusters import insurer_name_clusters as clusters_of
+
+    return clusters_of(call_facts(spark, tables))
+
+
+def retention_outcome_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Retention probability of eligible calls from July 2026, learnt from earlier eligible calls."""
+    from retentio.operators.model import retention_outcome_model as model_of
+
+    return model_of(call_facts(spark, tables), cutoff="2026-07-01")

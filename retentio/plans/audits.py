@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retentio.operators import quality
+from retentio.rules import DEFAULT_RULES, Rules
+from retentio.session import scratch_path
 from retentio.plans.sql import ALL_BLANK, blank, repair, strip
 from retentio.sources.tables import base_sheet_rows, call_facts, sheet_headers
 
@@ -110,9 +116,47 @@ AUDIT_SUMMARY_SQL = f"""SELECT "column", issue, bad_year, CAST(count(*) AS BIGIN
   SELECT * FROM ({AUDIT_SALE_DATES_SQL})) GROUP BY ALL"""
 
 
-def audit_main_feed_issues(spark: SparkSession, tables: str) -> DataFrame:
-    """All date issues of the main feed (both columns) in one pass."""
-    return quality.audit_dates(base_sheet_rows(spark, tables))
+log = logging.getLogger(__name__)
+
+
+@dataclass
+class AuditRun:
+    """Outputs of one audit run: issues, header comparison, issue counts, files lacking the main sheet."""
+
+    issues: DataFrame
+    headers: DataFrame
+    summary: DataFrame
+    files_without_sheet: list[str]
+
+
+def _write_csv(df: DataFrame, path: str) -> None:
+    (df.write.mode("errorifexists").option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def run_audit(rows: DataFrame, headers: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> AuditRun:
+    """Audit delivered workbooks and write ``corrections`` (CSV, ordered by file, row, column) and
+    ``issue_counts`` (CSV) under ``out_dir``. A header mismatch never stops the audit."""
+    issues = quality.audit_dates(rows, rules)
+    header_check = quality.audit_headers(headers, rules)
+    summary = quality.audit_summary(issues)
+    lacking = [r.source_file for r in header_check.filter(~F.col("sheet_present"))
+               .select("source_file").distinct().orderBy("source_file").collect()]
+    for name in lacking:
+        log.warning("workbook %s has no sheet named %s; it gives no rows to audit", name, rules.main_sheet)
+    mismatched = header_check.filter(F.col("sheet_present") & ~F.col("matches"))
+    for r in mismatched.groupBy("source_file").count().orderBy("source_file").collect():
+        log.warning("workbook %s: %d of the expected headers differ", r.source_file, r["count"])
+    _write_csv(issues.orderBy("source_file", "source_row", "column"), f"{out_dir}/corrections")
+    _write_csv(summary.orderBy("column", "issue", "bad_year"), f"{out_dir}/issue_counts")
+    return AuditRun(issues, header_check, summary, lacking)
+
+
+def audit_main_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the workbook audit into a fresh output folder; returns every issue found."""
+    out = scratch_path(spark, "audit")
+    run = run_audit(base_sheet_rows(spark, tables), sheet_headers(spark, tables), out)
+    return run.issues
 
 
 AUDIT_MAIN_FEED_SQL = f"""SELECT * FROM ({AUDIT_EXECUTION_DATES_SQL})

@@ -101,3 +101,21 @@ def month_date_mismatch(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         F.count_if(F.coalesce(checked, F.lit(False))).cast("long").alias("checked"),
         F.count_if(F.coalesce(mismatched, F.lit(False))).cast("long").alias("mismatched"))
     return out.withColumn("share", percent(F.col("mismatched"), F.col("checked")))
+
+
+def late_load_lag(facts: DataFrame, late_after_days: int = 30, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How late calls reach the fact table, per distributor and effective month.
+
+    The lag is the number of days from the call date to the load time. Per
+    group: calls, calls with a call date, calls loaded more than
+    ``late_after_days`` after the call, the mean and the largest lag.
+    """
+    lag = F.datediff(F.to_date("loaded_at"), F.col("executed_on"))
+    return (facts.groupBy(F.col("distributor_key").alias("distributor"), effective_month(rules=rules).alias("month"))
+                 .agg(F.count(F.lit(1)).cast("long").alias("calls"),
+                      F.count(lag).cast("long").alias("dated_calls"),
+                      F.count_if(lag > late_after_days).cast("long").alias("late_calls"),
+                      F.avg(lag).alias("mean_lag_days"),
+                      F.max(lag).cast("int").alias("max_lag_days"))
+                 .select("distributor", "month", month_number("month", rules).alias("month_no"), "calls",
+                         "dated_calls", "late_calls", "mean_lag_days", "max_lag_days"))

@@ -90,3 +90,17 @@ def retention_outcome_model(spark: SparkSession, tables: str) -> DataFrame:
     from retentio.operators.model import retention_outcome_model as model_of
 
     return model_of(call_facts(spark, tables), cutoff="2026-07-01")
+
+
+def late_load_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """Days from call to load per distributor and month, with the calls loaded over 30 days late."""
+    return analytics.late_load_lag(call_facts(spark, tables))
+
+
+LATE_LOAD_LAG_SQL = f"""WITH f AS (
+  SELECT distributor_key AS distributor, {EFFECTIVE_MONTH} AS month,
+         date_diff('day', executed_on, CAST(loaded_at AS DATE)) AS lag FROM call_facts)
+SELECT distributor, month, {month_no('month')} AS month_no, CAST(count(*) AS BIGINT) AS calls,
+       CAST(count(lag) AS BIGINT) AS dated_calls, CAST(count(*) FILTER (WHERE lag > 30) AS BIGINT) AS late_calls,
+       avg(lag) AS mean_lag_days, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM f GROUP BY distributor, month"""

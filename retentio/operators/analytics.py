@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retentio.functions.calendar import effective_month, month_name_of, month_number
 from retentio.functions.outcomes import insurer_family, is_eligible, is_retained, percent, retention_rate
+from retentio.operators.shared import pad_and_regroup
 from retentio.rules import DEFAULT_RULES, Rules
 
 CUBE_DIMENSIONS = ("distributor", "desk", "family", "month")
@@ -32,14 +33,14 @@ def kpi_cube(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
                           insurer_family(rules=rules).alias("family"), effective_month(rules=rules).alias("month"))
                  .agg(F.count(F.lit(1)).alias("total"), F.count_if(is_retained(rules=rules)).alias("retained"),
                       F.count_if(is_eligible(rules=rules)).alias("eligible")))
-    sets = [list(c) for n in range(len(CUBE_DIMENSIONS), 0, -1) for c in combinations(CUBE_DIMENSIONS, n)]
+    sets = [list(c) for n in range(len(CUBE_DIMENSIONS), -1, -1) for c in combinations(CUBE_DIMENSIONS, n)]
     sums = [F.sum(c).alias(c) for c in ("total", "retained", "eligible")]
-    grouped = (fine.groupingSets(sets, *CUBE_DIMENSIONS)
-                   .agg(*sums, *[(F.grouping(d) == 0).alias(f"by_{d}") for d in CUBE_DIMENSIONS]))
-    overall = fine.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total", "retained", "eligible")]).select(
-        *[F.lit(None).cast("string").alias(d) for d in CUBE_DIMENSIONS], "total", "retained", "eligible",
-        *[F.lit(False).alias(f"by_{d}") for d in CUBE_DIMENSIONS])
-    out = grouped.unionByName(overall)
+    grouped = fine.groupingSets(sets, *CUBE_DIMENSIONS).agg(*sums, F.grouping_id().alias("_g"))
+    everything = (1 << len(CUBE_DIMENSIONS)) - 1  # grouping id of the row grouping nothing
+    padded = pad_and_regroup(grouped, [{"_g": everything}], [*CUBE_DIMENSIONS, "_g"], ["total", "retained", "eligible"])
+    bits = {d: 1 << (len(CUBE_DIMENSIONS) - 1 - i) for i, d in enumerate(CUBE_DIMENSIONS)}
+    out = padded.select(*CUBE_DIMENSIONS, "total", "retained", "eligible",
+                        *[(F.col("_g").bitwiseAND(F.lit(bits[d])) == 0).alias(f"by_{d}") for d in CUBE_DIMENSIONS])
     return out.select(
         "distributor", "desk", "family", "month",
         F.when(F.col("by_month"), month_number("month", rules)).cast("int").alias("month_no"),

@@ -49,12 +49,12 @@ def status_monthly_labelled(facts: DataFrame, spec: FilterSpec | None = None,
 
 def period_labels(agg: DataFrame, order_cols: list, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``period`` (short month, plus the year when several years occur) and ``position``."""
-    years = agg.select(F.count_distinct("year")).scalar()
-    multi = years > F.lit(1)
+    # The aggregate has one row per month label, year and desk, so windows over all of it are small;
+    # the distinct-year test is a window too, so the aggregate is read once.
+    years = F.size(F.collect_set("year").over(Window.partitionBy()))
     short = short_month("month", rules)
-    period = F.when(multi & F.col("year").isNotNull(),
+    period = F.when((years > 1) & F.col("year").isNotNull(),
                     F.concat(short, F.lit(" "), F.col("year").cast("string"))).otherwise(short)
-    # The aggregate has one row per month label, year and desk, so one ordered window is small.
     pos = F.row_number().over(Window.orderBy(*order_cols)).cast("int")
     return agg.withColumn("period", period).withColumn("position", pos)
 

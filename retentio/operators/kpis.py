@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from retentio.functions.calendar import effective_month, month_number
 from retentio.functions.outcomes import eligible_under, is_eligible, is_retained, percent, retention_rate
 from retentio.operators.filters import FilterSpec, apply_filters
+from retentio.operators.shared import pad_and_regroup
 from retentio.rules import DEFAULT_RULES, Rules
 
 COUNT_COLUMNS = (
@@ -105,9 +106,21 @@ def totals_of(monthly: DataFrame, label: str, number: int) -> DataFrame:
 
 def monthly_kpis_with_total(facts: DataFrame, spec: FilterSpec | None = None,
                             rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Monthly KPI rows plus a ``TOTAL`` row (month_no 100) with its own rate."""
-    monthly = monthly_kpis(facts, spec, rules)
-    return monthly.unionByName(totals_of(monthly, "TOTAL", rules.total_month_no))
+    """Monthly KPI rows plus a ``TOTAL`` row (month_no 100) with its own rate.
+
+    One ``groupingSets`` aggregate yields the months and the total from a
+    single scan; a literal zero row guarantees the total on empty input.
+    """
+    df, elig = _selection(facts, spec, rules)
+    df = df.withColumn("month", effective_month(rules=rules))
+    agg = df.groupingSets([["month"], []], "month").agg(*kpi_measures(elig, rules), F.grouping_id().alias("_g"))
+    padded = pad_and_regroup(agg, [{"_g": 1}], ["month", "_g"], list(COUNT_COLUMNS))
+    total = F.col("_g") == 1
+    out = padded.select(
+        F.when(total, F.lit("TOTAL")).otherwise(F.col("month")).alias("month"),
+        F.when(total, F.lit(rules.total_month_no)).otherwise(month_number("month", rules)).cast("int").alias("month_no"),
+        *COUNT_COLUMNS)
+    return with_rate(out)
 
 
 def distributor_monthly_kpis(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -24,6 +24,7 @@ from retentio.operators import breakdowns, kpis, pivots
 from retentio.operators.facets import FACET_DIMENSIONS
 from retentio.operators.filters import DIMENSION_COLUMNS, FilterSpec, date_range_conditions, text_condition
 from retentio.operators.ordering import with_global_position
+from retentio.operators.shared import materialize
 from retentio.functions.text import is_blank
 from retentio.rules import DEFAULT_RULES, Rules
 
@@ -38,12 +39,14 @@ def panel_cells(facts: DataFrame, spec: FilterSpec, rules: Rules = DEFAULT_RULES
     dates = date_range_conditions(s.date_from, s.date_to)
     date_ok = dates[0] if len(dates) == 1 else (dates[0] & dates[1]) if dates else F.lit(True)
     search_ok = text_condition(s.search) if s.search else F.lit(True)
-    return (facts.groupBy(effective_month(rules=rules).alias("month"), *CELL_KEYS,
-                          F.year("executed_on").alias("year"), date_ok.alias("date_ok"),
-                          search_ok.alias("search_ok"))
-                 .agg(F.count(F.lit(1)).alias("calls"), F.min("executed_on").alias("first_date"),
-                      F.max("executed_on").alias("last_date"))
-                 .withColumn("month_no", month_number("month", rules)))
+    cells = (facts.groupBy(effective_month(rules=rules).alias("month"), *CELL_KEYS,
+                           F.year("executed_on").alias("year"), date_ok.alias("date_ok"),
+                           search_ok.alias("search_ok"))
+                  .agg(F.count(F.lit(1)).alias("calls"), F.min("executed_on").alias("first_date"),
+                       F.max("executed_on").alias("last_date"))
+                  .withColumn("month_no", month_number("month", rules)))
+    # Every block of the page reads the cells; writing them once keeps the page at one fact scan.
+    return materialize(cells)
 
 
 def cell_predicate(spec: FilterSpec, rules: Rules = DEFAULT_RULES, without: str | None = None) -> Column:
@@ -227,8 +230,8 @@ def requests_analysis_view(facts: DataFrame, spec: FilterSpec, k: int = 10, rule
     entries = F.array(
         F.struct(F.lit("product").alias("kind"), F.col("product").alias("name"), (~is_blank("product")).alias("keep")),
         F.struct(F.lit("reason").alias("kind"), F.col("reason").alias("name"), (~is_blank("reason")).alias("keep")))
-    counts = (df.select(F.inline(entries)).filter("keep")
-                .groupBy("kind", "name").agg(F.count(F.lit(1)).cast("long").alias("calls")))
+    counts = materialize(df.select(F.inline(entries)).filter("keep")
+                           .groupBy("kind", "name").agg(F.count(F.lit(1)).cast("long").alias("calls")))
     products = counts.filter(F.col("kind") == "product").drop("kind")
     reasons = counts.filter(F.col("kind") == "reason").drop("kind")
     product_total = products.select(F.coalesce(F.sum("calls"), F.lit(0)).cast("long")).scalar()
@@ -252,7 +255,7 @@ def requests_analysis_view(facts: DataFrame, spec: FilterSpec, k: int = 10, rule
 
 def distributor_view(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly KPIs and the summary of every roster distributor from one scan, override on its distributor."""
-    monthly = kpis.distributor_monthly_kpis(facts, rules)
+    monthly = materialize(kpis.distributor_monthly_kpis(facts, rules))
     summary = kpis.distributor_summary_from(monthly, rules)
     return union_blocks([
         block(monthly, "distributor_monthly_kpis", ["distributor", "month_no", "month"]),

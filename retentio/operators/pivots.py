@@ -15,6 +15,7 @@ from retentio.functions.calendar import effective_month, month_number
 from retentio.functions.outcomes import eligible_under, insurer_family, percent
 from retentio.operators.breakdowns import retained_by_period_desk
 from retentio.operators.filters import FilterSpec, apply_filters, normalized_values
+from retentio.operators.shared import pad_and_regroup
 from retentio.rules import DEFAULT_RULES, Rules
 
 SIDES = ("eligible", "ineligible")
@@ -38,20 +39,21 @@ def insurer_month_pivot(facts: DataFrame, spec: FilterSpec | None = None, rules:
 
 
 def insurer_month_pivot_from(long: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The month-by-family matrix from a long (month, month_no, family, calls) aggregate."""
-    fams = [(f, family_column(f)) for f in rules.families]
-
-    def spread():
-        return [F.coalesce(F.sum(F.when(F.col("family") == f, F.col("calls"))), F.lit(0)).cast("long").alias(c)
-                for f, c in fams]
+    """The month-by-family matrix from a long (month, month_no, family, calls) aggregate.
 
-    total = sum((F.col(c) for _, c in fams), F.lit(0)).cast("long").alias("total")
-    months = (long.filter(F.col("month_no") <= 12).groupBy("month", "month_no").agg(*spread())
-                  .select("month", "month_no", *[c for _, c in fams], total))
-    grand = (long.agg(*spread())
-                 .select(F.lit("TOTAL").alias("month"), F.lit(rules.total_month_no).cast("int").alias("month_no"),
-                         *[c for _, c in fams], total))
-    return months.unionByName(grand)
+    Month rows and the TOTAL row come from one ``groupingSets`` aggregate.
+    """
+    fams = [(f, family_column(f)) for f in rules.families]
+    spread = [F.coalesce(F.sum(F.when(F.col("family") == f, F.col("calls"))), F.lit(0)).alias(c) for f, c in fams]
+    agg = (long.groupingSets([["month", "month_no"], []], "month", "month_no")
+               .agg(*spread, F.grouping_id().alias("_g")))
+    padded = pad_and_regroup(agg, [{"_g": 3}], ["month", "month_no", "_g"], [c for _, c in fams])
+    total = F.col("_g") == 3
+    out = padded.filter(total | (F.col("month_no") <= 12)).select(
+        F.when(total, F.lit("TOTAL")).otherwise(F.col("month")).alias("month"),
+        F.when(total, F.lit(rules.total_month_no)).otherwise(F.col("month_no")).cast("int").alias("month_no"),
+        *[c for _, c in fams])
+    return out.withColumn("total", sum((F.col(c) for _, c in fams), F.lit(0)).cast("long"))
 
 
 def _side_status_long(facts: DataFrame, spec: FilterSpec | None, rules: Rules, drop_null_status: bool) -> DataFrame:
@@ -69,33 +71,21 @@ def _side_status_long(facts: DataFrame, spec: FilterSpec | None, rules: Rules, d
 
 
 def _month_spread(rules: Rules) -> list[Column]:
-    cols = [F.coalesce(F.sum(F.when(F.col("month_no") == i + 1, F.col("calls"))), F.lit(0)).cast("long").alias(c)
+    cols = [F.coalesce(F.sum(F.when(F.col("month_no") == i + 1, F.col("calls"))), F.lit(0)).alias(c)
             for i, c in enumerate(month_columns(rules))]
-    cols.append(F.coalesce(F.sum(F.when(F.col("month_no") > 12, F.col("calls"))), F.lit(0)).cast("long")
-                .alias("other"))
-    cols.append(F.coalesce(F.sum("calls"), F.lit(0)).cast("long").alias("total"))
+    cols.append(F.coalesce(F.sum(F.when(F.col("month_no") > 12, F.col("calls"))), F.lit(0)).alias("other"))
+    cols.append(F.coalesce(F.sum("calls"), F.lit(0)).alias("total"))
     return cols
 
 
-def _side_totals(long: DataFrame, rules: Rules) -> DataFrame:
-    """Per side a TOTAL row of column sums; both sides always present."""
+def _status_rows_and_totals(long: DataFrame, rules: Rules) -> DataFrame:
+    """Status rows and per-side TOTAL rows from one aggregate; both sides' totals always present."""
     value_cols = month_columns(rules) + ["other", "total"]
-    per_side = []
-    for side in SIDES:
-        exprs = []
-        for i, c in enumerate(value_cols):
-            if c == "total":
-                cond = F.col("side") == side
-            elif c == "other":
-                cond = (F.col("side") == side) & (F.col("month_no") > 12)
-            else:
-                cond = (F.col("side") == side) & (F.col("month_no") == i + 1)
-            exprs.append(F.coalesce(F.sum(F.when(cond, F.col("calls"))), F.lit(0)).cast("long").alias(f"{side}__{c}"))
-        per_side.extend(exprs)
-    wide = long.agg(*per_side)
-    structs = [F.struct(F.lit(side).alias("side"), F.lit("TOTAL").alias("status"),
-                        *[F.col(f"{side}__{c}").alias(c) for c in value_cols]) for side in SIDES]
-    return wide.select(F.inline(F.array(*structs)))
+    agg = (long.groupingSets([["side", "status"], ["side"]], "side", "status")
+               .agg(*_month_spread(rules), F.grouping_id().alias("_g")))
+    padded = pad_and_regroup(agg, [{"side": side, "_g": 1} for side in SIDES], ["side", "status", "_g"], value_cols)
+    return padded.select("side", F.when(F.col("_g") == 1, F.lit("TOTAL")).otherwise(F.col("status")).alias("status"),
+                         (F.col("_g") == 1).alias("_is_total"), *value_cols)
 
 
 def status_month_pivot(facts: DataFrame, spec: FilterSpec | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -106,15 +96,10 @@ def status_month_pivot(facts: DataFrame, spec: FilterSpec | None = None, rules:
 def status_month_pivot_from(long: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The status matrix from a long (side, status, month, month_no, calls) aggregate."""
     value_cols = month_columns(rules) + ["other", "total"]
-    rows = long.groupBy("side", "status").agg(*_month_spread(rules))
-    # Statuses per side are few (a vocabulary, not calls), so a per-side window is small.
-    w = Window.partitionBy("side").orderBy(F.col("total").desc(), F.col("status").asc())
-    ranked = rows.withColumn("position", F.row_number().over(w).cast("int"))
-    counts = rows.groupBy("side").agg(F.count(F.lit(1)).alias("n"))
-    totals = (_side_totals(long, rules).join(F.broadcast(counts), "side", "left")
-              .withColumn("position", (F.coalesce(F.col("n"), F.lit(0)) + 1).cast("int")).drop("n"))
-    cols = ["side", "status", "position", *value_cols]
-    return ranked.select(*cols).unionByName(totals.select(*cols))
+    rows = _status_rows_and_totals(long, rules)
+    # Statuses per side are a vocabulary, not calls, so a per-side window is small.
+    w = Window.partitionBy("side").orderBy("_is_total", F.col("total").desc(), F.col("status").asc())
+    return rows.select("side", "status", F.row_number().over(w).cast("int").alias("position"), *value_cols)
 
 
 def status_share_pivot(facts: DataFrame, spec: FilterSpec | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -125,14 +110,9 @@ def status_share_pivot(facts: DataFrame, spec: FilterSpec | None = None, rules:
 def status_share_pivot_from(long: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The share matrix from a long (side, status, month, month_no, calls) aggregate without NULL statuses."""
     value_cols = month_columns(rules) + ["other", "total"]
-    rows = long.groupBy("side", "status").agg(*_month_spread(rules))
-    totals = _side_totals(long, rules)
-    # Two rows, one per side: a bounded broadcast.
-    side_total = totals.select("side", F.col("total").alias("side_total"))
-    both = rows.unionByName(totals.select(*rows.columns))
-    return (both.join(F.broadcast(side_total), "side", "left")
-                .withColumn("share", percent(F.col("total"), F.col("side_total")))
-                .select("side", "status", *value_cols, "share"))
+    rows = _status_rows_and_totals(long, rules)
+    side_total = F.max(F.when(F.col("_is_total"), F.col("total"))).over(Window.partitionBy("side"))
+    return rows.select("side", "status", *value_cols, percent(F.col("total"), side_total).alias("share"))
 
 
 def desk_trend_pivot(facts: DataFrame, spec: FilterSpec | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -141,20 +121,23 @@ def desk_trend_pivot(facts: DataFrame, spec: FilterSpec | None = None, rules: Ru
 
 
 def desk_trend_from(base: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The trend table from retained-by-period-and-desk rows."""
+    """The trend table from retained-by-period-and-desk rows; label rows and TOTAL from one aggregate."""
 
     def desk_sum(desk: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("desk") == desk, F.col("retained"))), F.lit(0)).cast("long")
-
-    labels = base.groupBy("period").agg(desk_sum(rules.inbound).alias("inbound"),
-                                        desk_sum(rules.outbound).alias("outbound"),
-                                        F.min("position").alias("first_position"))
-    # One row per period label: bounded by month labels times years.
-    ordered = labels.withColumn("position", F.row_number().over(Window.orderBy("first_position")).cast("int"))
-    total = base.agg(desk_sum(rules.inbound).alias("inbound"), desk_sum(rules.outbound).alias("outbound"),
-                     F.count_distinct("period").alias("n")).select(
-        F.lit("TOTAL").alias("period"), (F.col("n") + 1).cast("int").alias("position"), "inbound", "outbound")
-    return ordered.select("period", "position", "inbound", "outbound").unionByName(total)
+        return F.coalesce(F.sum(F.when(F.col("desk") == desk, F.col("retained"))), F.lit(0))
+
+    agg = base.groupingSets([["period"], []], "period").agg(
+        desk_sum(rules.inbound).alias("inbound"), desk_sum(rules.outbound).alias("outbound"),
+        F.min("position").alias("first_position"), F.grouping_id().alias("_g"))
+    padded = (agg.unionByName(agg.sparkSession.createDataFrame(
+                  [(None, 0, 0, None, 1)], agg.select("period", "inbound", "outbound", "first_position", "_g").schema))
+                 .groupBy("period", "_g").agg(F.sum("inbound").cast("long").alias("inbound"),
+                                              F.sum("outbound").cast("long").alias("outbound"),
+                                              F.min("first_position").alias("first_position")))
+    # One row per period label (bounded by month labels times years) plus TOTAL, which sorts last.
+    w = Window.orderBy("_g", "first_position")
+    return padded.select(F.when(F.col("_g") == 1, F.lit("TOTAL")).otherwise(F.col("period")).alias("period"),
+                         F.row_number().over(w).cast("int").alias("position"), "inbound", "outbound")
 
 
 def peak_period(facts: DataFrame, desks=(), spec: FilterSpec | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:

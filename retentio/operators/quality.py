@@ -16,6 +16,7 @@ from retentio import schema as S
 from retentio.functions.dates import DATE_LIKE, SHORT_YEAR, SLASHED_FULL_YEAR, short_year_fix, with_repaired_dates
 from retentio.functions.text import is_blank, strip_ws
 from retentio.operators.conform import all_cells_blank
+from retentio.operators.shared import materialize, pad_and_regroup
 from retentio.rules import DEFAULT_RULES, Rules
 
 ISSUE_MISSING_RECOVERABLE = "missing_recoverable"
@@ -29,33 +30,28 @@ ISSUE_IMPLAUSIBLE_YEAR = "implausible_year"
 EMPTY_VALUE = "(vacia)"
 
 
-def correction_files(headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Files that are correction workbooks (they have an inbound or outbound sheet)."""
-    return (headers.filter(F.col("sheet_name").isin(rules.inbound_sheet, rules.outbound_sheet))
-                   .select("source_file").distinct())
-
-
-def main_feed_files(headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per main-feed file: its name and whether it has the main sheet."""
-    return (headers.groupBy("source_file").agg(
-                F.max(F.col("sheet_name").isin(rules.inbound_sheet, rules.outbound_sheet)).alias("_correction"),
-                F.max(F.col("sheet_name") == F.lit(rules.main_sheet)).alias("has_base"))
-            .filter(~F.col("_correction")).drop("_correction"))
-
-
 def audit_headers(headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each main-feed file's twenty headers against the expected ones, by position."""
-    files = main_feed_files(headers, rules)
+    """Each main-feed file's twenty headers against the expected ones, by position.
+
+    One aggregation per file collects the main sheet's first twenty headers
+    (a bounded map) and the sheet flags; ``inline`` then expands the twenty
+    expected positions, so there is no join.
+    """
+    n = len(rules.expected_headers)
+    on_main = (F.col("sheet_name") == rules.main_sheet) & (F.col("position") <= n)
+    files = (headers.groupBy("source_file").agg(
+                 F.max(F.col("sheet_name").isin(rules.inbound_sheet, rules.outbound_sheet)).alias("_correction"),
+                 F.max(F.col("sheet_name") == F.lit(rules.main_sheet)).alias("sheet_present"),
+                 F.map_from_entries(F.collect_set(F.when(on_main, F.struct(
+                     "position", F.nullif(strip_ws("header"), F.lit("")).alias("found"))))).alias("_found"))
+             .filter(~F.col("_correction")))
     expected = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(h).alias("expected"))
                          for i, h in enumerate(rules.expected_headers)])
-    slots = files.select("source_file", F.col("has_base").alias("sheet_present"), F.inline(expected))
-    found = (headers.filter((F.col("sheet_name") == rules.main_sheet) & (F.col("position") <= len(rules.expected_headers)))
-                    .select("source_file", "position", F.nullif(strip_ws("header"), F.lit("")).alias("found"))
-                    .dropDuplicates(["source_file", "position"]))
-    out = slots.join(found, ["source_file", "position"], "left")
-    return out.select(
-        "source_file", F.col("position").cast("int").alias("position"), "expected", "found",
-        F.coalesce(F.upper(F.col("found")) == F.upper(F.col("expected")), F.lit(False)).alias("matches"),
+    slots = files.select("source_file", "sheet_present", "_found", F.inline(expected))
+    found = F.try_element_at("_found", F.col("position"))
+    return slots.select(
+        "source_file", F.col("position").cast("int").alias("position"), "expected", found.alias("found"),
+        F.coalesce(F.upper(found) == F.upper(F.col("expected")), F.lit(False)).alias("matches"),
         "sheet_present")
 
 
@@ -66,11 +62,18 @@ def _audited_rows(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     rules reference the read dates instead of repeating the repair cascade.
     """
     kept = rows.filter(~all_cells_blank(("distributor", "executed_raw", "base_raw", "sold_on_raw")))
-    dated = with_repaired_dates(kept, {"_m_date": ("executed_raw", "executed_is_number"),
+    return _dated(kept, rules)
+
+
+def _dated(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The three date cells trimmed and read once, with the columns the issue rules use."""
+    dated = with_repaired_dates(rows, {"_m_date": ("executed_raw", "executed_is_number"),
                                        "_n_date": ("base_raw", "base_is_number"),
                                        "_o_date": ("sold_on_raw", "sold_is_number")}, rules, keep_trimmed=True)
+    context = [c for c in ("source_file", "source_row", "distributor", "contract", "month_label", "_blank",
+                           "_audited") if c in rows.columns]
     return dated.select(
-        "source_file", "source_row", "distributor", "contract", "month_label", "sold_is_number",
+        *context, "sold_is_number",
         F.col("_t_executed_raw").alias("_m"), is_blank("_t_executed_raw").alias("_m_blank"), "_m_date",
         F.col("_t_base_raw").alias("_n"), is_blank("_t_base_raw").alias("_n_blank"), "_n_date",
         F.col("_t_sold_on_raw").alias("_o"), is_blank("_t_sold_on_raw").alias("_o_blank"), "_o_date",
@@ -181,21 +184,41 @@ def audit_summary(issues: DataFrame) -> DataFrame:
     return issues.groupBy("column", "issue", "bad_year").agg(F.count(F.lit(1)).cast("long").alias("issues"))
 
 
+def _file_header_flags(headers: DataFrame, rules: Rules) -> DataFrame:
+    """Per delivered file, in one aggregation: correction workbook or not, main sheet present, headers match."""
+    n = len(rules.expected_headers)
+    on_main = (F.col("sheet_name") == rules.main_sheet) & (F.col("position") <= n)
+    files = headers.groupBy("source_file").agg(
+        F.max(F.col("sheet_name").isin(rules.inbound_sheet, rules.outbound_sheet)).alias("correction"),
+        F.max(F.col("sheet_name") == F.lit(rules.main_sheet)).alias("has_base"),
+        F.map_from_entries(F.collect_set(F.when(on_main, F.struct(
+            "position", F.nullif(strip_ws("header"), F.lit("")).alias("found"))))).alias("_found"))
+    expected = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(h).alias("expected"))
+                         for i, h in enumerate(rules.expected_headers)])
+    ok = F.forall(expected, lambda e: F.coalesce(
+        F.upper(F.try_element_at("_found", e["position"])) == F.upper(e["expected"]), F.lit(False)))
+    return files.select("source_file", "correction", "has_base", ok.alias("headers_ok"))
+
+
 def workbook_quality_report(rows: DataFrame, headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per delivered main-feed workbook: rows, blank rows, date issues, header match and main sheet."""
-    skip = correction_files(headers, rules)
-    rows = rows.join(skip, "source_file", "left_anti")
-    per_rows = rows.groupBy("source_file").agg(
+    """Per delivered main-feed workbook: rows, blank rows, date issues, header match and main sheet.
+
+    The sheet rows are read once (row counts and both date audits in one
+    aggregation) and the header rows once; the two per-file results are
+    joined on the file name.
+    """
+    audited = ~all_cells_blank(("distributor", "executed_raw", "base_raw", "sold_on_raw"))
+    flagged = rows.select("source_file", "executed_raw", "executed_is_number", "base_raw", "base_is_number",
+                          "sold_on_raw", "sold_is_number", "distributor",
+                          all_cells_blank().alias("_blank"), audited.alias("_audited"))
+    dated = _with_sale_issue(_with_execution_issue(_dated(flagged, rules), rules), rules)
+    stats = dated.groupBy("source_file").agg(
         F.count(F.lit(1)).cast("long").alias("sheet_rows"),
-        F.count_if(all_cells_blank()).cast("long").alias("blank_rows"))
-    issues = audit_dates(rows, rules).groupBy("source_file").agg(
-        F.count_if(F.col("column") == "M").cast("long").alias("execution_issues"),
-        F.count_if(F.col("column") == "O").cast("long").alias("sale_issues"))
-    head = audit_headers(headers, rules).groupBy("source_file").agg(
-        F.bool_and("matches").alias("headers_ok"), F.bool_or("sheet_present").alias("has_base"))
-    files = per_rows.select("source_file").unionByName(head.select("source_file")).distinct()
-    out = (files.join(per_rows, "source_file", "left").join(issues, "source_file", "left")
-                .join(head, "source_file", "left"))
+        F.count_if("_blank").cast("long").alias("blank_rows"),
+        F.count_if(F.col("_audited") & F.col("_m_issue").isNotNull()).cast("long").alias("execution_issues"),
+        F.count_if(F.col("_audited") & F.col("_o_issue").isNotNull()).cast("long").alias("sale_issues"))
+    files = _file_header_flags(headers, rules)
+    out = stats.join(files, "source_file", "full").filter(~F.coalesce(F.col("correction"), F.lit(False)))
     zero = F.lit(0).cast("long")
     return out.select(
         "source_file",
@@ -224,35 +247,35 @@ def reconcile_load(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Non-blank source rows against loaded rows, one row; ``matched`` tells whether they agree."""
     loaded = facts.select(F.count(F.lit(1)).cast("long")).scalar()
     src = rows.agg(F.count_if(~all_cells_blank()).cast("long").alias("source_rows"))
-    return src.select("source_rows", loaded.alias("loaded_rows"),
-                      (F.col("source_rows") == loaded).alias("matched"))
+    both = src.select("source_rows", loaded.alias("loaded_rows"))
+    return both.withColumn("matched", F.col("source_rows") == F.col("loaded_rows"))
 
 
 def validate_slice(facts: DataFrame, distributor: str = "GDO") -> DataFrame:
-    """Long counts of one distributor's rows by desk, stored month and status, with slice and table totals."""
+    """Long counts of one distributor's rows by desk, stored month and status, with slice and table totals.
+
+    One scan: a ``groupingSets`` aggregate over the slice flag and the three
+    keys yields every measure; literal zero rows guarantee both totals.
+    """
     d = distributor.strip().upper()
-    in_slice = F.coalesce(F.col("distributor_key") == F.lit(d), F.lit(False))
-    # One scan: a small aggregate by (slice flag, desk, month, status) feeds every measure.
-    cube = facts.groupBy(in_slice.alias("in_slice"), "desk_key", "month_key", "status_key").agg(
-        F.count(F.lit(1)).alias("calls"))
-    sl = cube.filter("in_slice")
-    none = F.lit(None).cast("string")
-    parts = [
-        sl.agg(F.coalesce(F.sum("calls"), F.lit(0)).alias("calls")).select(F.lit("slice_total").alias("measure"),
-                                                                           none.alias("value"), "calls"),
-        sl.groupBy(F.col("desk_key").alias("value")).agg(F.sum("calls").alias("calls"))
-          .select(F.lit("desk").alias("measure"), "value", "calls"),
-        sl.groupBy(F.col("month_key").alias("value")).agg(F.sum("calls").alias("calls"))
-          .select(F.lit("month").alias("measure"), "value", "calls"),
-        sl.groupBy(F.col("status_key").alias("value")).agg(F.sum("calls").alias("calls"))
-          .select(F.lit("status").alias("measure"), "value", "calls"),
-        cube.agg(F.coalesce(F.sum("calls"), F.lit(0)).alias("calls")).select(F.lit("table_total").alias("measure"),
-                                                                             none.alias("value"), "calls"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("measure", "value", F.col("calls").cast("long").alias("calls"))
+    df = facts.select(F.coalesce(F.col("distributor_key") == F.lit(d), F.lit(False)).alias("in_slice"),
+                      "desk_key", "month_key", "status_key")
+    sets = [["in_slice"], ["in_slice", "desk_key"], ["in_slice", "month_key"], ["in_slice", "status_key"], []]
+    agg = (df.groupingSets(sets, "in_slice", "desk_key", "month_key", "status_key")
+             .agg(F.count(F.lit(1)).alias("calls"), F.grouping_id().alias("_g")))
+    keys = ["in_slice", "desk_key", "month_key", "status_key", "_g"]
+    slice_only, table_only = 0b0111, 0b1111  # grouping ids: bits for in_slice, desk, month, status
+    padded = pad_and_regroup(agg, [{"in_slice": True, "_g": slice_only}, {"_g": table_only}], keys, ["calls"])
+    g = F.col("_g")
+    measure = (F.when(g == table_only, F.lit("table_total"))
+                .when(g == slice_only, F.lit("slice_total"))
+                .when(g == 0b0011, F.lit("desk"))
+                .when(g == 0b0101, F.lit("month"))
+                .when(g == 0b0110, F.lit("status")))
+    value = (F.when(g == 0b0011, F.col("desk_key")).when(g == 0b0101, F.col("month_key"))
+              .when(g == 0b0110, F.col("status_key")))
+    return (padded.filter((g == table_only) | F.col("in_slice"))
+                  .select(measure.alias("measure"), value.alias("value"), F.col("calls").cast("long").alias("calls")))
 
 
 def duplicate_call_rows(facts: DataFrame) -> DataFrame:
@@ -266,7 +289,8 @@ def duplicate_call_rows(facts: DataFrame) -> DataFrame:
     digest and AQE splits a skewed key's partition.
     """
     content = F.to_json(F.struct(*[F.col(c) for c in S.CONTENT_COLUMNS]), {"ignoreNullFields": "false"})
-    keyed = facts.select("call_id", F.unhex(F.sha2(content, 256)).alias("digest"))
+    # Written once (40 bytes a row), so the grouping and the join back read it instead of the facts.
+    keyed = materialize(facts.select("call_id", F.unhex(F.sha2(content, 256)).alias("digest")))
     groups = (keyed.groupBy("digest")
                    .agg(F.min("call_id").alias("original_id"), F.count(F.lit(1)).cast("long").alias("copies"))
                    .filter(F.col("copies") > 1))

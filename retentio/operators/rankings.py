@@ -29,8 +29,9 @@ def value_counts(facts: DataFrame, column: str, spec: FilterSpec | None = None,
 def ranking(facts: DataFrame, column: str, spec: FilterSpec | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whole ranking: name, calls, position (calls desc, then name), and the grand total."""
     counts = value_counts(facts, column, spec, rules)
-    total = counts.select(F.coalesce(F.sum("calls"), F.lit(0)).cast("long")).scalar()
     ranked = with_global_position(counts, [F.col("calls").desc(), F.col("name").asc()])
+    # The ranked rows are read back from the checkpoint, so the total does not rescan the facts.
+    total = ranked.select(F.coalesce(F.sum("calls"), F.lit(0)).cast("long")).scalar()
     return ranked.select("name", F.col("calls").cast("long"), "position", total.alias("total"))
 
 
@@ -44,21 +45,28 @@ def reason_ranking(facts: DataFrame, spec: FilterSpec | None = None, rules: Rule
 
 def top_k_with_share(facts: DataFrame, k: int = 10, column: str = "reason", spec: FilterSpec | None = None,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """First k ranked values with share of the uncut total and ratio to the leader."""
-    counts = value_counts(facts, column, spec, rules)
-    full_total = counts.select(F.coalesce(F.sum("calls"), F.lit(0)).cast("long")).scalar()
-    top = counts.orderBy(F.col("calls").desc(), F.col("name").asc()).limit(k)
-    # At most k rows remain, so one ordered window over them is bounded by k.
-    w_all = Window.partitionBy().orderBy(F.col("calls").desc(), F.col("name").asc())
+    """First k ranked values with share of the uncut total and ratio to the leader.
+
+    One ``groupingSets`` aggregate gives the per-value counts and the grand
+    total; the total row sorts first, so a single top-(k + 1) selection
+    carries both, and the windows after it see at most k + 1 rows.
+    """
+    df = apply_filters(facts, spec, rules).filter(~is_blank(column)).withColumn("name", F.col(column))
+    counts = df.groupingSets([["name"], []], "name").agg(F.count(F.lit(1)).alias("calls"),
+                                                         F.grouping_id().alias("_g"))
+    top = counts.orderBy(F.col("_g").desc(), F.col("calls").desc(), F.col("name").asc()).limit(k + 1)
     whole = Window.partitionBy()
-    out = (top.withColumn("position", F.row_number().over(w_all).cast("int"))
-              .withColumn("leader_calls", F.max("calls").over(whole).cast("long"))
-              .withColumn("topk_total", F.sum("calls").over(whole).cast("long")))
+    full_total = F.coalesce(F.max(F.when(F.col("_g") == 1, F.col("calls"))).over(whole), F.lit(0))
+    ranked = top.select("name", "calls", "_g", full_total.alias("full_total")).filter(F.col("_g") == 0)
+    order = Window.orderBy(F.col("calls").desc(), F.col("name").asc())
+    out = (ranked.withColumn("position", F.row_number().over(order).cast("int"))
+                 .withColumn("leader_calls", F.max("calls").over(whole).cast("long"))
+                 .withColumn("topk_total", F.sum("calls").over(whole).cast("long")))
     return out.select(
         "name", F.col("calls").cast("long"), "position", "leader_calls",
-        (F.col("calls") / full_total * 100.0).alias("share"),
+        (F.col("calls") / F.col("full_total") * 100.0).alias("share"),
         (F.col("calls") / F.col("leader_calls") * 100.0).alias("to_leader"),
-        "topk_total", full_total.alias("full_total"))
+        "topk_total", F.col("full_total").cast("long").alias("full_total"))
 
 
 def agent_retention_ranking(facts: DataFrame, spec: FilterSpec | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -36,7 +36,7 @@ def model_frame(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.coalesce(F.lower("reason"), F.lit("")).alias("reason_text"))
 
 
-def pipeline(max_iter: int = 40, reg: float = 0.01) -> Pipeline:
+def pipeline(max_iter: int = 20, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[
         FeatureHasher(inputCols=list(CATEGORICAL), outputCol="keys_v", numFeatures=HASH_SIZE),
         RegexTokenizer(inputCol="reason_text", outputCol="reason_tokens", pattern=r"\W+", minTokenLength=2),

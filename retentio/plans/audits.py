@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.operators import quality
+from retentio.operators.shared import materialize
 from retentio.rules import DEFAULT_RULES, Rules
 from retentio.session import scratch_path
 from retentio.plans.sql import ALL_BLANK, blank, repair, strip
@@ -137,8 +138,9 @@ def _write_csv(df: DataFrame, path: str) -> None:
 def run_audit(rows: DataFrame, headers: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> AuditRun:
     """Audit delivered workbooks and write ``corrections`` (CSV, ordered by file, row, column) and
     ``issue_counts`` (CSV) under ``out_dir``. A header mismatch never stops the audit."""
-    issues = quality.audit_dates(rows, rules)
-    header_check = quality.audit_headers(headers, rules)
+    # Issues are written once to the checkpoint folder: the CSV, the counts and the caller read them there.
+    issues = materialize(quality.audit_dates(rows, rules))
+    header_check = materialize(quality.audit_headers(headers, rules))
     summary = quality.audit_summary(issues)
     lacking = [r.source_file for r in header_check.filter(~F.col("sheet_present"))
                .select("source_file").distinct().orderBy("source_file").collect()]

@@ -49,22 +49,20 @@ def with_new_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
     return rows.withColumn("call_id", top + F.lit(1) + F.monotonically_increasing_id())
 
 
-def _warn_dates(written: DataFrame, rules: Rules) -> dict:
-    profile = quality.load_profile(written, rules).first().asDict()
-    if profile["missing_executed"] or profile["implausible_executed"] or profile["implausible_sold"]:
-        log.warning("date anomalies after load: %s", profile)
-    return profile
-
-
 def refresh(spark: SparkSession, sheet_rows: DataFrame, store: FactStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Replace the fact table with the conformed main feed; fail (keeping the old table) on a count mismatch."""
+    """Replace the fact table with the conformed main feed; fail (keeping the old table) on a count mismatch.
+
+    The staged version is profiled in one pass (row count for the
+    reconciliation, date anomalies for the warning) before it is published.
+    """
     conformed = conform.conform_feed(sheet_rows, rules, loaded_at=_load_time(spark))
     version, location = store.stage(conformed.withColumn("call_id", F.monotonically_increasing_id() + 1))
-    written = store.read_location(location)
-    check = quality.reconcile_load(sheet_rows, written).first()
-    if not check["matched"]:
-        raise ReconcileError(f"source has {check['source_rows']} non-blank rows, load wrote {check['loaded_rows']}")
-    _warn_dates(written, rules)
+    profile = quality.load_profile(store.read_location(location), rules).first().asDict()
+    source_rows = sheet_rows.filter(~all_cells_blank()).count()
+    if profile["rows"] != source_rows:
+        raise ReconcileError(f"source has {source_rows} non-blank rows, load wrote {profile['rows']}")
+    if profile["missing_executed"] or profile["implausible_executed"] or profile["implausible_sold"]:
+        log.warning("date anomalies after load: %s", profile)
     store.commit(version, location)
     return store.read()
 
@@ -89,13 +87,13 @@ def replace_slice(spark: SparkSession, store: FactStore, backup: FactStore, inbo
     mapped = replacements.map_replacement_feeds(inbound, outbound, rules).withColumn("loaded_at", _load_time(spark))
     new_rows = with_new_ids(mapped, kept)
     version, location = store.stage(kept.unionByName(new_rows))
-    written = store.read_location(location)
+    report = quality.validate_slice(store.read_location(location), d).collect()
     expected = mapped.count()
-    got = written.filter(F.col("distributor_key") == F.lit(d)).count()
+    got = next(r["calls"] for r in report if r["measure"] == "slice_total")
     if got != expected:
         raise ReconcileError(f"slice {d}: expected {expected} rows, wrote {got}")
     store.commit(version, location)
-    log.info("slice %s replaced: %s", d, quality.validate_slice(store.read(), d).collect())
+    log.info("slice %s replaced: %s", d, [tuple(r) for r in report])
     return store.read()
 
 

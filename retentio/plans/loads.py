@@ -56,14 +56,14 @@ def refresh(spark: SparkSession, sheet_rows: DataFrame, store: FactStore, rules:
     reconciliation, date anomalies for the warning) before it is published.
     """
     conformed = conform.conform_feed(sheet_rows, rules, loaded_at=_load_time(spark))
-    version, location = store.stage(conformed.withColumn("call_id", F.monotonically_increasing_id() + 1))
-    profile = quality.load_profile(store.read_location(location), rules).first().asDict()
+    version, manifest = store.replace_all(conformed.withColumn("call_id", F.monotonically_increasing_id() + 1))
+    profile = quality.load_profile(store.read_paths(manifest["paths"]), rules).first().asDict()
     source_rows = sheet_rows.filter(~all_cells_blank()).count()
     if profile["rows"] != source_rows:
         raise ReconcileError(f"source has {source_rows} non-blank rows, load wrote {profile['rows']}")
     if profile["missing_executed"] or profile["implausible_executed"] or profile["implausible_sold"]:
         log.warning("date anomalies after load: %s", profile)
-    store.commit(version, location)
+    store.commit(version, manifest)
     return store.read()
 
 
@@ -71,40 +71,66 @@ def snapshot(facts: DataFrame, backup: FactStore, distributor: str = "GDO") -> t
     """Publish one distributor's rows as the backup table's new version; returns (rows, count)."""
     d = distributor.strip().upper()
     rows = facts.filter(F.col("distributor_key") == F.lit(d))
-    version, location = backup.stage(rows)
-    count = backup.read_location(location).count()
-    backup.commit(version, location)
+    version, manifest = backup.replace_all(rows)
+    count = backup.read_paths(manifest["paths"]).count()
+    backup.commit(version, manifest)
     return backup.read(), count
 
 
 def replace_slice(spark: SparkSession, store: FactStore, backup: FactStore, inbound: DataFrame, outbound: DataFrame,
                   rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Back up the correction distributor's rows, then replace them with the mapped correction sheets."""
+    """Back up the correction distributor's rows, then replace them with the mapped correction sheets.
+
+    Only that distributor's partition is written; the other partitions of
+    the table are carried into the new version by reference.
+    """
     d = rules.replacement_distributor
     current = store.read()
     snapshot(current, backup, d)
-    kept = current.filter(~F.col("distributor_key").eqNullSafe(F.lit(d)))
+    slice_key = F.col("distributor_key").eqNullSafe(F.lit(d))
     mapped = replacements.map_replacement_feeds(inbound, outbound, rules).withColumn("loaded_at", _load_time(spark))
-    new_rows = with_new_ids(mapped, kept)
-    version, location = store.stage(kept.unionByName(new_rows))
-    report = quality.validate_slice(store.read_location(location), d).collect()
+    new_rows = with_new_ids(mapped, current.filter(~slice_key))
+    if store.is_adopted():
+        version, manifest = store.replace_all(current.filter(~slice_key).unionByName(new_rows))
+    else:
+        version, manifest = store.replace_partitions(new_rows, [d])
+    report = quality.validate_slice(store.read_paths(manifest["paths"]), d).collect()
     expected = mapped.count()
     got = next(r["calls"] for r in report if r["measure"] == "slice_total")
     if got != expected:
         raise ReconcileError(f"slice {d}: expected {expected} rows, wrote {got}")
-    store.commit(version, location)
+    store.commit(version, manifest)
     log.info("slice %s replaced: %s", d, [tuple(r) for r in report])
     return store.read()
 
 
+def _key_in(values: list) -> F.Column:
+    """Membership of ``distributor_key`` in a list that may contain NULL."""
+    present = [v for v in values if v is not None]
+    test = F.col("distributor_key").isin(present) if present else F.lit(False)
+    return F.coalesce(test, F.lit(False)) | (F.col("distributor_key").isNull() & F.lit(None in values))
+
+
 def merge_files(spark: SparkSession, store: FactStore, sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Replace, per delivered workbook, every earlier row of that file with its conformed rows."""
+    """Replace, per delivered workbook, every earlier row of that file with its conformed rows.
+
+    Only the distributor partitions that hold rows of the delivered files,
+    before or after, are rewritten; the list of those partition keys is
+    bounded by the distributor vocabulary.
+    """
     current = store.read()
     delivered = sheet_rows.select("source_file").distinct()
-    kept = current.join(delivered, "source_file", "left_anti")
     conformed = conform.conform_feed(sheet_rows, rules, loaded_at=_load_time(spark))
-    version, location = store.stage(kept.unionByName(with_new_ids(conformed, kept)))
-    written = store.read_location(location).join(delivered, "source_file", "left_semi")
+    new_rows = with_new_ids(conformed, current)
+    if store.is_adopted():
+        kept = current.join(delivered, "source_file", "left_anti")
+        version, manifest = store.replace_all(kept.unionByName(new_rows))
+    else:
+        old_keys = current.join(delivered, "source_file", "left_semi").select("distributor_key")
+        touched = [r[0] for r in old_keys.unionByName(conformed.select("distributor_key")).distinct().collect()]
+        rest = current.filter(_key_in(touched)).join(delivered, "source_file", "left_anti")
+        version, manifest = store.replace_partitions(rest.unionByName(new_rows), touched)
+    written = store.read_paths(manifest["paths"]).join(delivered, "source_file", "left_semi")
     expected = sheet_rows.filter(~all_cells_blank()).groupBy("source_file").agg(F.count(F.lit(1)).alias("want"))
     got = written.groupBy("source_file").agg(F.count(F.lit(1)).alias("got"))
     bad = (expected.join(got, "source_file", "full")
@@ -112,7 +138,7 @@ def merge_files(spark: SparkSession, store: FactStore, sheet_rows: DataFrame, ru
                    .limit(5).collect())
     if bad:
         raise ReconcileError(f"per-file counts differ, e.g. {[r.asDict() for r in bad]}")
-    store.commit(version, location)
+    store.commit(version, manifest)
     return store.read()
 
 

@@ -1,19 +1,26 @@
-"""A versioned Parquet fact table with atomic publication.
+"""A versioned Parquet fact table: partition-level copy-on-write with atomic publication.
 
-Every change (full reload, slice replacement, file merge) writes a complete
-new version folder, checks it, and only then commits it by creating a small
-marker file. Readers take the newest committed marker, so a load that fails
-midway leaves the previous table in place, and a rerun simply writes another
-version. Versions are partitioned by ``distributor_key`` so distributor
-filters prune whole folders. Old versions are kept; retention is an
-operator's decision.
+Layout under ``root``::
+
+    data/distributor_key=<key>/v=<version>/part-*.parquet
+    _commits/<version>.json      {"paths": ["distributor_key=GDO/v=...", ...]}
+
+A change writes only the partitions it touches, as new ``v=<version>``
+folders, then publishes a manifest listing, for every partition, the folder
+that holds its current rows. Creating the manifest file is the commit: a
+job that fails before it leaves the previous version current, and a rerun
+simply writes another version. Replacing one distributor's slice rewrites
+that distributor's partition only; the others are referenced, not copied.
+Old folders are kept; retention is an operator's decision.
 
 A store can also adopt an existing Parquet table as its first version
-without copying it.
+without copying it; the first change to an adopted table writes it out
+partitioned.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -23,82 +30,134 @@ from pyspark.sql import functions as F
 from retentio import schema as S
 
 PARTITION_COLUMN = "distributor_key"
+VERSION_COLUMN = "v"
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class FactStore:
-    """Versioned table under ``root``: ``root/versions/<id>`` folders and ``root/_commits/<id>`` markers."""
+    """Versioned table under ``root`` (see module docstring)."""
 
     def __init__(self, spark: SparkSession, root: str, schema=S.CALL_FACTS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partitioned = PARTITION_COLUMN in schema.fieldNames()
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    # ------------------------------------------------------------ markers
-    def _commit_dir(self):
-        return self._Path(f"{self.root}/_commits")
+    # ------------------------------------------------------------ manifests
+    @staticmethod
+    def new_version_id() -> str:
+        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def _markers(self) -> list[str]:
-        d = self._commit_dir()
-        if not self._fs.exists(d):
-            return []
-        return sorted(st.getPath().getName() for st in self._fs.listStatus(d))
+    def _data(self) -> str:
+        return f"{self.root}/data"
 
-    def _write_marker(self, version_id: str, location: str) -> None:
-        out = self._fs.create(self._Path(f"{self.root}/_commits/{version_id}"), False)
+    def _write_text(self, path: str, text: str) -> None:
+        out = self._fs.create(self._Path(path), False)
         try:
-            out.write(bytearray(location.encode("utf-8")))
+            out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
 
-    def _read_marker(self, version_id: str) -> str:
-        stream = self._fs.open(self._Path(f"{self.root}/_commits/{version_id}"))
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
         try:
-            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine()
+            io = self.spark._jvm.java.io
+            reader = io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
         finally:
             stream.close()
 
-    @staticmethod
-    def new_version_id() -> str:
-        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-    # ------------------------------------------------------------ public API
-    def current_location(self) -> str | None:
-        markers = self._markers()
-        return self._read_marker(markers[-1]) if markers else None
+    def manifest(self) -> dict | None:
+        """The newest committed manifest, or None for an empty store."""
+        d = self._Path(f"{self.root}/_commits")
+        if not self._fs.exists(d):
+            return None
+        names = sorted(st.getPath().getName() for st in self._fs.listStatus(d))
+        return json.loads(self._read_text(f"{self.root}/_commits/{names[-1]}")) if names else None
+
+    def commit(self, version: str, manifest: dict) -> None:
+        """Publish a manifest (one small file create)."""
+        self._write_text(f"{self.root}/_commits/{version}.json", json.dumps(manifest, sort_keys=True))
+
+    # ------------------------------------------------------------ reading
+    def _read_manifest(self, manifest: dict | None) -> DataFrame:
+        cols = [f.name for f in self.schema.fields]
+        if not manifest:
+            return self.spark.createDataFrame([], self.schema)
+        if "location" in manifest:
+            return self.spark.read.schema(self.schema).parquet(manifest["location"]).select(*cols)
+        paths = [f"{self._data()}/{p}" for p in manifest["paths"]]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.option("basePath", self._data()).schema(self.schema).parquet(*paths)
+        return df.select(*cols)
 
     def read(self) -> DataFrame:
-        """The newest committed version, columns in declared order."""
-        location = self.current_location()
-        if location is None:
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(location)
-        return df.select(*[f.name for f in self.schema.fields])
+        """The current table, columns in declared order."""
+        return self._read_manifest(self.manifest())
+
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        """Rows of some partition folders (for checks before a commit)."""
+        return self._read_manifest({"paths": paths})
+
+    # ------------------------------------------------------------ writing
+    def partition_dir(self, key: str | None) -> str:
+        """The folder name of a partition key value, escaped the way Spark writes it."""
+        if key is None:
+            return f"{PARTITION_COLUMN}={DEFAULT_PARTITION}"
+        utils = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return f"{PARTITION_COLUMN}={utils.escapePathName(key)}"
+
+    def write_partitions(self, df: DataFrame, version: str) -> list[str]:
+        """Append ``df`` as new partition folders of ``version``; returns the folders written."""
+        ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        tagged = ordered.withColumn(VERSION_COLUMN, F.lit(version))
+        parts = [PARTITION_COLUMN, VERSION_COLUMN] if self.partitioned else [VERSION_COLUMN]
+        tagged.write.mode("append").partitionBy(*parts).parquet(self._data())
+        pattern = f"{self._data()}/*/{VERSION_COLUMN}={version}" if self.partitioned else \
+            f"{self._data()}/{VERSION_COLUMN}={version}"
+        found = self._fs.globStatus(self._Path(pattern)) or []
+        out = []
+        for st in found:
+            path = st.getPath()
+            out.append(f"{path.getParent().getName()}/{path.getName()}" if self.partitioned else path.getName())
+        return sorted(out)
+
+    def replace_all(self, df: DataFrame) -> tuple[str, dict]:
+        """Stage a whole new table; returns (version, manifest) to check, then ``commit``."""
+        version = self.new_version_id()
+        return version, {"paths": self.write_partitions(df, version)}
+
+    def replace_partitions(self, df: DataFrame, touched_keys: list[str | None]) -> tuple[str, dict]:
+        """Stage new contents for the touched partition keys; untouched partitions are referenced as they are.
+
+        ``df`` must hold the complete new rows of every touched key (a touched
+        key without rows disappears). The current version must be a store
+        version, not an adopted location.
+        """
+        current = self.manifest() or {"paths": []}
+        if "location" in current:
+            raise ValueError("an adopted table must be rewritten with replace_all first")
+        version = self.new_version_id()
+        written = self.write_partitions(df, version)
+        touched = {self.partition_dir(k) for k in touched_keys}
+        kept = [p for p in current["paths"] if p.split("/")[0] not in touched]
+        return version, {"paths": sorted(kept + written)}
 
     def adopt(self, location: str) -> str:
         """Commit an existing Parquet table as a version, without copying it."""
-        version_id = self.new_version_id()
-        self._write_marker(version_id, location)
-        return version_id
-
-    def stage(self, df: DataFrame) -> tuple[str, str]:
-        """Write ``df`` as an uncommitted version; returns (version id, location)."""
-        version_id = self.new_version_id()
-        location = f"{self.root}/versions/{version_id}"
-        ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        writer = ordered.write.mode("errorifexists")
-        if PARTITION_COLUMN in ordered.columns:
-            writer = writer.partitionBy(PARTITION_COLUMN)
-        writer.parquet(location)
-        return version_id, location
-
-    def read_location(self, location: str) -> DataFrame:
-        df = self.spark.read.schema(self.schema).parquet(location)
-        return df.select(*[f.name for f in self.schema.fields])
-
-    def commit(self, version_id: str, location: str) -> None:
-        """Make a staged version the current table (one small atomic file create)."""
-        self._write_marker(version_id, location)
+        version = self.new_version_id()
+        self.commit(version, {"location": location})
+        return version
+
+    def is_adopted(self) -> bool:
+        m = self.manifest()
+        return bool(m) and "location" in m

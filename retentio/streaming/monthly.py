@@ -46,8 +46,8 @@ def start_monthly_kpis(spark: SparkSession, landing: str, published: str, checkp
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         table = with_rate(batch.withColumn("month_no", month_number("month", rules)))
-        version, location = store.stage(table.select(*[f.name for f in MONTHLY_KPIS.fields]))
-        store.commit(version, location)
+        version, manifest = store.replace_all(table.select(*[f.name for f in MONTHLY_KPIS.fields]))
+        store.commit(version, manifest)
 
     out = (monthly_state_stream(spark, landing, max_files_per_trigger, rules).writeStream
            .outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint))

@@ -75,8 +75,8 @@ def test_merge_files_replaces_delivered_files(spark):
     store = FactStore(spark, scratch_path(spark, "test-facts"))
     old = facts(spark, [dict(source_file="a.xlsx", contract="old-a1"), dict(source_file="a.xlsx", contract="old-a2"),
                         dict(source_file="b.xlsx", contract="keep-b")])
-    version, location = store.stage(old)
-    store.commit(version, location)
+    version, manifest = store.replace_all(old)
+    store.commit(version, manifest)
     delivery = sheet_rows(spark, [dict(contract="new-a1"), dict()], source_file="a.xlsx")
     out = loads.merge_files(spark, store, delivery)
     assert sorted((r.source_file, r.contract) for r in out.collect()) == [("a.xlsx", "new-a1"), ("b.xlsx", "keep-b")]
@@ -84,6 +84,22 @@ def test_merge_files_replaces_delivered_files(spark):
     assert _content(again) == _content(out)
 
 
+def test_partition_replacement_keeps_other_partitions(spark):
+    store = FactStore(spark, scratch_path(spark, "test-facts"))
+    f = golden_facts(spark)
+    version, manifest = store.replace_all(f)
+    store.commit(version, manifest)
+    first = set(manifest["paths"])
+    new_ceo = facts(spark, [dict(distributor_key="CEO", contract="new")])
+    version, manifest = store.replace_partitions(new_ceo, ["CEO", None])
+    store.commit(version, manifest)
+    after = store.read()
+    assert sorted(r.contract for r in after.filter("distributor_key = 'CEO'").collect()) == ["new"]
+    assert _content(after.filter("distributor_key <> 'CEO'")) == _content(f.filter("distributor_key <> 'CEO'"))
+    # Untouched partitions are referenced, not rewritten.
+    assert {p for p in manifest["paths"] if not p.startswith("distributor_key=CEO/")} <= first
+
+
 def test_snapshot_replaces_the_previous_backup(spark):
     backup = FactStore(spark, scratch_path(spark, "test-backup"))
     f = golden_facts(spark)

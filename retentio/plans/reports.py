@@ -3,7 +3,7 @@
 Each function takes a session and the folder holding the tables and returns
 a lazy DataFrame. Reports that take a filter run with the example selection
 named beside them; the operators in ``retentio.operators`` take any
-``FilterSpec``. Each report's reference SQL (DuckDB, over the same tables)
+``FilterSpec``. Each report's checking SQL (DuckDB, over the same tables)
 sits next to it and is what the tests compare with.
 """
 

@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference SQL of the reports (DuckDB dialect).
+"""SQL fragments shared by the checking SQL of the reports (DuckDB dialect).
 
-The reference SQL states, independently of the DataFrame code, what each
+The checking SQL states, independently of the DataFrame code, what each
 report returns; tests run it in DuckDB over the same Parquet tables and
 compare. These fragments spell out the business rules once.
 """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retentio.functions.calendar import effective_month, month_number
 from retentio.operators.filters import FilterSpec
+from retentio.operators.ordering import with_group_position
 from retentio.rules import DEFAULT_RULES, Rules
 
 # Dropdown dimension -> fact key column.
@@ -49,9 +50,8 @@ def facet_options(facts: DataFrame, spec: FilterSpec | None = None, rules: Rules
         entries.append(F.struct(F.lit(dim).alias("dimension"), F.col(col).alias("value"), keep.alias("keep")))
     options = (facts.select(F.inline(F.array(*entries)))
                     .filter("keep").select("dimension", "value").distinct())
-    # Values per dimension are a vocabulary (distinct keys), so a per-dimension window is small.
-    w = Window.partitionBy("dimension").orderBy("value")
-    return options.withColumn("position", F.row_number().over(w).cast("int"))
+    # Free-text keys (insurer spellings) can be many: positions come from a distributed sort.
+    return with_group_position(options, "dimension", [F.col("value").asc()])
 
 
 def month_facet(facts: DataFrame, spec: FilterSpec | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -33,3 +33,17 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     return (tagged.join(F.broadcast(offsets), "_part")
                   .withColumn(name, (F.col("_offset") + F.col("_idx") + 1).cast("int"))
                   .drop("_mid", "_part", "_idx", "_offset"))
+
+
+def with_group_position(df: DataFrame, group: str, order: list[Column], name: str = "position") -> DataFrame:
+    """1-based position inside each ``group`` value following ``order`` (a total order within the group).
+
+    The global position over (group, order) comes from ``with_global_position``;
+    subtracting each group's first global position needs one small aggregate
+    (one row per group value), so no group is ever sorted in a single task.
+    """
+    ranked = with_global_position(df, [F.col(group).asc(), *order], "_global")
+    starts = ranked.groupBy(group).agg(F.min("_global").alias("_start"))
+    return (ranked.join(starts, group)
+                  .withColumn(name, (F.col("_global") - F.col("_start") + 1).cast("int"))
+                  .drop("_global", "_start"))

@@ -23,7 +23,7 @@ from retentio.functions.outcomes import eligible_under, insurer_family, is_retai
 from retentio.operators import breakdowns, kpis, pivots
 from retentio.operators.facets import FACET_DIMENSIONS
 from retentio.operators.filters import DIMENSION_COLUMNS, FilterSpec, date_range_conditions, text_condition
-from retentio.operators.ordering import with_global_position
+from retentio.operators.ordering import with_global_position, with_group_position
 from retentio.operators.shared import materialize
 from retentio.functions.text import is_blank
 from retentio.rules import DEFAULT_RULES, Rules
@@ -114,8 +114,7 @@ def facets_from_cells(cells: DataFrame, spec: FilterSpec, rules: Rules = DEFAULT
             keep = keep & ~F.col(col).isin(list(rules.insurer_facet_hidden))
         entries.append(F.struct(F.lit(dim).alias("dimension"), F.col(col).alias("value"), keep.alias("keep")))
     opts = cells.select(F.inline(F.array(*entries))).filter("keep").select("dimension", "value").distinct()
-    w = Window.partitionBy("dimension").orderBy("value")
-    return opts.withColumn("position", F.row_number().over(w).cast("int"))
+    return with_group_position(opts, "dimension", [F.col("value").asc()])
 
 
 def months_from_cells(cells: DataFrame, spec: FilterSpec, rules: Rules = DEFAULT_RULES) -> DataFrame:

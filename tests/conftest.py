@@ -3,19 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
-
-from retentio.session import build_session  # noqa: E402
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
-    return os.environ["TEST_DATA_DIR"]
+from retentio.session import build_session
+from testdata_paths import data_root
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from builders import facts
-from conftest import data_root
+from testdata_paths import data_root
 from oracle import duckdb_rows
 from retentio.operators import analytics, clusters, model, ordering
 from retentio.plans import analyses

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import facts, golden_facts, sheet_rows
-from conftest import data_root
+from testdata_paths import data_root
 from oracle import duckdb_rows, normalized
 from retentio import schema as S
 from retentio.operators import conform, quality, replacements

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retentio.operators.shared import materialize
 from retentio.session import work_root
 
 # Words that do not identify an insurer (legal forms, generic nouns, connectors).
@@ -72,9 +73,11 @@ def connected_labels(edges: DataFrame, node: str = "name", key: str = "key") ->
 
 def insurer_name_clusters(facts: DataFrame) -> DataFrame:
     """Every insurer spelling with its cluster's representative spelling, cluster size and calls."""
-    names = (facts.filter(F.col("insurer_key").isNotNull())
-                  .groupBy(F.col("insurer_key").alias("name")).agg(F.count(F.lit(1)).cast("long").alias("calls")))
-    labels = connected_labels(blocking_keys(names))
+    # The spellings and their keys are written once: every propagation round reads them, not the facts.
+    names = materialize(facts.filter(F.col("insurer_key").isNotNull())
+                             .groupBy(F.col("insurer_key").alias("name"))
+                             .agg(F.count(F.lit(1)).cast("long").alias("calls")))
+    labels = connected_labels(materialize(blocking_keys(names)))
     # Spellings without any core word form clusters of their own.
     labelled = names.join(labels, "name", "left").withColumn("label", F.coalesce("label", "name"))
     ranked = labelled.groupBy("label").agg(

@@ -101,6 +101,16 @@ def test_insurer_clusters_match_brute_force(spark):
     assert out["SEGUROS ALFA"].cluster == "ALFA" and out["ALFAS"].cluster_calls == 4
 
 
+def test_insurer_clusters_of_the_table_match_brute_force(spark, tables):
+    f = call_facts(spark, tables)
+    out = {r.insurer_key: r.cluster for r in clusters.insurer_name_clusters(f).collect()}
+    names = sorted(out)
+    expected = _brute_force_clusters(names)
+    got_groups = sorted(sorted(n for n in names if out[n] == c) for c in set(out.values()))
+    want_groups = sorted(sorted(n for n in names if expected[n] == r) for r in set(expected.values()))
+    assert got_groups == want_groups
+
+
 def test_outcome_model_held_out_auc(spark):
     f = call_facts(spark, os.path.join(data_root(), "sf0.01"))
     fitted = model.fit(f)

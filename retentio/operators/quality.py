@@ -9,6 +9,8 @@ join against a position table).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from retentio.operators.conform import all_cells_blank
 from retentio.operators.shared import materialize, pad_and_regroup
 from retentio.rules import DEFAULT_RULES, Rules
 
+log = logging.getLogger(__name__)
+
 ISSUE_MISSING_RECOVERABLE = "missing_recoverable"
 ISSUE_MISSING_BASE_UNREADABLE = "missing_base_unreadable"
 ISSUE_MISSING_BOTH = "missing_both"
@@ -251,6 +255,20 @@ def reconcile_load(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return both.withColumn("matched", F.col("source_rows") == F.col("loaded_rows"))
 
 
+class LoadMismatchError(RuntimeError):
+    """The fact table does not hold one row per non-blank source row."""
+
+
+def reconcile_or_fail(rows: DataFrame, facts: DataFrame) -> dict:
+    """Report the reconciliation, then raise when the counts differ (date anomalies are only warnings)."""
+    result = reconcile_load(rows, facts).first().asDict()
+    log.info("load reconciliation: %s", result)
+    if not result["matched"]:
+        raise LoadMismatchError(f"source has {result['source_rows']} non-blank rows, "
+                                f"the table holds {result['loaded_rows']}")
+    return result
+
+
 def validate_slice(facts: DataFrame, distributor: str = "GDO") -> DataFrame:
     """Long counts of one distributor's rows by desk, stored month and status, with slice and table totals.
 

@@ -57,10 +57,12 @@ def refresh(spark: SparkSession, sheet_rows: DataFrame, store: FactStore, rules:
     """
     conformed = conform.conform_feed(sheet_rows, rules, loaded_at=_load_time(spark))
     version, manifest = store.replace_all(conformed.withColumn("call_id", F.monotonically_increasing_id() + 1))
-    profile = quality.load_profile(store.read_paths(manifest["paths"]), rules).first().asDict()
-    source_rows = sheet_rows.filter(~all_cells_blank()).count()
-    if profile["rows"] != source_rows:
-        raise ReconcileError(f"source has {source_rows} non-blank rows, load wrote {profile['rows']}")
+    written = store.read_paths(manifest["paths"])
+    try:
+        quality.reconcile_or_fail(sheet_rows, written)
+    except quality.LoadMismatchError as err:
+        raise ReconcileError(str(err)) from err
+    profile = quality.load_profile(written, rules).first().asDict()
     if profile["missing_executed"] or profile["implausible_executed"] or profile["implausible_sold"]:
         log.warning("date anomalies after load: %s", profile)
     store.commit(version, manifest)

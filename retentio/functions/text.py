@@ -32,9 +32,15 @@ def clean_cell(c) -> Column:
     return F.nullif(strip_ws(c), F.lit(""))
 
 
+_ONLY_WS = rf"^{WS_CLASS}*\z"
+
+
 def is_blank(c) -> Column:
-    """True when the cell is NULL or only whitespace; never NULL."""
-    return F.coalesce(strip_ws(c) == F.lit(""), F.lit(True))
+    """True when the cell is NULL or only whitespace; never NULL.
+
+    A match test rather than a trim, so no trimmed copy of the text is built.
+    """
+    return F.coalesce(_col(c).rlike(_ONLY_WS), F.lit(True))
 
 
 def norm_key(c) -> Column:

@@ -46,3 +46,10 @@ def short_month(month, rules: Rules = DEFAULT_RULES) -> Column:
 def with_effective_month(df, rules: Rules = DEFAULT_RULES, name: str = "month", number: str = "month_no"):
     """Add the effective month and its ordinal to a fact frame."""
     return df.withColumn(name, effective_month(rules=rules)).withColumn(number, month_number(name, rules))
+
+
+def utc_date(ts) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    days = F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentio.functions.calendar import effective_month, month_name_of, month_number
+from retentio.functions.calendar import effective_month, month_name_of, month_number, utc_date
 from retentio.functions.outcomes import insurer_family, is_eligible, is_retained, percent, retention_rate
 from retentio.operators.shared import pad_and_regroup
 from retentio.rules import DEFAULT_RULES, Rules
@@ -111,7 +111,7 @@ def late_load_lag(facts: DataFrame, late_after_days: int = 30, rules: Rules = DE
     group: calls, calls with a call date, calls loaded more than
     ``late_after_days`` after the call, the mean and the largest lag.
     """
-    lag = F.datediff(F.to_date("loaded_at"), F.col("executed_on"))
+    lag = F.datediff(utc_date("loaded_at"), F.col("executed_on"))
     return (facts.groupBy(F.col("distributor_key").alias("distributor"), effective_month(rules=rules).alias("month"))
                  .agg(F.count(F.lit(1)).cast("long").alias("calls"),
                       F.count(lag).cast("long").alias("dated_calls"),

@@ -116,3 +116,16 @@ def test_filter_matches_brute_force(spark, small_tables, months, dists, desks, s
             "reason"]
     want = sorted(r.call_id for r in f.select(*cols).collect() if _passes(r, spec))
     assert got == want
+
+
+def test_load_dates_do_not_depend_on_the_session_time_zone(spark, small_tables):
+    from oracle import assert_matches
+    from retentio.plans import analyses
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Tokyo", "America/Bogota"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert_matches(analyses.late_load_lag(spark, small_tables), analyses.LATE_LOAD_LAG_SQL, small_tables)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

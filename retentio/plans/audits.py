@@ -135,6 +135,11 @@ def _write_csv(df: DataFrame, path: str) -> None:
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+def export_corrections(issues: DataFrame, path: str) -> None:
+    """Write audit issues as CSV with a header line, ordered by file, row and column (cells kept as read)."""
+    _write_csv(issues.orderBy("source_file", "source_row", "column"), path)
+
+
 def run_audit(rows: DataFrame, headers: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> AuditRun:
     """Audit delivered workbooks and write ``corrections`` (CSV, ordered by file, row, column) and
     ``issue_counts`` (CSV) under ``out_dir``. A header mismatch never stops the audit."""
@@ -149,7 +154,7 @@ def run_audit(rows: DataFrame, headers: DataFrame, out_dir: str, rules: Rules =
     mismatched = header_check.filter(F.col("sheet_present") & ~F.col("matches"))
     for r in mismatched.groupBy("source_file").count().orderBy("source_file").collect():
         log.warning("workbook %s: %d of the expected headers differ", r.source_file, r["count"])
-    _write_csv(issues.orderBy("source_file", "source_row", "column"), f"{out_dir}/corrections")
+    export_corrections(issues, f"{out_dir}/corrections")
     _write_csv(summary.orderBy("column", "issue", "bad_year"), f"{out_dir}/issue_counts")
     return AuditRun(issues, header_check, summary, lacking)
 

@@ -115,3 +115,17 @@ def test_conform_feed_has_fact_columns(spark):
 
 def test_data_root_is_configured():
     assert os.path.isdir(os.path.join(data_root(), "sf0.001"))
+
+
+def test_corrections_csv_round_trip(spark, small_tables):
+    from retentio import schema as S
+    from retentio.plans import audits
+    from retentio.sources.tables import sheet_headers
+
+    out = scratch_path(spark, "test-audit")
+    run = audits.run_audit(base_sheet_rows(spark, small_tables), sheet_headers(spark, small_tables), out)
+    back = spark.read.schema(S.AUDIT_ISSUE).option("header", True).csv(f"{out}/corrections")
+    assert back.count() == run.issues.count()
+    first = back.orderBy("source_file", "source_row", "column").select("source_file", "source_row").first()
+    assert tuple(first) == tuple(run.issues.orderBy("source_file", "source_row", "column")
+                                 .select("source_file", "source_row").first())

@@ -45,7 +45,12 @@ def is_blank(c) -> Column:
 
 def norm_key(c) -> Column:
     """Grouping key: trimmed, upper-cased, whitespace runs as one space, blank as NULL."""
-    return F.nullif(F.regexp_replace(F.upper(strip_ws(c)), _RUNS, " "), F.lit(""))
+    return key_of_trimmed(strip_ws(c))
+
+
+def key_of_trimmed(t) -> Column:
+    """``norm_key`` of text that is already trimmed."""
+    return F.nullif(F.regexp_replace(F.upper(_col(t)), _RUNS, " "), F.lit(""))
 
 
 _PY_EDGES = re.compile(r"^[\s\ufeff]+|[\s\ufeff]+$")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from retentio import schema as S
 from retentio.functions.calendar import month_name_of
-from retentio.functions.dates import with_repaired_dates
-from retentio.functions.text import clean_cell, is_blank, norm_key, strip_ws
+from retentio.functions.dates import repair_trimmed, with_repaired_dates
+from retentio.functions.text import clean_cell, is_blank, key_of_trimmed, norm_key, strip_ws
 from retentio.rules import DEFAULT_RULES, Rules
 
 # A year cell must read entirely as a decimal number: optional sign, digits, optional fraction.
@@ -73,29 +73,36 @@ def bound_years(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def conform_feed(rows: DataFrame, rules: Rules = DEFAULT_RULES, loaded_at: Column | None = None) -> DataFrame:
     """Sheet rows to fact rows: drop blanks, clean cells, repair dates, bound years, derive keys.
 
-    ``base_raw`` falls back to the execution cell as read; ``month_key``
-    falls back to the month of the repaired execution date.
+    Each cell is trimmed once in its own projection; the cleaned cell, its
+    key and the date repair all read the trimmed text. ``base_raw`` falls
+    back to the execution cell as read; ``month_key`` falls back to the month
+    of the repaired execution date.
     """
-    keys = key_columns(rules)
-    executed_on = F.col("executed_on")
-    month_key = F.coalesce(keys["month_key"], month_name_of(executed_on, rules))
+    kept = drop_blank_rows(rows)
+    trimmed = kept.withColumns({f"_t_{c}": strip_ws(c) for c in S.MAIN_FEED_CELLS})
+    dated = trimmed.withColumns({
+        name: repair_trimmed(F.col(f"_t_{raw}"), F.col(flag), rules) for name, (raw, flag) in DATE_CELLS.items()})
+
+    def clean(c: str) -> Column:
+        return F.nullif(F.col(f"_t_{c}"), F.lit(""))
+
+    keys = {key: key_of_trimmed(f"_t_{src}") for key, src in S.KEY_SOURCES}
+    keys["month_key"] = F.coalesce(keys["month_key"], month_name_of(F.col("executed_on"), rules))
     cols = {
         "source_file": F.col("source_file"),
         "source_row": F.col("source_row"),
-        **{c: clean_cell(c) for c in ("distributor", "insurer", "intake_medium", "contract", "locality",
-                                      "agent", "channel", "product", "contact_type", "status", "sub_type",
-                                      "reason")},
-        "executed_on": executed_on,
-        "base_raw": F.coalesce(clean_cell("base_raw"), F.col("executed_raw")),
+        **{c: clean(c) for c in ("distributor", "insurer", "intake_medium", "contract", "locality", "agent",
+                                 "channel", "product", "contact_type", "status", "sub_type", "reason")},
+        "executed_on": F.col("executed_on"),
+        "base_raw": F.coalesce(clean("base_raw"), F.col("executed_raw")),
         "sold_on": F.col("sold_on"),
-        "sold_on_raw": strip_ws("sold_on_raw"),
-        "seller": clean_cell("seller"),
-        "month_label": clean_cell("month_label"),
-        "desk": clean_cell("desk"),
-        "report_year": year_of_cell("year_raw", rules),
-        "classification": clean_cell("classification"),
-        **{k: (month_key if k == "month_key" else keys[k]) for k in S.KEY_COLUMNS},
+        "sold_on_raw": F.col("_t_sold_on_raw"),
+        "seller": clean("seller"),
+        "month_label": clean("month_label"),
+        "desk": clean("desk"),
+        "report_year": year_of_cell("_t_year_raw", rules),
+        "classification": clean("classification"),
+        **{k: keys[k] for k in S.KEY_COLUMNS},
         "loaded_at": F.current_timestamp() if loaded_at is None else loaded_at,
     }
-    dated = with_repaired_dates(drop_blank_rows(rows), DATE_CELLS, rules)
     return dated.select(*[v.alias(k) for k, v in cols.items()])

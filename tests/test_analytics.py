@@ -117,3 +117,18 @@ def test_outcome_model_held_out_auc(spark):
     scored = model.score(fitted, f, keep_label=True)
     assert scored.filter((F.col("p_retained") < 0) | (F.col("p_retained") > 1)).count() == 0
     assert model.area_under_roc(scored) >= 0.65
+
+
+def test_group_positions_with_a_hot_group(spark):
+    # One group holds most rows, as a hot key would; positions must still follow the order inside each group.
+    df = spark.range(0, 3000, numPartitions=6).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.format_string("g%d", F.col("id") % 3)).alias("grp"),
+        F.format_string("v%05d", F.col("id")).alias("value"))
+    got = {(r.grp, r.value): r.position
+           for r in ordering.with_group_position(df, "grp", [F.col("value").asc()]).collect()}
+    rows = sorted((r.grp, r.value) for r in df.collect())
+    want, counter = {}, {}
+    for grp, value in rows:
+        counter[grp] = counter.get(grp, 0) + 1
+        want[(grp, value)] = counter[grp]
+    assert got == want

@@ -34,6 +34,7 @@ from retentio.operators.shared import materialize
 WINDOW = 13
 ANCHORS = 3
 NEAR = 0.75
+VOCABULARY_WORDS = 200_000
 HIT_PERCENT = 5  # of a document's words, from which it counts as contaminated
 
 # Bytes of words stay, A to Z become lower case, all others part words.
@@ -50,8 +51,28 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
+class Vocabulary:
+    """The benchmark's words as tasks look them up: a set while they are few, else a filter of fixed size, which lets some
+    other words through."""
+
+    def __init__(self, words: DataFrame):
+        distinct = materialize(words.select("word", "key").distinct())
+        self.words, self.filter = None, None
+        if distinct.limit(VOCABULARY_WORDS + 1).count() <= VOCABULARY_WORDS:
+            self.words = frozenset(r.word.encode() for r in distinct.select("word").toLocalIterator())
+        else:
+            self.filter = KeyFilter.of(distinct, "key")
+
+    def __contains__(self, word: bytes) -> bool:
+        return word in self.words if self.filter is None else bool(self.filter.has(np.int64(word_key(word))))
+
+    def tester(self):
+        """The fastest test for a word."""
+        return self.__contains__ if self.words is None else self.words.__contains__
+
+
 def window_table(items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(item_id, window, place, word, words): one row for each word of each distinct window of an item."""
+    """(item_id, window, place, word, key, words): one row for each word of each distinct window of an item."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,29 +82,29 @@ def window_table(items: DataFrame, window: int = WINDOW) -> DataFrame:
                 runs = {tuple(words[i:i + window]) for i in range(max(1, len(words) - window + 1))} if words else set()
                 for run in sorted(runs):
                     joined = b" ".join(run)
-                    rows += [(item, word_key(joined), i, word_key(w), joined.decode()) for i, w in enumerate(run)]
+                    rows += [(item, word_key(joined), i, w.decode(), word_key(w), joined.decode()) for i, w in enumerate(run)]
             yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema)
 
-    names = ["item_id", "window", "place", "word", "words"]
-    schema = pa.schema(list(zip(names, [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.string()])))
-    return items.select("item_id", "text").mapInArrow(cut, "item_id long, window long, place int, word long, words string")
+    names = ["item_id", "window", "place", "word", "key", "words"]
+    schema = pa.schema(list(zip(names, [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.string()])))
+    return items.select("item_id", "text").mapInArrow(
+        cut, "item_id long, window long, place int, word string, key long, words string")
 
 
 def word_counts(docs: DataFrame, words: DataFrame) -> DataFrame:
     """(word, n): how often each of ``words`` occurs in the corpus; words that never occur are absent."""
-    wanted = KeyFilter.of(words, "word")
+    vocabulary = Vocabulary(words)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.tester()
         for batch in batches:
             found: Counter[bytes] = Counter()
             for text in batch.column(0).cast(pa.binary()):
-                found.update(words_of(text.as_py()))
-            keys = np.fromiter(map(word_key, found), np.int64, len(found))
-            rows = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(found.values(), pa.int64())], ["word", "n"])
-            yield wanted.keep(rows, 0)
+                found.update(filter(known, words_of(text.as_py())))
+            yield pa.RecordBatch.from_arrays([pa.array([w.decode() for w in found], pa.string()),
+                                              pa.array(found.values(), pa.int64())], ["word", "n"])
 
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).join(
-        words.select("word").distinct(), "word", "left_semi")
+    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def anchors_of(windows: DataFrame, counts: DataFrame, anchors: int = ANCHORS) -> DataFrame:
@@ -94,38 +115,34 @@ def anchors_of(windows: DataFrame, counts: DataFrame, anchors: int = ANCHORS) ->
                                  "absent": F.count_if(F.col("n").isNull()).over(Window.partitionBy("window")),
                                  "rank": F.row_number().over(rarest)})
                    .filter((F.col("absent") == 0) & (F.col("rank") <= anchors))
-                   .select("window", "place", "word", F.least("n_words", F.lit(anchors)).alias("n_anchors")))
+                   .select("window", "place", "word", "key", F.least("n_words", F.lit(anchors)).alias("n_anchors")))
 
 
 def positional_index(docs: DataFrame, words: DataFrame) -> DataFrame:
     """(word, doc_id, position): every occurrence of ``words`` in the corpus, and per document one row with its number of
     words under a null word."""
-    wanted = KeyFilter.of(words, "word")
+    vocabulary = Vocabulary(words)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, bool] = {}
+        known = vocabulary.tester()
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
-                keys, doc_ids, positions = [], [], []
+                terms, doc_ids, positions = [], [], []
                 for doc, text in zip(batch.column(0)[k:k + 500].to_pylist(), batch.column(1)[k:k + 500].cast(pa.binary())):
-                    words = words_of(text.as_py())
-                    new = {w for w in words if w not in known}
-                    known.update(zip(new, wanted.has(np.fromiter(map(word_key, new), np.int64, len(new))).tolist()))
-                    found = [i for i, w in enumerate(words) if known[w]]
-                    keys += [None, *(word_key(words[i]) for i in found)]
-                    positions += [len(words), *found]
-                    doc_ids += [doc] * (len(found) + 1)
-                    if len(known) > 500_000:
-                        known.clear()
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(doc_ids, pa.int64()),
+                    found = words_of(text.as_py())
+                    here = [i for i, w in enumerate(found) if known(w)]
+                    terms += [None, *(found[i].decode() for i in here)]
+                    positions += [len(found), *here]
+                    doc_ids += [doc] * (len(here) + 1)
+                yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(doc_ids, pa.int64()),
                                                   pa.array(positions, pa.int32())], ["word", "doc_id", "position"])
 
-    return docs.select("doc_id", "text").mapInArrow(post, "word long, doc_id long, position int")
+    return docs.select("doc_id", "text").mapInArrow(post, "word string, doc_id long, position int")
 
 
 def candidate_runs(index: DataFrame, anchors: DataFrame) -> DataFrame:
     """(doc_id, start, window): where all anchors of a window stand as they do in it."""
-    shifted = index.join(broadcast_if_small(anchors), "word").select(
+    shifted = index.join(broadcast_if_small(anchors.drop("key")), "word").select(
         "doc_id", "window", "n_anchors", (F.col("position") - F.col("place")).alias("start"), "place")
     return (shifted.filter("start >= 0").groupBy("doc_id", "start", "window")
                    .agg(F.count_distinct("place").alias("n"), F.first("n_anchors").alias("n_anchors"))

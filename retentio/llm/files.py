@@ -27,7 +27,7 @@ def create(folder: str, name: str):
     """Open a new file for writing; returns (its URI, the stream)."""
     system, path = locate(folder)
     system.create_dir(path, recursive=True)
-    return f"{folder.rstrip('/')}/{name}", system.open_output_stream(f"{path.rstrip('/')}/{name}")
+    return f"{folder.rstrip('/')}/{name}", system.open_output_stream(f"{path.rstrip('/')}/{name}", compression=None)
 
 
 def open_for_reading(uri: str):

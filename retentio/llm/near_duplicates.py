@@ -37,7 +37,7 @@ from retentio.operators.shared import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # percent
 COORDINATES, MATCHES = 48, 26
-CENTRE_ROUNDS = 3
+CENTRE_ROUNDS = 2
 SETS = "doc_id long, n_shingles long, digest binary, signature array<long>"
 
 

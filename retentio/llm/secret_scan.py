@@ -30,6 +30,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SAMPLE_TEXTS = 3000  # from which the models' labelled strings come
 LIMIT = 1.0  # log-likelihood ratio per character
 SMOOTHING = 0.5
+BACKING = 10.0  # characters' worth of the single frequencies behind each transition
 
 Span = tuple[int, int, int]  # start, place in KINDS, end
 
@@ -54,10 +55,13 @@ class RandomStringModel:
     def __init__(self, random: Iterable[str], ordinary: Iterable[str]):
         tables = []
         for strings in (random, ordinary):
-            counts = np.full((len(ALPHABET) + 1, len(ALPHABET)), SMOOTHING)
+            counts = np.zeros((len(ALPHABET) + 1, len(ALPHABET)))
             for s in strings:
                 codes = _codes(s)
                 np.add.at(counts, (codes[:-1], codes[1:]), 1)
+            # After a character seen rarely or never, the next ones are as frequent as anywhere.
+            single = counts.sum(0) + SMOOTHING
+            counts += BACKING * single / single.sum()
             tables.append(np.log(counts / counts.sum(1, keepdims=True)))
         self.ratio = tables[0] - tables[1]
 

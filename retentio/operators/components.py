@@ -2,8 +2,9 @@
 
 Each round first hangs every node's larger neighbours under its least one, then does the same among the smaller
 neighbours of each node. A chain shrinks by a factor in every round, so one of thousands of links needs about a dozen. All
-steps are grouped minimums and joins; each round is written to the checkpoint folder, so lineage stays short and
-adaptive execution can split the pairs of a node that holds a large share of them.
+steps are grouped minimums and joins, and each round is written to the checkpoint folder, so lineage stays short. A node that
+holds a large share of all pairs is only joined on its larger neighbours, from materialized tables, where adaptive execution
+can split it; on the other side a node meets its smaller neighbours, which soon are one.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from retentio.operators.shared import materialize
 
 def _with_least(pairs: DataFrame) -> DataFrame:
     """Add to each pair (node, other) the least of the node and all its others."""
-    least = materialize(pairs.groupBy("node").agg(F.min("other").alias("_least"))
-                             .select("node", F.least("node", "_least").alias("least")))
-    return pairs.join(least, "node")
+    return pairs.join(_least(pairs), "node")
+
+
+def _least(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("node").agg(F.min("other").alias("_o")).select("node", F.least("node", "_o").alias("least"))
 
 
 def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -31,7 +34,8 @@ def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
     state = None
     while True:
         turned = links.select(F.col("other").alias("node"), F.col("node").alias("other"))
-        hung = materialize(_with_least(links.unionByName(turned)).filter(F.col("other") > F.col("node"))
+        least = materialize(_least(links.unionByName(turned)))
+        hung = materialize(turned.join(least, "node")
                            .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())
         known = _with_least(hung)
         links = materialize(known.select(F.col("other").alias("node"), F.col("least").alias("other"))

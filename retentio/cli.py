@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding <table>.parquet")
     parser.add_argument("--output", help="where to write the result")
     parser.add_argument("--format", default="show", choices=["show", "parquet", "csv", "json"])
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master, if not the one that spark-submit or the settings name")
     args = parser.parse_args(argv)
     spark = build_session(args.master, f"retentio-{args.report}")
     df = jobs[args.report](spark, args.tables)

@@ -1,85 +1,57 @@
 """Clusters of free-text insurer spellings that name the same insurer.
 
-Two spellings are *linked* when they share a blocking key; clusters are the
-connected components of that relation (links are transitive). Keys come
-from each spelling's core words: accents folded, generic words such as
-SEGUROS dropped. A core word of five letters or more contributes itself and
-every variant with one letter deleted, so words within one edit (a typo, a
-missing or extra letter) meet on a common key; shorter words must match
-exactly. ``GNP SEGUROS`` and ``GNP`` share ``GNP``; ``PROEXEQIAL`` and
-``PROEXEQUIAL`` share a deletion variant.
+A spelling is compared by its core: accents folded, words that name no insurer (legal forms, SEGUROS, COLOMBIA) and spaces
+dropped. Two cores are *linked* when at most one letter in four differs, by one edit at most: a wrong, missing or added
+letter. One shared word never links two insurers. Clusters are the connected components of the links, however long the chain.
 
-No pairs are ever formed. The spellings and their keys make a bipartite
-graph, and components are found by min-label propagation over its edges:
-each round is two grouped minimums and two joins, repeated until no label
-changes. A key shared by a large share of spellings is just a large group
-in a partially aggregated ``min``. Each round's labels are checkpointed to
-cut lineage.
+Cores one edit apart share a variant with one letter left out (or are one), so candidates meet under these variants. Few
+different cores can share a variant, whatever the number of spellings, so no large group is ever compared pair by pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retentio.operators.components import connected_components
 from retentio.operators.shared import materialize
-from retentio.session import work_root
 
-# Words that do not identify an insurer (legal forms, generic nouns, connectors).
-GENERIC_WORDS = ("SEGUROS", "SEGURO", "ASEGURADORA", "COMPANIA", "CIA", "GRUPO", "ASISTENCIA", "DE", "DEL",
+# Words that do not identify an insurer (legal forms, generic nouns, places, connectors).
+GENERIC_WORDS = ("SEGUROS", "SEGURO", "ASEGURADORA", "COMPANIA", "CIA", "GRUPO", "ASISTENCIA", "COLOMBIA", "DE", "DEL",
                  "LA", "LAS", "LOS", "EL", "Y", "SA", "NO")
 ACCENTED = "ÁÉÍÓÚÜÑÀÈÌÒÙÂÊÎÔÛ"
 PLAIN = "AEIOUUNAEIOUAEIOU"
-MIN_FUZZY_LENGTH = 5
-MAX_ROUNDS = 200
+LETTERS_PER_EDIT = 4
 
 
-def core_words(name) -> F.Column:
-    """Upper-cased, accent-folded words of a name without generic words or single letters."""
+def core_name(name: Column) -> Column:
+    """What identifies the insurer in a spelling; empty when every word is generic."""
     folded = F.translate(F.upper(name), ACCENTED, PLAIN)
     words = F.split(F.regexp_replace(folded, r"[^A-Z0-9]+", " "), " ")
-    return F.filter(words, lambda w: (F.length(w) > 1) & ~w.isin(list(GENERIC_WORDS)))
+    return F.array_join(F.filter(words, lambda w: (F.length(w) > 1) & ~w.isin(list(GENERIC_WORDS))), "")
 
 
-def blocking_keys(names: DataFrame, name_col: str = "name") -> DataFrame:
-    """Edges (name, key): each core word, plus its one-deletion variants for longer words."""
-    words = names.select(name_col, F.explode(F.array_distinct(core_words(F.col(name_col)))).alias("word"))
-    exact = words.select(name_col, F.col("word").alias("key"))
-    longer = words.filter(F.length("word") >= MIN_FUZZY_LENGTH)
-    variants = longer.select(
-        name_col,
-        F.explode(F.expr("transform(sequence(1, length(word)), i -> concat(substring(word, 1, i - 1), "
-                         "substring(word, i + 1)))")).alias("key"))
-    return exact.unionByName(variants).distinct()
-
-
-def connected_labels(edges: DataFrame, node: str = "name", key: str = "key") -> DataFrame:
-    """Component label (the least node name) of every node of a bipartite node-key graph."""
-    work_root(edges.sparkSession)
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
-        offer = edges.join(key_label, key).groupBy(node).agg(F.min("key_label").alias("offer"))
-        updated = (labels.join(offer, node, "left")
-                         .select(node, F.least("label", F.coalesce("offer", "label")).alias("label"),
-                                 (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("moved"))
-                         .checkpoint(eager=True))
-        moved = updated.filter("moved").limit(1).count()
-        labels = updated.drop("moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"insurer clusters did not converge in {MAX_ROUNDS} rounds")
+def core_links(cores: DataFrame) -> DataFrame:
+    """Pairs (a, b) of distinct ``core`` values that differ by one edit and are long enough for it."""
+    variants = F.expr("array_distinct(array_append(transform(sequence(1, length(core)), "
+                      "i -> concat(substring(core, 1, i - 1), substring(core, i + 1))), core))")
+    keys = materialize(cores.filter(F.length("core") >= LETTERS_PER_EDIT).select("core", F.explode(variants).alias("key")))
+    other = keys.select(F.col("core").alias("b"), "key")
+    return (keys.withColumnRenamed("core", "a").join(other, "key")
+                .filter((F.col("a") < F.col("b")) & (F.levenshtein("a", "b") <= 1)).select("a", "b").distinct())
 
 
 def insurer_name_clusters(facts: DataFrame) -> DataFrame:
     """Every insurer spelling with its cluster's representative spelling, cluster size and calls."""
-    # The spellings and their keys are written once: every propagation round reads them, not the facts.
     names = materialize(facts.filter(F.col("insurer_key").isNotNull())
                              .groupBy(F.col("insurer_key").alias("name"))
-                             .agg(F.count(F.lit(1)).cast("long").alias("calls")))
-    labels = connected_labels(materialize(blocking_keys(names)))
-    # Spellings without any core word form clusters of their own.
-    labelled = names.join(labels, "name", "left").withColumn("label", F.coalesce("label", "name"))
+                             .agg(F.count(F.lit(1)).cast("long").alias("calls"))
+                             .withColumn("core", core_name(F.col("name"))))
+    cores = names.filter("core != ''").select("core").distinct()
+    components = connected_components(core_links(cores), "a", "b").withColumnRenamed("node", "core")
+    # Spellings of generic words alone form clusters of their own.
+    label = F.when(F.col("core") == "", F.concat(F.lit(" "), "name")).otherwise(F.coalesce("component", "core"))
+    labelled = materialize(names.join(components, "core", "left").select("name", "calls", label.alias("label")))
     ranked = labelled.groupBy("label").agg(
         F.count(F.lit(1)).cast("long").alias("spellings"),
         F.sum("calls").cast("long").alias("cluster_calls"),

@@ -41,6 +41,18 @@ def table_profile(facts: DataFrame, spec: FilterSpec | None = None, rules: Rules
 
 def facet_options(facts: DataFrame, spec: FilterSpec | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Distinct non-NULL key values of six dimensions, each under the filter without its own list."""
+    # Free-text keys (insurer spellings) can be many: positions come from a distributed sort.
+    return with_group_position(_options(facts, spec, rules), "dimension", [F.col("value").asc()])
+
+
+def find_filter_options(facts: DataFrame, term: str, spec: FilterSpec | None = None,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Those facet options that contain the trimmed ``term`` in any case, numbered anew; all of them for a blank one."""
+    found = _options(facts, spec, rules).filter(F.contains(F.lower("value"), F.lower(F.lit(term.strip()))))
+    return with_group_position(found, "dimension", [F.col("value").asc()])
+
+
+def _options(facts: DataFrame, spec: FilterSpec | None, rules: Rules) -> DataFrame:
     spec = spec or FilterSpec()
     entries = []
     for dim, col in FACET_DIMENSIONS:
@@ -48,10 +60,7 @@ def facet_options(facts: DataFrame, spec: FilterSpec | None = None, rules: Rules
         if dim == "insurer":
             keep = keep & ~F.col(col).isin(list(rules.insurer_facet_hidden))
         entries.append(F.struct(F.lit(dim).alias("dimension"), F.col(col).alias("value"), keep.alias("keep")))
-    options = (facts.select(F.inline(F.array(*entries)))
-                    .filter("keep").select("dimension", "value").distinct())
-    # Free-text keys (insurer spellings) can be many: positions come from a distributed sort.
-    return with_group_position(options, "dimension", [F.col("value").asc()])
+    return facts.select(F.inline(F.array(*entries))).filter("keep").select("dimension", "value").distinct()
 
 
 def month_facet(facts: DataFrame, spec: FilterSpec | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:

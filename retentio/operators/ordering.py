@@ -41,9 +41,10 @@ def with_group_position(df: DataFrame, group: str, order: list[Column], name: st
     The global position over (group, order) comes from ``with_global_position``;
     subtracting each group's first global position needs one small aggregate
     (one row per group value), so no group is ever sorted in a single task.
+    ``group`` names one of a few fixed kinds, such as the filter dimensions, so that aggregate is broadcast.
     """
     ranked = with_global_position(df, [F.col(group).asc(), *order], "_global")
     starts = ranked.groupBy(group).agg(F.min("_global").alias("_start"))
-    return (ranked.join(starts, group)
+    return (ranked.join(F.broadcast(starts), group)
                   .withColumn(name, (F.col("_global") - F.col("_start") + 1).cast("int"))
                   .drop("_global", "_start"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentio.functions.calendar import effective_month, month_number
 from retentio.functions.outcomes import is_eligible, is_retained, retention_rate
 from retentio.functions.text import is_blank
 from retentio.operators.filters import FilterSpec, apply_filters
@@ -79,3 +80,15 @@ def agent_retention_ranking(facts: DataFrame, spec: FilterSpec | None = None, ru
     ).withColumn("rate", retention_rate(F.col("retained"), F.col("eligible")))
     ranked = with_global_position(agg, [F.col("rate").desc(), F.col("eligible").desc(), F.col("agent").asc()])
     return ranked.select("agent", "calls", "eligible", "retained", "rate", "position")
+
+
+def agent_monthly_retention(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Calls, eligible and retained calls and the retention rate of each agent by year of the call date and month."""
+    month = effective_month(rules=rules)
+    return (facts.filter(F.col("agent").isNotNull())
+                 .groupBy("agent", F.year("executed_on").alias("year"), month.alias("month"))
+                 .agg(F.count(F.lit(1)).cast("long").alias("calls"),
+                      F.count_if(is_eligible(rules=rules)).cast("long").alias("eligible"),
+                      F.count_if(is_retained(rules=rules)).cast("long").alias("retained"))
+                 .select("agent", "year", "month", month_number("month", rules).alias("month_no"), "calls", "eligible", "retained",
+                         retention_rate(F.col("retained"), F.col("eligible")).alias("rate")))

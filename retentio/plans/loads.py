@@ -25,8 +25,10 @@ from retentio.plans.sql import (
     MAIN_CELLS, blank, clean, coerce, key, repair, strip, year_cell,
 )
 from retentio.rules import DEFAULT_RULES, Rules
+from retentio.operators.shared import materialize
 from retentio.session import scratch_path
 from retentio.sources.store import FactStore
+from retentio.sources.workbooks import main_feed_rows, scan_workbooks
 from retentio.sources.tables import base_sheet_rows, call_facts, inbound_sheet_rows, outbound_sheet_rows, table_path
 
 log = logging.getLogger(__name__)
@@ -69,6 +71,15 @@ def refresh(spark: SparkSession, sheet_rows: DataFrame, store: FactStore, rules:
     return store.read()
 
 
+def load_workbooks(spark: SparkSession, folder: str, store: FactStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Replace the fact table with the main sheets of all workbooks in ``folder``.
+
+    A workbook without that sheet stops the load, and the old table stays.
+    """
+    scanned = scan_workbooks(spark, folder, required_sheet=rules.main_sheet)
+    return refresh(spark, materialize(main_feed_rows(scanned, rules)), store, rules)
+
+
 def snapshot(facts: DataFrame, backup: FactStore, distributor: str = "GDO") -> tuple[DataFrame, int]:
     """Publish one distributor's rows as the backup table's new version; returns (rows, count)."""
     d = distributor.strip().upper()

@@ -19,6 +19,7 @@ from retentio.plans.sql import (
     COUNT_LIST, EFFECTIVE_MONTH, ELIGIBLE, FACTS_CTE, FAMILY, MONTHS, OVERRIDDEN, RETAINED, SHORTS, blank,
     kpi_counts, month_no, pct, rate,
 )
+from retentio.rules import DEFAULT_RULES
 from retentio.sources.tables import call_facts
 
 # Example selections used by the filtered reports.
@@ -530,3 +531,27 @@ AGENT_RETENTION_RANKING_SQL = f"""WITH a AS (
 b AS (SELECT *, {rate('retained', 'eligible')} AS rate FROM a)
 SELECT agent, calls, eligible, retained, rate,
        CAST(row_number() OVER (ORDER BY rate DESC, eligible DESC, agent) AS INTEGER) AS position FROM b"""
+
+
+def agent_monthly_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Retention rate per agent, year and effective month."""
+    return rankings.agent_monthly_retention(call_facts(spark, tables))
+
+
+AGENT_MONTHLY_RETENTION_SQL = f"""SELECT agent, CAST(year(executed_on) AS INTEGER) AS year, {EFFECTIVE_MONTH} AS month,
+  {month_no(EFFECTIVE_MONTH)} AS month_no, CAST(count(*) AS BIGINT) AS calls, CAST(count_if({ELIGIBLE}) AS BIGINT) AS eligible,
+  CAST(count_if({RETAINED}) AS BIGINT) AS retained, {rate(f'count_if({RETAINED})', f'count_if({ELIGIBLE})')} AS rate
+FROM call_facts WHERE agent IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+def find_filter_options(spark: SparkSession, tables: str) -> DataFrame:
+    """Filter options that contain the letters "se"."""
+    return facets.find_filter_options(call_facts(spark, tables), "se")
+
+
+FIND_FILTER_OPTIONS_SQL = """SELECT dimension, value,
+  CAST(row_number() OVER (PARTITION BY dimension ORDER BY value) AS INTEGER) AS position
+FROM (""" + " UNION ".join(
+    f"SELECT '{name}' AS dimension, {column} AS value FROM call_facts" for name, column in facets.FACET_DIMENSIONS) + f""")
+WHERE contains(lower(value), 'se')
+  AND NOT (dimension = 'insurer' AND value IN ({", ".join(f"'{v}'" for v in DEFAULT_RULES.insurer_facet_hidden)}))"""

@@ -21,12 +21,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "retentio", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "retentio", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the engine's recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create or reuse a session with the engine's recommended settings.
+
+    The master and the number of shuffle partitions are the cluster's own unless given here.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -3,13 +3,15 @@
 Layout under ``root``::
 
     data/distributor_key=<key>/v=<version>/part-*.parquet
-    _commits/<version>.json      {"paths": ["distributor_key=GDO/v=...", ...]}
+    _commits/<number>.json       {"paths": ["distributor_key=GDO/v=...", ...]}
 
 A change writes only the partitions it touches, as new ``v=<version>``
 folders, then publishes a manifest listing, for every partition, the folder
-that holds its current rows. Creating the manifest file is the commit: a
-job that fails before it leaves the previous version current, and a rerun
-simply writes another version. Replacing one distributor's slice rewrites
+that holds its current rows. The manifest is written under a temporary name
+and renamed to the number after the one its change started from: a job that
+fails before that leaves the previous version current, and a job that started
+from an older version finds the number taken and fails instead of undoing
+another job's change. Replacing one distributor's slice rewrites
 that distributor's partition only; the others are referenced, not copied.
 Old folders are kept; retention is an operator's decision.
 
@@ -34,6 +36,10 @@ VERSION_COLUMN = "v"
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class StaleVersionError(RuntimeError):
+    """Another job has published a version since this change was started."""
+
+
 class FactStore:
     """Versioned table under ``root`` (see module docstring)."""
 
@@ -42,6 +48,7 @@ class FactStore:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partitioned = PARTITION_COLUMN in schema.fieldNames()
+        self._base: int | None = None  # number of the version that the next change starts from
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -75,17 +82,29 @@ class FactStore:
         finally:
             stream.close()
 
-    def manifest(self) -> dict | None:
-        """The newest committed manifest, or None for an empty store."""
+    def _newest(self) -> int:
+        """Number of the newest published manifest, 0 for an empty store. Unfinished ones have other names."""
         d = self._Path(f"{self.root}/_commits")
-        if not self._fs.exists(d):
-            return None
-        names = sorted(st.getPath().getName() for st in self._fs.listStatus(d))
-        return json.loads(self._read_text(f"{self.root}/_commits/{names[-1]}")) if names else None
+        names = [st.getPath().getName() for st in self._fs.listStatus(d)] if self._fs.exists(d) else []
+        return max((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdecimal()), default=0)
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:020d}.json"
+
+    def manifest(self) -> dict | None:
+        """The newest committed manifest, or None for an empty store. The next change starts from it."""
+        self._base = self._newest()
+        return json.loads(self._read_text(self._manifest_path(self._base))) if self._base else None
 
     def commit(self, version: str, manifest: dict) -> None:
-        """Publish a manifest (one small file create)."""
-        self._write_text(f"{self.root}/_commits/{version}.json", json.dumps(manifest, sort_keys=True))
+        """Publish a manifest as the successor of the version that the change started from."""
+        number = (self._newest() if self._base is None else self._base) + 1
+        draft = f"{self.root}/_commits/{version}.draft"
+        self._write_text(draft, json.dumps(manifest, sort_keys=True))
+        target = self._Path(self._manifest_path(number))
+        if self._newest() >= number or self._fs.exists(target) or not self._fs.rename(self._Path(draft), target):
+            raise StaleVersionError(f"{self.root}: version {number} was published by another job")
+        self._base = number
 
     # ------------------------------------------------------------ reading
     def _read_manifest(self, manifest: dict | None) -> DataFrame:

@@ -19,6 +19,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree.ElementTree import iterparse
 
 import pandas as pd
@@ -47,6 +48,8 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
+ROWS_PER_BATCH = 5000
+
 
 class MissingSheetError(ValueError):
     """A workbook lacks a sheet the load requires."""
@@ -92,13 +95,17 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
 
 
 def _sheet_rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, list, list]]:
+    """Rows with their numbers; cells and rows without a reference follow the one before them."""
+    row = 0
     with z.open(part) as f:
         for _, el in iterparse(f):
             if el.tag != f"{_MAIN}row":
                 continue
+            row = int(el.get("r") or row + 1)
             cells: dict[int, tuple[str | None, bool]] = {}
+            col = -1
             for c in el.iter(f"{_MAIN}c"):
-                col = _column_index(_CELL_REF.match(c.get("r")).group(1))
+                col = _column_index(_CELL_REF.match(c.get("r")).group(1)) if c.get("r") else col + 1
                 kind = c.get("t")
                 v = c.find(f"{_MAIN}v")
                 if kind == "inlineStr":
@@ -110,7 +117,7 @@ def _sheet_rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[t
                 else:
                     cells[col] = (v.text, kind in (None, "n"))
             width = max(cells) + 1 if cells else 0
-            yield (int(el.get("r")), [cells.get(i, (None, False))[0] for i in range(width)],
+            yield (row, [cells.get(i, (None, False))[0] for i in range(width)],
                    [cells.get(i, (None, False))[1] for i in range(width)])
             el.clear()
 
@@ -145,11 +152,12 @@ def scan_workbooks(spark: SparkSession, folder: str, required_sheet: str | None
                   .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [f.name for f in WORKBOOK_ROWS.fields]
         for batch in batches:
-            rows = []
             for path, content in zip(batch["path"], batch["content"]):
-                rows.extend(decode_workbook(_relative(path, folder), bytes(content), required_sheet))
-            yield pd.DataFrame(rows, columns=[f.name for f in WORKBOOK_ROWS.fields])
+                rows = decode_workbook(_relative(path, folder), bytes(content), required_sheet)
+                while part := list(islice(rows, ROWS_PER_BATCH)):
+                    yield pd.DataFrame(part, columns=names)
 
     return files.mapInPandas(decode, WORKBOOK_ROWS)
 
@@ -178,10 +186,13 @@ def header_key(header) -> F.Column:
 
 
 def named_rows(scanned: DataFrame, sheet: str, columns: tuple[str, ...]) -> DataFrame:
-    """Rows of a header-named sheet: one column per wanted header key, NULL when the header is absent."""
-    heads = (header_rows(scanned).filter(F.col("sheet_name") == sheet)
-             .groupBy("source_file").agg(F.map_from_entries(F.collect_list(
-                 F.struct(header_key("header"), F.col("position")))).alias("_where")))
+    """Rows of a header-named sheet: one column per wanted header key, NULL when the header is absent.
+
+    A column without a header is left out; of columns with the same header the first counts.
+    """
+    heads = (header_rows(scanned).filter((F.col("sheet_name") == sheet) & (F.trim("header") != ""))
+             .groupBy("source_file", header_key("header").alias("_key")).agg(F.min("position").alias("_position"))
+             .groupBy("source_file").agg(F.map_from_entries(F.collect_list(F.struct("_key", "_position"))).alias("_where")))
     rows = scanned.filter((F.col("sheet_name") == sheet) & (F.col("source_row") > 1))
     joined = rows.join(heads, "source_file", "left")
     return joined.select("source_file", "source_row", *[

@@ -52,63 +52,31 @@ def test_global_positions_match_a_sort(spark):
     assert sorted(r.position for r in ranked.collect()) == list(range(1, 5001))
 
 
-def _brute_force_clusters(names):
-    keys = {}
-    for n in names:
-        words = [w for w in clusters_words(n)]
-        ks = set(words)
-        for w in words:
-            if len(w) >= clusters.MIN_FUZZY_LENGTH:
-                ks.update(w[:i] + w[i + 1:] for i in range(len(w)))
-        keys[n] = ks
-    parent = {n: n for n in names}
-
-    def find(x):
-        while parent[x] != x:
-            x = parent[x]
-        return x
-
-    for a in names:  # all pairs: fine for a handful of test names
-        for b in names:
-            if a < b and keys[a] & keys[b]:
-                ra, rb = find(a), find(b)
-                parent[max(ra, rb)] = min(ra, rb)
-    return {n: find(n) for n in names}
-
-
-def clusters_words(name):
-    import re
-    import unicodedata
-    folded = "".join(c for c in unicodedata.normalize("NFD", name.upper()) if unicodedata.category(c) != "Mn")
-    return [w for w in re.split(r"[^A-Z0-9]+", folded) if len(w) > 1 and w not in clusters.GENERIC_WORDS]
-
-
-def test_insurer_clusters_match_brute_force(spark):
-    names = ["SEGUROS ALFA", "ALFA", "ALFAS", "GNP", "GNP SEGUROS", "PROEXEQUIAL", "PROEXEQIAL", "PROEXEQIUAL",
-             "IKE", "IKE ASISTENCIA", "PIKEÑA SEGUROS", "N/A", "NO APLICA", "NO APTO", "CÓNDOR SEGUROS", "CONDOR",
-             "LIBERTY", "LIBERTY SEGUROS"]
-    f = facts(spark, [dict(insurer_key=n) for n in names] + [dict(insurer_key="ALFA"), dict()])
-    out = {r.insurer_key: r for r in clusters.insurer_name_clusters(f).collect()}
-    assert set(out) == set(names)
-    expected = _brute_force_clusters(names)
-    groups_got = {}
-    for n, r in out.items():
-        groups_got.setdefault(r.cluster, set()).add(n)
-    groups_want = {}
-    for n, root in expected.items():
-        groups_want.setdefault(root, set()).add(n)
-    assert sorted(map(sorted, groups_got.values())) == sorted(map(sorted, groups_want.values()))
-    assert out["SEGUROS ALFA"].cluster == "ALFA" and out["ALFAS"].cluster_calls == 4
-
-
-def test_insurer_clusters_of_the_table_match_brute_force(spark, tables):
-    f = call_facts(spark, tables)
-    out = {r.insurer_key: r.cluster for r in clusters.insurer_name_clusters(f).collect()}
-    names = sorted(out)
-    expected = _brute_force_clusters(names)
-    got_groups = sorted(sorted(n for n in names if out[n] == c) for c in set(out.values()))
-    want_groups = sorted(sorted(n for n in names if expected[n] == r) for r in set(expected.values()))
-    assert got_groups == want_groups
+def test_insurer_clusters_of_made_up_spellings(spark):
+    groups = [
+        {"SEGUROS ALFA", "ALFA", "ALFAS", "ALFA COLOMBIA", "ALFFA"},
+        {"SURA", "SURA COLOMBIA", "Seguros Surá"},  # shares only COLOMBIA with ALFA COLOMBIA
+        {"GNP", "GNP SEGUROS"}, {"GMP"},  # three letters are too few for a typo
+        {"PROEXEQUIAL", "PROEXEQIAL", "PROEXEQIUAL"},
+        {"SEGUROS"}, {"LA"},
+    ]
+    rows = [dict(insurer_key=n) for g in groups for n in sorted(g)]
+    out = {r.insurer_key: r for r in clusters.insurer_name_clusters(facts(spark, [*rows, dict(insurer_key="ALFA"), dict()])).collect()}
+    got = {}
+    for name, r in out.items():
+        got.setdefault(r.cluster, set()).add(name)
+    assert sorted(map(sorted, got.values())) == sorted(map(sorted, groups))
+    assert out["ALFFA"].cluster == "ALFA" and out["ALFFA"].cluster_calls == 6
+
+
+def test_a_long_chain_of_spellings_is_one_cluster(spark):
+    letters, chain = list("A" * 60), []
+    for to in "BCDE":
+        for i in range(60):
+            letters[i] = to
+            chain.append("".join(letters))
+    out = clusters.insurer_name_clusters(facts(spark, [dict(insurer_key=n) for n in chain])).collect()
+    assert {r.spellings for r in out} == {240}
 
 
 def test_outcome_model_held_out_auc(spark):

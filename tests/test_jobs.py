@@ -14,7 +14,7 @@ from retentio import schema as S
 from retentio.operators import conform, quality, replacements
 from retentio.plans import loads
 from retentio.session import scratch_path
-from retentio.sources.store import FactStore
+from retentio.sources.store import FactStore, StaleVersionError
 from retentio.sources.tables import base_sheet_rows, inbound_sheet_rows, outbound_sheet_rows
 
 CONTENT = [c for c in S.FACT_COLUMNS if c not in ("call_id", "loaded_at")]
@@ -129,3 +129,17 @@ def test_corrections_csv_round_trip(spark, small_tables):
     first = back.orderBy("source_file", "source_row", "column").select("source_file", "source_row").first()
     assert tuple(first) == tuple(run.issues.orderBy("source_file", "source_row", "column")
                                  .select("source_file", "source_row").first())
+
+
+def test_publication_survives_a_crash_and_refuses_a_stale_change(spark, tmp_path):
+    rows = golden_facts(spark)
+    store, late = FactStore(spark, str(tmp_path / "facts")), FactStore(spark, str(tmp_path / "facts"))
+    store.commit(*store.replace_all(rows))
+    (tmp_path / "facts" / "_commits" / "0001-half.draft").write_text("{")  # a job died while it wrote its manifest
+    assert store.read().count() == rows.count()
+    late.read()
+    store.read()
+    store.commit(*store.replace_all(rows.limit(3)))
+    with pytest.raises(StaleVersionError):
+        late.commit(*late.replace_all(rows))
+    assert FactStore(spark, str(tmp_path / "facts")).read().count() == 3

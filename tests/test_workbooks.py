@@ -9,7 +9,9 @@ import zipfile
 import pytest
 
 from retentio import schema as S
+from retentio.plans import loads
 from retentio.sources import workbooks
+from retentio.sources.store import FactStore
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -73,3 +75,28 @@ def test_headers_and_named_sheets(spark, folder):
 def test_missing_required_sheet_fails(spark, folder):
     with pytest.raises(Exception, match="no sheet named"):
         workbooks.scan_workbooks(spark, folder, required_sheet="Base").collect()
+
+
+def _cells(values: list[str | None]) -> str:
+    """A sheet row whose cells and row carry no references."""
+    return "<row>" + "".join("<c/>" if v is None else f'<c t="inlineStr"><is><t>{v}</t></is></c>' for v in values) + "</row>"
+
+
+def test_blank_and_repeated_headers_without_references(spark, tmp_path):
+    sheet = _cells(["CONTRATO", None, " ", "Estado", "CONTRATO"]) + _cells(["1", "x", "y", "RETENIDO", "2"])
+    _book(str(tmp_path / "c.xlsx"), [("OUT", sheet)], [])
+    scanned = workbooks.scan_workbooks(spark, str(tmp_path))
+    named = workbooks.named_rows(scanned, "OUT", ("contrato", "estado")).collect()
+    assert [(r.source_row, r.contrato, r.estado) for r in named] == [(2, "1", "RETENIDO")]
+
+
+def test_a_folder_of_workbooks_becomes_the_table(spark, tmp_path):
+    store = FactStore(spark, str(tmp_path / "facts"))
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+    _book(str(folder / "a.xlsx"), [("Base", _cells(["DISTRIBUIDORA"]) + _cells(["GDO"]) + _cells([None]) + _cells(["CEO"]))], [])
+    assert {r.distributor_key for r in loads.load_workbooks(spark, str(folder), store).collect()} == {"GDO", "CEO"}
+    _book(str(folder / "b.xlsx"), [("Hoja1", _cells(["DISTRIBUIDORA"]))], [])
+    with pytest.raises(Exception, match="no sheet named"):
+        loads.load_workbooks(spark, str(folder), store)
+    assert store.read().count() == 2

@@ -15,6 +15,7 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +28,7 @@ from retentio.session import scratch_path
 
 END_ID = 2
 DOCS_PER_READ = 2000
+IDS_PER_READ = 1 << 20
 MANIFEST = "part int, path string, n_docs long, n_tokens long"
 TOKEN_ROWS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -38,8 +40,6 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import numpy as np
-
         encode, end, part = encoder(vocabulary).encode, np.array([end_id], "<u4"), TaskContext.get().partitionId()
         path = stream = writer = None
         try:
@@ -77,17 +77,22 @@ def read_token_files(manifest: DataFrame, docs_per_read: int = DOCS_PER_READ) ->
                 with files.open_for_reading(row["path"]) as stream:
                     ids = packing.IdFile(stream)
                     a, b = row["first"], min(row["first"] + docs_per_read, len(ids.docs))
-                    at = int(ids.counts[:a].sum())
+                    ends = np.cumsum(ids.counts)
                     out = []
-                    for k in range(a, b):
-                        n = int(ids.counts[k])
-                        out.append((ids.docs[k], row["start"] + at, n, zlib.crc32(ids.ids(at, at + n).tobytes())))
-                        at += n
+                    while a < b:  # documents whose ids are held at once: one, or more while they are few
+                        at = int(ends[a] - ids.counts[a])
+                        stop = min(b, max(a + 1, int(np.searchsorted(ends, at + IDS_PER_READ, "right"))))
+                        held = ids.ids(at, int(ends[stop - 1]))
+                        for k in range(a, stop):
+                            n, start = int(ids.counts[k]), int(ends[k] - ids.counts[k])
+                            out.append((ids.docs[k], row["start"] + start, n, zlib.crc32(held[start - at:start - at + n].tobytes())))
+                        a = stop
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in zip(*out)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     runs = manifest.select("path", "start", F.explode(F.expr(f"sequence(0L, n_docs - 1, {docs_per_read}L)")).alias("first"))
-    return runs.repartition("path", "first").mapInArrow(read, TOKEN_ROWS)
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # rows are few: their bytes say nothing
+    return runs.repartition(tasks, "path", "first").mapInArrow(read, TOKEN_ROWS)
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

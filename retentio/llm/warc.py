@@ -131,7 +131,8 @@ def read_headers(archives: DataFrame) -> DataFrame:
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(read, RECORDS)
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # rows are few: their bytes say nothing
+    return archives.select("path").repartition(tasks, "path").mapInArrow(read, RECORDS)
 
 
 def resolve(headers: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ The steps, each a Spark job over what the one before left:
    at all, sorted rarest first, the last ``MATCHES - 1`` can be skipped: a partner must show up in the rest. Classes without
    near copies mostly drop out here, and frequent pairs, such as those of shared passages, are the ones skipped.
 3. Groups of near copies are joined through centres: in each posting list, every class is compared with one of them, drawn
-   anew each round, and classes known to hang together are not compared again. What is still apart after that is compared
+   anew each round, and classes known to hang together are not compared again. Nor are those of which too much occurs in no
+   other text: changed words leave such traces, so strongly changed copies are ruled out one by one, not pair by pair. What is still apart after that is compared
    in full: lists are joined with themselves, collisions counted, and pairs above the threshold kept.
 4. Each candidate pair is confirmed on the full sets, and confirmed links are closed to connected components.
 
@@ -98,9 +99,17 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(gather, "doc_id long, shingles array<long>").join(ids, "doc_id", "left_semi")
 
 
-def _fits(a: Column, b: Column, similarity: int) -> Column:
-    """Whether sets of these sizes can be similar enough at all."""
-    return 100 * F.least(a, b) >= similarity * F.greatest(a, b)
+def shared_sizes(sets: DataFrame) -> DataFrame:
+    """(doc_id, n_alone): shingles that no other of the sets holds. No link can rest on them."""
+    return (sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+                .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
+                .groupBy("doc_id").agg(F.count("*").alias("n_alone")))
+
+
+def _fits(a: str, b: str, similarity: int) -> Column:
+    """Whether two sets can be similar enough, by their sizes and by how much of each occurs elsewhere at all."""
+    most = F.least(f"{a}n_shared", f"{b}n_shared")
+    return 100 * most >= similarity * (F.col(f"{a}n_shingles") + F.col(f"{b}n_shingles") - most)
 
 
 def class_links(docs: DataFrame, classes: DataFrame, words: int, similarity: int) -> DataFrame:
@@ -109,16 +118,19 @@ def class_links(docs: DataFrame, classes: DataFrame, words: int, similarity: int
     smallest = -(-similarity // (100 - similarity))
     lists = materialize(posting_lists(classes.filter(F.col("n_shingles") >= smallest)))
     sets = materialize(shingle_sets(docs, lists.select("doc_id").distinct(), words))
+    n_shared = F.col("n_shingles") - F.coalesce("n_alone", F.lit(0))
+    lists = materialize(lists.join(shared_sizes(sets), "doc_id", "left").withColumn("n_shared", n_shared).drop("n_alone")
+                             .filter(100 * F.col("n_shared") >= similarity * F.col("n_shingles")))
     labels = materialize(lists.select("doc_id").distinct().withColumn("label", F.col("doc_id")))
     links = []
     for turn in range(CENTRE_ROUNDS):
         order = F.xxhash64("doc_id", F.lit(turn))
-        members = lists.select("pair", "doc_id", "n_shingles", order.alias("order")).join(labels, "doc_id")
-        centre = F.struct("order", F.col("doc_id").alias("b"), "n_shingles", "label")
+        members = lists.select("pair", "doc_id", "n_shingles", "n_shared", order.alias("order")).join(labels, "doc_id")
+        centre = F.struct("order", F.col("doc_id").alias("b"), "n_shingles", "n_shared", "label")
         centres = materialize(members.groupBy("pair").agg(F.min(centre).alias("c"), F.min("label").alias("low"),
                                                           F.max("label").alias("high")).filter("low < high").select("pair", "c"))
         pairs = (members.join(centres, "pair")
-                        .filter((F.col("label") != F.col("c.label")) & _fits(F.col("n_shingles"), F.col("c.n_shingles"), similarity))
+                        .filter((F.col("label") != F.col("c.label")) & _fits("", "c.", similarity))
                         .select(F.col("doc_id").alias("a"), "c.b").distinct())
         links.append(materialize(confirmed(pairs, sets, similarity)))
         # A class takes the label of the first centre that it is linked to: equal labels always hang together.
@@ -131,7 +143,7 @@ def class_links(docs: DataFrame, classes: DataFrame, words: int, similarity: int
     one, other = members.alias("x"), members.alias("y")
     first_common = F.element_at(F.array_intersect("x.posted", "y.posted"), 1)  # a pair of classes meets once
     rest = one.join(other, (F.col("x.pair") == F.col("y.pair")) & (F.col("x.label") < F.col("y.label"))
-                    & _fits(F.col("x.n_shingles"), F.col("y.n_shingles"), similarity)
+                    & _fits("x.", "y.", similarity)
                     & (F.size(F.array_intersect("x.signature", "y.signature")) >= MATCHES)
                     & (first_common == F.col("x.pair")))
     rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))

@@ -8,11 +8,11 @@ The steps, each a Spark job over what the one before left:
    ``MATCHES`` of the ``COORDINATES`` (all but about one in 100,000 such pairs). So of a class's pairs that occur elsewhere
    at all, sorted rarest first, the last ``MATCHES - 1`` can be skipped: a partner must show up in the rest. Classes without
    near copies mostly drop out here, and frequent pairs, such as those of shared passages, are the ones skipped.
-3. Groups of near copies are joined through centres: in each posting list, every class is compared with one of them, drawn
-   anew each round, and classes known to hang together are not compared again. Nor are those of which too much occurs in no
-   other text: changed words leave such traces, so strongly changed copies are ruled out one by one, not pair by pair. What is still apart after that is compared
-   in full: lists are joined with themselves, collisions counted, and pairs above the threshold kept.
-4. Each candidate pair is confirmed on the full sets, and confirmed links are closed to connected components.
+3. Every posting list has a centre: the class of which the least occurs in no other text, since changed words leave such
+   traces and an original has none. All others of the list are compared with it, which joins most of a group of near copies.
+4. What a centre leaves apart is compared among the classes that met it, in blocks of bounded size, so that a task never holds
+   a whole group and no pairs are written but links: collisions of signatures are counted, pairs above the threshold kept and
+   confirmed on the full sets. Links are then closed to connected components.
 
 Defined cases: missing texts and texts without words have empty sets and stand alone. Rows that share an id are one document
 if their texts are equal, else their sets link to one id. Other columns are not read.
@@ -21,7 +21,6 @@ if their texts are equal, else their sets link to one id. Other columns are not
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +37,8 @@ from retentio.operators.shared import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # percent
 COORDINATES, MATCHES = 48, 26
-CENTRE_ROUNDS = 2
+BLOCK_ROWS, BLOCK_SHINGLES = 512, 1 << 19  # about as much of a group as a block holds
+COLUMNS = 4096  # shingles compared at a time
 SETS = "doc_id long, n_shingles long, digest binary, signature array<long>"
 
 
@@ -62,18 +62,14 @@ def shingle_table(docs: DataFrame, words: int) -> DataFrame:
 
 
 def posting_lists(classes: DataFrame) -> DataFrame:
-    """The coordinate-value pairs under which each class must meet its near copies, rarest first, without the last ones.
-
-    Returns (pair, doc_id, n_shingles, signature, posted), where ``posted`` lists all pairs kept for the class.
-    """
+    """(pair, doc_id): where each class must meet its near copies, without the most frequent of its pairs."""
     elements = classes.select("doc_id", F.explode("signature").alias("pair"))
     shared = elements.groupBy("pair").agg(F.count("*").alias("n")).filter("n > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("n", "pair")))
-    kept = (elements.join(shared, "pair").groupBy("doc_id").agg(rarest_first.alias("found"))
+    return (elements.join(shared, "pair").groupBy("doc_id").agg(rarest_first.alias("found"))
                     .filter(F.size("found") >= MATCHES)
-                    .select("doc_id", F.expr(f"transform(slice(found, 1, size(found) - {MATCHES - 1}), x -> x.pair)")
-                            .alias("posted")))
-    return kept.join(classes.select("doc_id", "n_shingles", "signature"), "doc_id").withColumn("pair", F.explode("posted"))
+                    .select("doc_id", F.explode(F.expr(f"slice(found, 1, size(found) - {MATCHES - 1})")).alias("posted"))
+                    .select("posted.pair", "doc_id"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -112,6 +108,65 @@ def _fits(a: str, b: str, similarity: int) -> Column:
     return 100 * most >= similarity * (F.col(f"{a}n_shingles") + F.col(f"{b}n_shingles") - most)
 
 
+def common_sizes(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many elements each set of ``left`` (row numbers) shares with each of ``right``."""
+    rows = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy(zero_copy_only=False))
+    _, code, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    place = np.cumsum(times > 1) - 1
+    rows, code = rows[times[code] > 1], place[code[times[code] > 1]]
+    order = np.argsort(code, kind="stable")
+    rows, code = rows[order], code[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(code[-1]) + 1 if len(code) else 0, COLUMNS):
+        part = slice(*np.searchsorted(code, (first, first + COLUMNS)))
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[rows[part], code[part] - first] = 1
+        common += has[left] @ has[right].T
+    return common
+
+
+def block_links(similarity: int):
+    """A function that finds the links between two blocks of a group, one for each two labels."""
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        block, label = table["block"].to_numpy(), table["label"].to_numpy()
+        sets = table["shingles"].combine_chunks()
+        size = sets.value_lengths().to_numpy(zero_copy_only=False)
+        marks = table["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+        left, right = (np.flatnonzero(block == k.as_py()) for k in key[1:])
+        hits = np.zeros((len(left), len(right)), np.uint8)
+        for k in range(COORDINATES):
+            hits += marks[left, k][:, None] == marks[right, k]
+        kept = (hits >= MATCHES) & (label[left][:, None] != label[right])
+        left, right, kept = left[kept.any(1)], right[kept.any(0)], kept[kept.any(1)][:, kept.any(0)]
+        if kept.any():
+            common = common_sizes(sets, left, right)
+            kept &= 100 * common >= similarity * (size[left][:, None] + size[right] - common)
+        one, other = np.nonzero(kept)
+        one, other = left[one], right[other]
+        _, first = np.unique(np.stack([label[one], label[other]]), axis=1, return_index=True)
+        ids = table["doc_id"].to_numpy()
+        return pa.table({"a": ids[one[first]], "b": ids[other[first]]})
+
+    return compare
+
+
+def links_in_groups(groups: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
+    """Links (a, b) between members of different labels that share a group.
+
+    ``groups`` holds (centre, doc_id), ``members`` one row per document with its size, signature and full set. Each group is dealt into
+    blocks, and each two of its blocks are compared in a task of their own.
+    """
+    groups = groups.join(members.select("doc_id", "label", "n_shingles"), "doc_id")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    mixed = (groups.groupBy("centre").agg(blocks.alias("blocks"), F.min("label").alias("low"), F.max("label").alias("high"))
+                   .filter("low < high").select("centre", "blocks"))
+    dealt = (groups.select("centre", "doc_id").join(mixed, "centre")
+                   .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+                   .withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
+                   .select("centre", "doc_id", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other")))
+    return dealt.join(members, "doc_id").groupBy("centre", "one", "other").applyInArrow(block_links(similarity), "a long, b long")
+
+
 def class_links(docs: DataFrame, classes: DataFrame, words: int, similarity: int) -> DataFrame:
     """Links (a, b) between classes that, closed to components, join all classes that are similar enough."""
     # Different sets of up to three shingles are never that similar.
@@ -119,35 +174,21 @@ def class_links(docs: DataFrame, classes: DataFrame, words: int, similarity: int
     lists = materialize(posting_lists(classes.filter(F.col("n_shingles") >= smallest)))
     sets = materialize(shingle_sets(docs, lists.select("doc_id").distinct(), words))
     n_shared = F.col("n_shingles") - F.coalesce("n_alone", F.lit(0))
-    lists = materialize(lists.join(shared_sizes(sets), "doc_id", "left").withColumn("n_shared", n_shared).drop("n_alone")
-                             .filter(100 * F.col("n_shared") >= similarity * F.col("n_shingles")))
-    labels = materialize(lists.select("doc_id").distinct().withColumn("label", F.col("doc_id")))
-    links = []
-    for turn in range(CENTRE_ROUNDS):
-        order = F.xxhash64("doc_id", F.lit(turn))
-        members = lists.select("pair", "doc_id", "n_shingles", "n_shared", order.alias("order")).join(labels, "doc_id")
-        centre = F.struct("order", F.col("doc_id").alias("b"), "n_shingles", "n_shared", "label")
-        centres = materialize(members.groupBy("pair").agg(F.min(centre).alias("c"), F.min("label").alias("low"),
-                                                          F.max("label").alias("high")).filter("low < high").select("pair", "c"))
-        pairs = (members.join(centres, "pair")
-                        .filter((F.col("label") != F.col("c.label")) & _fits("", "c.", similarity))
-                        .select(F.col("doc_id").alias("a"), "c.b").distinct())
-        links.append(materialize(confirmed(pairs, sets, similarity)))
-        # A class takes the label of the first centre that it is linked to: equal labels always hang together.
-        joined = (links[-1].join(labels.withColumnRenamed("doc_id", "b"), "b")
-                           .groupBy("a").agg(F.min_by("label", F.xxhash64("b", F.lit(turn))).alias("new")))
-        labels = materialize(labels.join(joined, F.col("doc_id") == F.col("a"), "left")
-                                   .select("doc_id", F.coalesce("new", "label").alias("label")))
-
-    members = lists.join(labels, "doc_id")
-    one, other = members.alias("x"), members.alias("y")
-    first_common = F.element_at(F.array_intersect("x.posted", "y.posted"), 1)  # a pair of classes meets once
-    rest = one.join(other, (F.col("x.pair") == F.col("y.pair")) & (F.col("x.label") < F.col("y.label"))
-                    & _fits("x.", "y.", similarity)
-                    & (F.size(F.array_intersect("x.signature", "y.signature")) >= MATCHES)
-                    & (first_common == F.col("x.pair")))
-    rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    return reduce(DataFrame.unionByName, links, confirmed(rest, sets, similarity))
+    posted = materialize(classes.join(lists.select("doc_id").distinct(), "doc_id").join(shared_sizes(sets), "doc_id", "left")
+                                .select("doc_id", "n_shingles", "signature", n_shared.alias("n_shared"))
+                                .filter(100 * F.col("n_shared") >= similarity * F.col("n_shingles")))
+
+    members = lists.join(posted.drop("signature"), "doc_id")
+    centre = F.struct((-F.col("n_shared") / F.col("n_shingles")).alias("order"), F.col("doc_id").alias("b"), "n_shingles", "n_shared")
+    centres = members.groupBy("pair").agg(F.min(centre).alias("c"), F.count("*").alias("n")).filter("n > 1").select("pair", "c")
+    met = materialize(members.join(centres, "pair").select("doc_id", "n_shingles", "n_shared", "c").distinct())
+    pairs = met.filter((F.col("doc_id") != F.col("c.b")) & _fits("", "c.", similarity)).select(F.col("doc_id").alias("a"), "c.b")
+    links = materialize(confirmed(pairs, sets, similarity))
+    # A class takes the least centre that it is linked to as its label: equal labels always hang together.
+    labels = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("label"))
+    labelled = (posted.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+                      .select("doc_id", "label", "n_shingles", "signature").join(sets, "doc_id"))
+    return links.unionByName(links_in_groups(met.select(F.col("c.b").alias("centre"), "doc_id"), labelled, similarity))
 
 
 def with_labels(nodes: DataFrame, components: DataFrame) -> DataFrame:

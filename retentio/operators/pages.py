@@ -6,7 +6,8 @@ the fact table once per block. Here the facts are reduced once to *panel
 cells*: one row per combination of effective month, the six dropdown keys,
 the call year and whether the row passes the date range and the search.
 Every block is then an aggregate over the cells, whose size is bounded by
-those vocabularies, not by the number of calls. Blocks that are derived from
+those vocabularies, not by the number of calls. Pages without dropdown
+options apply the whole filter before that, so it reaches the scan. Blocks that are derived from
 the same cells share the scan through exchange reuse.
 
 A page is returned as long rows ``(block, position, payload)``: the block
@@ -22,7 +23,8 @@ from retentio.functions.calendar import effective_month, month_number
 from retentio.functions.outcomes import eligible_under, insurer_family, is_retained, percent
 from retentio.operators import breakdowns, kpis, pivots
 from retentio.operators.facets import FACET_DIMENSIONS
-from retentio.operators.filters import DIMENSION_COLUMNS, FilterSpec, date_range_conditions, text_condition
+from retentio.operators.filters import (DIMENSION_COLUMNS, FilterSpec, apply_filters, date_range_conditions,
+                                        text_condition)
 from retentio.operators.ordering import with_global_position, with_group_position
 from retentio.operators.shared import materialize
 from retentio.functions.text import is_blank
@@ -169,7 +171,7 @@ def dashboard_view(facts: DataFrame, spec: FilterSpec, rules: Rules = DEFAULT_RU
 
 def detail_view(facts: DataFrame, spec: FilterSpec, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly KPIs with a TOTAL row, insurer-by-month matrix, and both status matrices."""
-    cells = panel_cells(facts, spec, rules)
+    cells = panel_cells(apply_filters(facts, spec, rules), spec, rules)
     monthly = monthly_from_cells(cells, spec, rules)
     with_total = monthly.unionByName(kpis.totals_of(monthly, "TOTAL", rules.total_month_no))
     fam_long = (cells.filter(cell_predicate(spec, rules))
@@ -185,7 +187,7 @@ def detail_view(facts: DataFrame, spec: FilterSpec, rules: Rules = DEFAULT_RULES
 
 def results_view(facts: DataFrame, spec: FilterSpec, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly KPIs and status-by-month shares for eligible and ineligible calls."""
-    cells = panel_cells(facts, spec, rules)
+    cells = panel_cells(apply_filters(facts, spec, rules), spec, rules)
     shares = pivots.status_share_pivot_from(_side_long(cells, spec, rules, drop_null_status=True), rules)
     return union_blocks([
         block(monthly_from_cells(cells, spec, rules), "monthly_kpis", ["month_no", "month"]),
@@ -195,7 +197,7 @@ def results_view(facts: DataFrame, spec: FilterSpec, rules: Rules = DEFAULT_RULE
 
 def trends_view(facts: DataFrame, spec: FilterSpec, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Retained per period and desk, the trend table, the peak period and the retention mix."""
-    cells = panel_cells(facts, spec, rules)
+    cells = panel_cells(apply_filters(facts, spec, rules), spec, rules)
     per_desk = _retained_period_desk(cells, spec, rules)
     trend = pivots.desk_trend_from(per_desk, rules)
     sel = cells.filter(cell_predicate(spec, rules))
@@ -223,8 +225,6 @@ def requests_analysis_view(facts: DataFrame, spec: FilterSpec, k: int = 10, rule
     Products and reasons are counted in the same aggregation: each row emits
     up to two ``(kind, name)`` entries with ``inline``.
     """
-    from retentio.operators.filters import apply_filters
-
     df = apply_filters(facts, spec, rules)
     entries = F.array(
         F.struct(F.lit("product").alias("kind"), F.col("product").alias("name"), (~is_blank("product")).alias("keep")),

@@ -51,6 +51,8 @@ def test_reconcile_flags_a_mismatch(spark):
     rows = sheet_rows(spark, [dict(contract="1"), dict(), dict(contract="2")])
     r = quality.reconcile_load(rows, golden_facts(spark)).first()
     assert (r.source_rows, r.loaded_rows, r.matched) == (2, 12, False)
+    with pytest.raises(quality.LoadMismatchError, match="2 non-blank rows.*12"):
+        quality.reconcile_or_fail(rows, golden_facts(spark))
 
 
 def test_replace_slice_swaps_only_the_distributor(spark, small_tables):

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from retentio.llm import tables
 from retentio.llm.filters import KeyFilter
+from retentio.llm.joins import broadcast_if_small
 from retentio.llm.shingles import coordinate_keys, shingle_set, signature
 from retentio.operators.components import connected_components
 from retentio.operators.shared import materialize
@@ -158,9 +159,9 @@ def links_in_groups(groups: DataFrame, members: DataFrame, similarity: int) -> D
     """
     groups = groups.join(members.select("doc_id", "label", "n_shingles"), "doc_id")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    mixed = (groups.groupBy("centre").agg(blocks.alias("blocks"), F.min("label").alias("low"), F.max("label").alias("high"))
-                   .filter("low < high").select("centre", "blocks"))
-    dealt = (groups.select("centre", "doc_id").join(mixed, "centre")
+    mixed = materialize(groups.groupBy("centre").agg(blocks.alias("blocks"), F.min("label").alias("low"), F.max("label").alias("high"))
+                              .filter("low < high").select("centre", "blocks"))
+    dealt = (groups.select("centre", "doc_id").join(broadcast_if_small(mixed), "centre")
                    .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
                    .withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
                    .select("centre", "doc_id", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other")))

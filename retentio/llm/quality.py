@@ -39,7 +39,7 @@ GROUP = ("lang", "source")
 FEATURES = {
     "log_words": ("ln(n_words)", 1.0),
     "word_length": ("ln(word_chars / n_words)", 0.25),
-    "symbol_share": ("sqrt(n_symbols / word_chars)", 0.1),
+    "symbol_share": ("sqrt(n_symbols / word_chars)", 0.05),
     "repeat_share": ("sqrt(n_repeat_words / n_words)", 0.1),
     "dup_line_share": ("sqrt(n_dup_lines / n_words)", 0.05),
 }

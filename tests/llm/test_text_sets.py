@@ -84,3 +84,10 @@ def test_quality_statistics_and_outliers(documents, sentences):
             len(words), len(repeated), len(lines) - len(set(lines)))
     assert all(rows[i].kept for i in range(1, 31))
     assert not any(rows[i].kept for i in range(31, 37))
+
+
+def test_words_between_bars_are_outliers_among_plain_texts(documents, sentences):
+    plain = [sentences(i, 60) for i in range(40)]
+    barred = sentences(50, 60).replace(" ", " | ")  # junk made up for the test: a sixth of its word characters are bars
+    rows = {r.doc_id: r.kept for r in quality.quality_verdicts(documents([*plain, barred])).collect()}
+    assert [i for i, kept in rows.items() if not kept] == [41]

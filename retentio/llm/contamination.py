@@ -1,15 +1,15 @@
 """Benchmark decontamination with a distributed positional inverted index.
 
 An item's windows are its runs of ``WINDOW`` words (a shorter item is one window). A document is hit where a window
-occurs in it word for word. Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case.
+occurs in it word for word. A run that agrees in at least ``NEAR`` of the window's words, each in its place, but not in all,
+is a proximity match; words beyond an end of the text count as changed. Words are runs of letters, digits and non-ASCII
+characters, with A to Z in lower case.
 
-1. The corpus is counted for the benchmark's words, and each window keeps its ``ANCHORS`` rarest ones, with their places.
-2. The index lists where these anchor words occur: one posting for each word, document and position, written as a table.
-   Common words of the benchmark are never posted unless a window has no rarer ones.
-3. Each window's lists are shifted by the anchors' places and intersected: only where all anchors stand as in the window can
-   it occur. A posting list is as long as its word is frequent, and no list of a common passage is compared with itself.
-4. The few documents left are read again and compared word for word. A run that agrees in at least ``NEAR`` of its words, but
-   not in all, is a proximity match.
+1. Each window is cut into one piece more than it may have changed words, so any match holds at least one piece unchanged.
+2. The index lists where these pieces occur: one posting for each piece, document and position, with the words around it,
+   written as a table. Single common words are never posted unless an item has only a few words.
+3. Each posting is shifted by its piece's place in the windows that have it, and the words around it are compared with the
+   window's. No document is read again, and no list of a common passage is compared with itself.
 
 Defined cases: missing texts, and texts without such words, have no words and no hits; so do items. Items that repeat each
 count under their own id. Rows that repeat a document's id and text are matched each. Other columns are not read.
@@ -17,7 +17,7 @@ count under their own id. Rows that repeat a document's id and text are matched
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,9 +32,8 @@ from retentio.llm.joins import broadcast_if_small
 from retentio.operators.shared import materialize
 
 WINDOW = 13
-ANCHORS = 3
 NEAR = 0.75
-VOCABULARY_WORDS = 200_000
+PIECES_IN_MEMORY = 200_000
 HIT_PERCENT = 5  # of a document's words, from which it counts as contaminated
 
 # Bytes of words stay, A to Z become lower case, all others part words.
@@ -51,28 +50,41 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
-class Vocabulary:
-    """The benchmark's words as tasks look them up: a set while they are few, else a filter of fixed size, which lets some
-    other words through."""
+def pieces_of(run: tuple[bytes, ...], near: float = NEAR) -> list[tuple[int, tuple[bytes, ...]]]:
+    """Equally long pieces of a window with their places: at least one is unchanged in any run that matches the window."""
+    parts = len(run) - math.ceil(near * len(run)) + 1
+    size = len(run) // parts
+    return [(i, run[i:i + size]) for i in range(0, parts * size, size)]
 
-    def __init__(self, words: DataFrame):
-        distinct = materialize(words.select("word", "key").distinct())
-        self.words, self.filter = None, None
-        if distinct.limit(VOCABULARY_WORDS + 1).count() <= VOCABULARY_WORDS:
-            self.words = frozenset(r.word.encode() for r in distinct.select("word").toLocalIterator())
+
+class Pieces:
+    """The windows' pieces as tasks look them up: a set while they are few, else a filter of fixed size, which lets some
+    others through."""
+
+    def __init__(self, pieces: DataFrame):
+        distinct = materialize(pieces.select("piece", "key", "size").distinct())
+        self.sizes = sorted(r[0] for r in distinct.select("size").distinct().toLocalIterator())
+        self.known, self.filter = None, None
+        if distinct.limit(PIECES_IN_MEMORY + 1).count() <= PIECES_IN_MEMORY:
+            self.known = frozenset(tuple(r.piece.encode().split()) for r in distinct.select("piece").toLocalIterator())
         else:
             self.filter = KeyFilter.of(distinct, "key")
 
-    def __contains__(self, word: bytes) -> bool:
-        return word in self.words if self.filter is None else bool(self.filter.has(np.int64(word_key(word))))
-
-    def tester(self):
-        """The fastest test for a word."""
-        return self.__contains__ if self.words is None else self.words.__contains__
+    def places(self, words: list[bytes]) -> list[tuple[int, bytes]]:
+        """Where pieces begin in a text, and the pieces."""
+        found = []
+        for size in self.sizes:
+            runs = zip(*(words[k:] for k in range(size)))
+            if self.filter is None:
+                found += [(i, b" ".join(run)) for i, run in enumerate(runs) if run in self.known]
+            elif joined := [b" ".join(run) for run in runs]:
+                has = self.filter.has(np.array([word_key(run) for run in joined], np.int64))
+                found += [(int(i), joined[i]) for i in np.flatnonzero(has)]
+        return found
 
 
-def window_table(items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(item_id, window, place, word, key, words): one row for each word of each distinct window of an item."""
+def window_table(items: DataFrame, window: int = WINDOW, near: float = NEAR) -> DataFrame:
+    """(item_id, window, words, place, piece, key, size): one row for each piece of each distinct window of an item."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,105 +94,61 @@ def window_table(items: DataFrame, window: int = WINDOW) -> DataFrame:
                 runs = {tuple(words[i:i + window]) for i in range(max(1, len(words) - window + 1))} if words else set()
                 for run in sorted(runs):
                     joined = b" ".join(run)
-                    rows += [(item, word_key(joined), i, w.decode(), word_key(w), joined.decode()) for i, w in enumerate(run)]
-            yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema)
+                    for place, piece in pieces_of(run, near):
+                        part = b" ".join(piece)
+                        rows.append((item, word_key(joined), joined.decode(), place, part.decode(), word_key(part), len(piece)))
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
 
-    names = ["item_id", "window", "place", "word", "key", "words"]
-    schema = pa.schema(list(zip(names, [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.string()])))
+    schema = pa.schema([("item_id", pa.int64()), ("window", pa.int64()), ("words", pa.string()), ("place", pa.int32()),
+                        ("piece", pa.string()), ("key", pa.int64()), ("size", pa.int32())])
     return items.select("item_id", "text").mapInArrow(
-        cut, "item_id long, window long, place int, word string, key long, words string")
-
-
-def word_counts(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """(word, n): how often each of ``words`` occurs in the corpus; words that never occur are absent."""
-    vocabulary = Vocabulary(words)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary.tester()
-        for batch in batches:
-            found: Counter[bytes] = Counter()
-            for text in batch.column(0).cast(pa.binary()):
-                found.update(filter(known, words_of(text.as_py())))
-            yield pa.RecordBatch.from_arrays([pa.array([w.decode() for w in found], pa.string()),
-                                              pa.array(found.values(), pa.int64())], ["word", "n"])
-
-    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
+        cut, "item_id long, window long, words string, place int, piece string, key long, size int")
 
-def anchors_of(windows: DataFrame, counts: DataFrame, anchors: int = ANCHORS) -> DataFrame:
-    """The rarest words of each distinct window with their places; windows with a word the corpus lacks are gone."""
-    rarest = Window.partitionBy("window").orderBy("n", "word", "place")
-    return (windows.dropDuplicates(["window", "place"]).join(counts, "word", "left")
-                   .withColumns({"n_words": F.count("*").over(Window.partitionBy("window")),
-                                 "absent": F.count_if(F.col("n").isNull()).over(Window.partitionBy("window")),
-                                 "rank": F.row_number().over(rarest)})
-                   .filter((F.col("absent") == 0) & (F.col("rank") <= anchors))
-                   .select("window", "place", "word", "key", F.least("n_words", F.lit(anchors)).alias("n_anchors")))
 
+def positional_index(docs: DataFrame, windows: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(piece, doc_id, position, before, around): every occurrence of the windows' pieces in the corpus.
 
-def positional_index(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """(word, doc_id, position): every occurrence of ``words`` in the corpus, and per document one row with its number of
-    words under a null word."""
-    vocabulary = Vocabulary(words)
+    ``around`` holds the words that a window with this piece can cover, ``before`` of them ahead of the piece. Each document
+    also has one row with its number of words under a null piece.
+    """
+    pieces = Pieces(windows)
+    schema = pa.schema([("piece", pa.string()), ("doc_id", pa.int64()), ("position", pa.int32()), ("before", pa.int32()),
+                        ("around", pa.string())])
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary.tester()
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
-                terms, doc_ids, positions = [], [], []
+                rows = []
                 for doc, text in zip(batch.column(0)[k:k + 500].to_pylist(), batch.column(1)[k:k + 500].cast(pa.binary())):
-                    found = words_of(text.as_py())
-                    here = [i for i, w in enumerate(found) if known(w)]
-                    terms += [None, *(found[i].decode() for i in here)]
-                    positions += [len(found), *here]
-                    doc_ids += [doc] * (len(here) + 1)
-                yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(doc_ids, pa.int64()),
-                                                  pa.array(positions, pa.int32())], ["word", "doc_id", "position"])
-
-    return docs.select("doc_id", "text").mapInArrow(post, "word string, doc_id long, position int")
-
-
-def candidate_runs(index: DataFrame, anchors: DataFrame) -> DataFrame:
-    """(doc_id, start, window): where all anchors of a window stand as they do in it."""
-    shifted = index.join(broadcast_if_small(anchors.drop("key")), "word").select(
-        "doc_id", "window", "n_anchors", (F.col("position") - F.col("place")).alias("start"), "place")
-    return (shifted.filter("start >= 0").groupBy("doc_id", "start", "window")
-                   .agg(F.count_distinct("place").alias("n"), F.first("n_anchors").alias("n_anchors"))
-                   .filter("n = n_anchors").select("doc_id", "start", "window"))
-
-
-def matches(docs: DataFrame, runs: DataFrame, windows: DataFrame, near: float = NEAR) -> DataFrame:
-    """(doc_id, item_id, start, length, exact) for the candidate runs that are phrase or proximity matches."""
-    texts = windows.select("window", "words").distinct()
-    wanted = KeyFilter.of(runs, "doc_id")
-
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield wanted.keep(batch, 0)
-
-    left = docs.select("doc_id", "text").mapInArrow(keep, "doc_id long, text string")
-    per_doc = runs.join(broadcast_if_small(texts), "window").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "window", "words")).alias("runs"))
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, text, found in zip(*(c.to_pylist() for c in batch.columns)):
-                words = words_of(text.encode())
-                for run in found:
-                    phrase = run["words"].encode().split()
-                    here = words[run["start"]:run["start"] + len(phrase)]
-                    same = sum(a == b for a, b in zip(phrase, here))
-                    if same >= near * len(phrase):
-                        rows.append((doc, run["window"], run["start"], len(phrase), same == len(phrase)))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                             ["doc_id", "window", "start", "length", "exact"])
-
-    compared = left.join(per_doc, "doc_id").mapInArrow(
-        compare, "doc_id long, window long, start int, length int, exact boolean").distinct()
-    return compared.join(broadcast_if_small(windows.select("window", "item_id").distinct()), "window").drop("window")
+                    words = words_of(text.as_py())
+                    rows.append((None, doc, len(words), None, None))
+                    for i, piece in pieces.places(words):
+                        first = max(0, i - window + 1)
+                        rows.append((piece.decode(), doc, i, i - first, b" ".join(words[first:i + window]).decode()))
+                columns = list(zip(*rows)) or [()] * len(schema)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    return docs.select("doc_id", "text").mapInArrow(
+        post, "piece string, doc_id long, position int, before int, around string")
+
+
+def matches(index: DataFrame, windows: DataFrame, near: float = NEAR) -> DataFrame:
+    """(doc_id, item_id, start, length, exact) of the phrase and proximity matches, as far as they lie inside the text."""
+    uses = materialize(windows.select("piece", "window", "place").distinct().groupBy("piece").agg(
+        F.collect_list(F.struct("window", "place")).alias("uses")))
+    texts = materialize(windows.select("window", F.split("words", " ").alias("words")).distinct())
+    runs = (index.join(broadcast_if_small(uses), "piece")
+                 .select("doc_id", "position", "before", F.split("around", " ").alias("around"), F.inline("uses"))
+                 .join(broadcast_if_small(texts), "window"))
+    same = F.size(F.filter("words", lambda w, i: w == F.get("around", F.col("before") - F.col("place") + i)))
+    start = F.col("position") - F.col("place")
+    end = F.least(start + F.size("words"), F.col("position") - F.col("before") + F.size("around"))
+    found = (runs.withColumn("same", same).filter(F.col("same") >= near * F.size("words"))
+                 .select("doc_id", "window", F.greatest(start, F.lit(0)).alias("start"),
+                         (end - F.greatest(start, F.lit(0))).alias("length"), (F.col("same") == F.size("words")).alias("exact"))
+                 .distinct())
+    owners = materialize(windows.select("window", "item_id").distinct())
+    return found.join(broadcast_if_small(owners), "window").drop("window")
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, near: float = NEAR) -> tuple[DataFrame, DataFrame]:
@@ -188,16 +156,17 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, n
 
     ``docs`` has ``doc_id`` and ``text``; ``items`` has ``item_id`` and ``text``.
     """
-    windows = materialize(window_table(items, window))
-    anchors = materialize(anchors_of(windows, word_counts(docs, windows)))
-    index = materialize(positional_index(docs, anchors))
-    runs = materialize(candidate_runs(index.filter("word is not null"), anchors))
-    sizes = index.filter("word is null").select("doc_id", F.col("position").cast("long").alias("n_words"))
-    return materialize(matches(docs, runs, windows, near)), sizes
+    windows = materialize(window_table(items, window, near))
+    index = materialize(positional_index(docs, windows, window))
+    sizes = index.filter("piece is null").select("doc_id", F.col("position").cast("long").alias("n_words"))
+    return materialize(matches(index.filter("piece is not null"), windows, near)), sizes
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per row of ``docs``: its words, those inside any occurrence of a window, and the items these belong to."""
+    """Per row of ``docs``: its words, those inside any occurrence of a window, and the items these belong to.
+
+    ``near_items`` are the further items, of which the document holds proximity matches only.
+    """
     found, sizes = benchmark_matches(docs, items, window)
     exact = found.filter("exact")
     before = Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
@@ -205,17 +174,19 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     new = F.greatest(F.lit(0), end - F.greatest("start", F.coalesce(F.max(end).over(before), F.lit(0))))
     hits = (exact.select("doc_id", "start", "length").distinct().withColumn("new", new)
                  .groupBy("doc_id").agg(F.sum("new").alias("n_hit")))
-    items_hit = exact.groupBy("doc_id").agg(F.collect_set("item_id").alias("items"))
-    n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return (sizes.join(hits.join(items_hit, "doc_id"), "doc_id", "left")
-                 .select("doc_id", "n_words", n_hit.alias("n_hit"),
-                         F.coalesce("items", F.array().cast("array<bigint>")).alias("items"))
+    items_hit = found.groupBy("doc_id").agg(F.collect_set(F.when(F.col("exact"), F.col("item_id"))).alias("items"),
+                                            F.collect_set("item_id").alias("all_items"))
+    none = F.array().cast("array<bigint>")
+    return (sizes.join(items_hit.join(hits, "doc_id", "left"), "doc_id", "left")
+                 .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+                         F.coalesce("items", none).alias("items"),
+                         F.coalesce(F.sort_array(F.array_except("all_items", "items")), none).alias("near_items"))
                  .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= HIT_PERCENT * F.col("n_words"))))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents hold passages of the benchmark, how much of them, and a digest of the items."""
+    """Which documents hold passages of the benchmark, how much of them, a digest of the items, and the items nearly met."""
     found = contamination(tables.documents(spark, folder), tables.benchmark(spark, folder))
     names = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(names, 256).alias("items_sha256"), "contaminated")
+                        F.sha2(names, 256).alias("items_sha256"), "contaminated", "near_items")

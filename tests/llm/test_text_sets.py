@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import combinations
 
 from retentio.llm import contamination, near_duplicates, quality
 
@@ -71,6 +72,18 @@ def test_contamination_matches_a_window_scan(spark, documents, sentences):
     assert near.filter("doc_id = 7").count() > 0
 
 
+def test_contamination_finds_every_near_copy_of_a_window(spark, documents, sentences):
+    item = sentences(11, 13).split()
+    table = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    # Made up for the test: the item with up to four words changed, at every choice of places, to words found nowhere else.
+    changes = [c for n in range(5) for c in combinations(range(13), n)]
+    texts = ["before " + " ".join(f"new{i}" if i in c else w for i, w in enumerate(item)) + " after" for c in changes]
+    texts += [" ".join(item[3:]), " ".join(item[:10]), " ".join(item[4:])]  # cut off at either end
+    got = {r.doc_id: (r["items"], r.near_items) for r in contamination.contamination(documents(texts), table).collect()}
+    expected = [([5], []) if not c else ([], [5]) if len(c) <= 3 else ([], []) for c in changes]
+    assert [got[i] for i in range(1, len(texts) + 1)] == expected + [([], [5]), ([], [5]), ([], [])]
+
+
 def test_quality_statistics_and_outliers(documents, sentences):
     odd = " ".join(f"{w}%%%" for w in sentences(99, 60).split())
     texts = [sentences(i, 60) for i in range(30)] + [odd, None, "", "few words", "x y z a b " * 9, "same line here\n\nsame line here\n"]

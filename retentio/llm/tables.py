@@ -27,6 +27,11 @@ BENCHMARK = T.StructType([
     T.StructField("item_id", T.LongType()),
     T.StructField("text", T.StringType()),
 ])
+EMBEDDINGS = T.StructType([
+    T.StructField("vec_id", T.LongType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+    T.StructField("label", T.IntegerType()),
+])
 PAGES = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("url", T.StringType()),
@@ -48,3 +53,7 @@ def benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAGES).parquet(table_path(folder, "pages"))
+
+
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(EMBEDDINGS).parquet(table_path(folder, "embeddings"))

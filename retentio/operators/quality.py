@@ -233,13 +233,18 @@ def workbook_quality_report(rows: DataFrame, headers: DataFrame, rules: Rules =
         F.coalesce("has_base", F.lit(False)).alias("has_base"))
 
 
+def date_anomalies(rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """Aggregates that count missing and implausible dates of fact rows."""
+    return [F.count_if(F.col("executed_on").isNull()).cast("long").alias("missing_executed"),
+            F.count_if(_year_outside(F.col("executed_on"), rules)).cast("long").alias("implausible_executed"),
+            F.count_if(_year_outside(F.col("sold_on"), rules)).cast("long").alias("implausible_sold")]
+
+
 def load_profile(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows, missing and implausible dates and the execution-date range, in one pass."""
     k = facts.agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count_if(F.col("executed_on").isNull()).cast("long").alias("missing_executed"),
-        F.count_if(_year_outside(F.col("executed_on"), rules)).cast("long").alias("implausible_executed"),
-        F.count_if(_year_outside(F.col("sold_on"), rules)).cast("long").alias("implausible_sold"),
+        *date_anomalies(rules),
         F.min("executed_on").alias("first_executed"), F.max("executed_on").alias("last_executed"))
     share = F.coalesce(F.try_divide(F.col("missing_executed").cast("double"), F.col("rows").cast("double")) * 100.0,
                        F.lit(0.0))

@@ -1,12 +1,12 @@
 """Loading jobs and the conform reports that preview them.
 
-Jobs write through a :class:`FactStore`, so each change is published in one
-commit after its checks pass:
+Every job writes new files first and checks them there; only then does the table move to them (see
+:mod:`retentio.sources.published`), so a job that fails leaves the table as it was.
 
-* ``refresh`` replaces the whole fact table with the conformed main feed and
-  reconciles written rows against non-blank source rows;
-* ``replace_slice`` backs up one distributor's rows, then swaps them for the
-  mapped correction sheets;
+* ``refresh`` replaces the whole fact table with the conformed main feed; ``load_workbooks`` and ``load_csv_files`` do so
+  straight from delivered files;
+* ``replace_slice`` backs up one distributor's rows, then swaps them for the mapped correction sheets;
+  ``correct_from_workbooks`` reads those sheets from delivered workbooks, and ``restore_slice`` undoes a correction;
 * ``merge_files`` replaces the rows of re-delivered workbooks file by file.
 """
 
@@ -15,21 +15,21 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from retentio import schema as S
 from retentio.operators import conform, quality, replacements
 from retentio.operators.conform import all_cells_blank
+from retentio.operators.shared import materialize
 from retentio.plans.sql import (
     MAIN_CELLS, blank, clean, coerce, key, repair, strip, year_cell,
 )
 from retentio.rules import DEFAULT_RULES, Rules
-from retentio.operators.shared import materialize
 from retentio.session import scratch_path
-from retentio.sources.store import FactStore
-from retentio.sources.workbooks import main_feed_rows, scan_workbooks
-from retentio.sources.tables import base_sheet_rows, call_facts, inbound_sheet_rows, outbound_sheet_rows, table_path
+from retentio.sources import deliveries, workbooks
+from retentio.sources.published import PublishedTable, file_part, one_part, replace_table
+from retentio.sources.tables import base_sheet_rows, call_facts, inbound_sheet_rows, outbound_sheet_rows
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,10 @@ class ReconcileError(RuntimeError):
     """Written rows differ from the rows the source says should be there."""
 
 
+class NoBackupError(RuntimeError):
+    """There is no backup to restore."""
+
+
 # ---------------------------------------------------------------- building blocks
 
 def _load_time(spark: SparkSession) -> Column:
@@ -51,108 +55,140 @@ def with_new_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
     return rows.withColumn("call_id", top + F.lit(1) + F.monotonically_increasing_id())
 
 
-def refresh(spark: SparkSession, sheet_rows: DataFrame, store: FactStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def refresh(spark: SparkSession, sheet_rows: DataFrame, table: PublishedTable, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replace the fact table with the conformed main feed; fail (keeping the old table) on a count mismatch.
 
-    The staged version is profiled in one pass (row count for the
-    reconciliation, date anomalies for the warning) before it is published.
+    Non-blank source rows, written rows and date anomalies are counted while the rows are written, so the source is read
+    once. Anomalies only warn.
     """
-    conformed = conform.conform_feed(sheet_rows, rules, loaded_at=_load_time(spark))
-    version, manifest = store.replace_all(conformed.withColumn("call_id", F.monotonically_increasing_id() + 1))
-    written = store.read_paths(manifest["paths"])
-    try:
-        quality.reconcile_or_fail(sheet_rows, written)
-    except quality.LoadMismatchError as err:
-        raise ReconcileError(str(err)) from err
-    profile = quality.load_profile(written, rules).first().asDict()
-    if profile["missing_executed"] or profile["implausible_executed"] or profile["implausible_sold"]:
-        log.warning("date anomalies after load: %s", profile)
-    store.commit(version, manifest)
-    return store.read()
-
-
-def load_workbooks(spark: SparkSession, folder: str, store: FactStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    source, loaded = Observation(), Observation()
+    counted = sheet_rows.observe(source, F.count_if(~all_cells_blank()).alias("rows"))
+    conformed = conform.conform_feed(counted, rules, loaded_at=_load_time(spark))
+    anomalies = quality.date_anomalies(rules)
+    draft = table.write(conformed.withColumn("call_id", F.monotonically_increasing_id() + 1).observe(loaded, *anomalies))
+    log.info("load reconciliation: %d non-blank source rows, %d written", source.get["rows"], draft.rows)
+    if source.get["rows"] != draft.rows:
+        raise ReconcileError(f"source has {source.get['rows']} non-blank rows, {draft.rows} were written")
+    if any(loaded.get.values()):
+        log.warning("date anomalies after load: %s", loaded.get)
+    table.publish(draft)
+    return table.read()
+
+
+def load_workbooks(spark: SparkSession, folder: str, table: PublishedTable, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replace the fact table with the main sheets of all workbooks in ``folder``.
 
     A workbook without that sheet stops the load, and the old table stays.
     """
-    scanned = scan_workbooks(spark, folder, required_sheet=rules.main_sheet)
-    return refresh(spark, materialize(main_feed_rows(scanned, rules)), store, rules)
+    scanned = workbooks.scan_workbooks(spark, folder, {rules.main_sheet: ()})
+    return refresh(spark, workbooks.main_feed_rows(scanned, rules), table, rules)
 
 
-def snapshot(facts: DataFrame, backup: FactStore, distributor: str = "GDO") -> tuple[DataFrame, int]:
-    """Publish one distributor's rows as the backup table's new version; returns (rows, count)."""
+def load_csv_files(spark: SparkSession, folder: str, table: PublishedTable, rejects: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Replace the fact table with the main-feed CSV files in ``folder``.
+
+    Records with more or fewer than twenty cells are written to ``rejects`` with their file, place and text; all others are
+    loaded.
+    """
+    records = materialize(deliveries.csv_records(spark, folder))
+    bad = deliveries.bad_records(records)
+    bad.write.parquet(rejects)
+    log.info("records set aside: %d, in %s", spark.read.schema(bad.schema).parquet(rejects).count(), rejects)
+    return refresh(spark, deliveries.good_rows(records), table, rules)
+
+
+def snapshot(facts: DataFrame, backup: PublishedTable, distributor: str = "GDO") -> tuple[DataFrame, int]:
+    """Replace the backup table with one distributor's rows; returns (rows, count)."""
     d = distributor.strip().upper()
-    rows = facts.filter(F.col("distributor_key") == F.lit(d))
-    version, manifest = backup.replace_all(rows)
-    count = backup.read_paths(manifest["paths"]).count()
-    backup.commit(version, manifest)
-    return backup.read(), count
+    draft = backup.write(facts.filter(F.col("distributor_key") == F.lit(d)))
+    backup.publish(draft)
+    return backup.read(), draft.rows
 
 
-def replace_slice(spark: SparkSession, store: FactStore, backup: FactStore, inbound: DataFrame, outbound: DataFrame,
+def replace_slice(spark: SparkSession, table: PublishedTable, backup: PublishedTable, inbound: DataFrame, outbound: DataFrame,
                   rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Back up the correction distributor's rows, then replace them with the mapped correction sheets.
 
-    Only that distributor's partition is written; the other partitions of
-    the table are carried into the new version by reference.
+    That distributor's rows are a part of their own, so nothing else is written.
     """
     d = rules.replacement_distributor
-    current = store.read()
-    snapshot(current, backup, d)
-    slice_key = F.col("distributor_key").eqNullSafe(F.lit(d))
+    current = table.read()
+    sheets = Observation()
     mapped = replacements.map_replacement_feeds(inbound, outbound, rules).withColumn("loaded_at", _load_time(spark))
-    new_rows = with_new_ids(mapped, current.filter(~slice_key))
-    if store.is_adopted():
-        version, manifest = store.replace_all(current.filter(~slice_key).unionByName(new_rows))
-    else:
-        version, manifest = store.replace_partitions(new_rows, [d])
-    report = quality.validate_slice(store.read_paths(manifest["paths"]), d).collect()
-    expected = mapped.count()
-    got = next(r["calls"] for r in report if r["measure"] == "slice_total")
-    if got != expected:
-        raise ReconcileError(f"slice {d}: expected {expected} rows, wrote {got}")
-    store.commit(version, manifest)
-    log.info("slice %s replaced: %s", d, [tuple(r) for r in report])
-    return store.read()
-
-
-def _key_in(values: list) -> F.Column:
-    """Membership of ``distributor_key`` in a list that may contain NULL."""
-    present = [v for v in values if v is not None]
-    test = F.col("distributor_key").isin(present) if present else F.lit(False)
-    return F.coalesce(test, F.lit(False)) | (F.col("distributor_key").isNull() & F.lit(None in values))
-
-
-def merge_files(spark: SparkSession, store: FactStore, sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    draft = table.write(with_new_ids(mapped.observe(sheets, F.count(F.lit(1)).alias("rows")), current))
+    if draft.rows != sheets.get["rows"] or draft.parts - {d}:
+        raise ReconcileError(f"slice {d}: the sheets have {sheets.get['rows']} rows, {draft.rows} were written")
+    snapshot(table.read({d}), backup, d)
+    table.publish(draft, {d})
+    for row in quality.validate_slice(table.read(), d).toLocalIterator():
+        log.info("slice %s after the change: %s %s: %d", d, row.measure, row.value, row.calls)
+    return table.read()
+
+
+def correct_from_workbooks(spark: SparkSession, folder: str, table: PublishedTable, backup: PublishedTable,
+                           rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Replace the correction distributor's rows with the correction workbooks in ``folder``.
+
+    A workbook that lacks one of the two sheets, or a header that the mapping needs, stops the job before anything is
+    written.
+    """
+    needed = {rules.inbound_sheet: tuple(replacements.INBOUND_MAP.values()),
+              rules.outbound_sheet: tuple(replacements.OUTBOUND_MAP.values())}
+    scanned = materialize(workbooks.scan_workbooks(spark, folder, needed).filter(F.col("sheet_name").isin(list(needed))))
+    inbound, outbound = (workbooks.named_rows(scanned, sheet, columns) for sheet, columns in (
+        (rules.inbound_sheet, S.INBOUND_CELLS), (rules.outbound_sheet, S.OUTBOUND_CELLS)))
+    return replace_slice(spark, table, backup, inbound, outbound, rules)
+
+
+def restore_slice(spark: SparkSession, table: PublishedTable, backup: PublishedTable, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Put the backed-up rows of the correction distributor back in place of its present ones.
+
+    They keep their ids. Another row that meanwhile got one of these ids gets a new one; only then are parts besides the
+    distributor's written. The backup stays, so a second restore changes nothing.
+    """
+    d = rules.replacement_distributor
+    saved = backup.read()
+    if not backup.is_published():
+        raise NoBackupError(f"there is no backup of {d}")
+    others = table.read(table.parts() - {d})
+    taken = others.join(saved.select("call_id"), "call_id", "left_semi")
+    moved = {r[0] for r in taken.select(table.part).distinct().collect()}  # at most as many as the table has parts
+    draft = saved
+    if moved:
+        kept = table.read(moved)
+        free = with_new_ids(kept.join(saved.select("call_id"), "call_id", "left_semi"), table.read().unionByName(saved))
+        draft = saved.unionByName(kept.join(saved.select("call_id"), "call_id", "left_anti")).unionByName(free)
+    draft = table.write(draft)
+    restored = table.read_draft(draft).filter(F.col("distributor_key") == d).count()
+    if restored != saved.count():
+        raise ReconcileError(f"slice {d}: the backup has {saved.count()} rows, {restored} were written")
+    table.publish(draft, moved | {d})
+    return table.read()
+
+
+def merge_files(spark: SparkSession, table: PublishedTable, sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replace, per delivered workbook, every earlier row of that file with its conformed rows.
 
-    Only the distributor partitions that hold rows of the delivered files,
-    before or after, are rewritten; the list of those partition keys is
-    bounded by the distributor vocabulary.
+    Only the parts of the delivered files are written again, and the corrected distributor's if it has or gets rows of
+    them. The list of these parts is bounded by their number in the table.
     """
-    current = store.read()
-    delivered = sheet_rows.select("source_file").distinct()
+    d = rules.replacement_distributor
+    current = table.read()
+    expected = materialize(sheet_rows.groupBy("source_file").agg(F.count_if(~all_cells_blank()).alias("want")))
+    delivered = expected.select("source_file")
     conformed = conform.conform_feed(sheet_rows, rules, loaded_at=_load_time(spark))
-    new_rows = with_new_ids(conformed, current)
-    if store.is_adopted():
-        kept = current.join(delivered, "source_file", "left_anti")
-        version, manifest = store.replace_all(kept.unionByName(new_rows))
-    else:
-        old_keys = current.join(delivered, "source_file", "left_semi").select("distributor_key")
-        touched = [r[0] for r in old_keys.unionByName(conformed.select("distributor_key")).distinct().collect()]
-        rest = current.filter(_key_in(touched)).join(delivered, "source_file", "left_anti")
-        version, manifest = store.replace_partitions(rest.unionByName(new_rows), touched)
-    written = store.read_paths(manifest["paths"]).join(delivered, "source_file", "left_semi")
-    expected = sheet_rows.filter(~all_cells_blank()).groupBy("source_file").agg(F.count(F.lit(1)).alias("want"))
-    got = written.groupBy("source_file").agg(F.count(F.lit(1)).alias("got"))
-    bad = (expected.join(got, "source_file", "full")
-                   .filter(~F.coalesce(F.col("want"), F.lit(0)).eqNullSafe(F.coalesce(F.col("got"), F.lit(0))))
-                   .limit(5).collect())
+    touched = {r[0] for r in delivered.select(file_part()).distinct().collect()}
+    if not (table.read({d}).join(delivered, "source_file", "left_semi").isEmpty()
+            and conformed.filter(F.col("distributor_key") == d).isEmpty()):
+        touched.add(d)
+    rest = table.read(touched).join(delivered, "source_file", "left_anti")
+    draft = table.write(rest.unionByName(with_new_ids(conformed, current)))
+    got = table.read_draft(draft).groupBy("source_file").agg(F.count(F.lit(1)).alias("got"))
+    bad = (expected.join(got, "source_file", "left").filter(F.col("want") != F.coalesce("got", F.lit(0))).limit(5).collect())
     if bad:
         raise ReconcileError(f"per-file counts differ, e.g. {[r.asDict() for r in bad]}")
-    store.commit(version, manifest)
-    return store.read()
+    table.publish(draft, touched)
+    return table.read()
 
 
 # ---------------------------------------------------------------- conform reports
@@ -284,17 +320,28 @@ FROM base_sheet_rows WHERE NOT ({ALL_BLANK_SQL})"""
 
 # ---------------------------------------------------------------- job runs over a tables folder
 
+def new_table(spark: SparkSession, purpose: str, part: Column | None = None) -> PublishedTable:
+    """A fresh, empty table of facts."""
+    folder = scratch_path(spark, purpose)
+    return PublishedTable(spark, folder.rsplit("/", 1)[1].replace("-", "_"), folder, part=part)
+
+
+def loaded_facts(spark: SparkSession, tables: str) -> PublishedTable:
+    """The fact table of a tables folder, published under a fresh name so that a job can change it."""
+    table = new_table(spark, "facts")
+    replace_table(table, call_facts(spark, tables))
+    return table
+
+
 def refresh_main_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Run the full refresh of a new fact table from the main feed; returns the published table."""
-    store = FactStore(spark, scratch_path(spark, "facts"))
-    out = refresh(spark, base_sheet_rows(spark, tables), store)
+    out = refresh(spark, base_sheet_rows(spark, tables), new_table(spark, "facts"))
     return out.select(*S.CONFORMED_COLUMNS)
 
 
 def snapshot_slice(spark: SparkSession, tables: str) -> DataFrame:
     """Back up distributor GDO's fact rows to a fresh backup table; returns the backup."""
-    backup = FactStore(spark, scratch_path(spark, "backup"))
-    rows, count = snapshot(call_facts(spark, tables), backup, "GDO")
+    rows, count = snapshot(call_facts(spark, tables), new_table(spark, "backup", one_part()), "GDO")
     log.info("backed up %d rows", count)
     return rows
 
@@ -304,14 +351,10 @@ SNAPSHOT_SLICE_SQL = "SELECT * FROM call_facts WHERE distributor_key = 'GDO'"
 
 def replace_distributor_slice(spark: SparkSession, tables: str) -> DataFrame:
     """Replace GDO's rows of the fact table with the correction sheets; returns the new table."""
-    store = FactStore(spark, scratch_path(spark, "facts"))
-    store.adopt(table_path(tables, "call_facts"))
-    backup = FactStore(spark, scratch_path(spark, "backup"))
-    return replace_slice(spark, store, backup, inbound_sheet_rows(spark, tables), outbound_sheet_rows(spark, tables))
+    return replace_slice(spark, loaded_facts(spark, tables), new_table(spark, "backup", one_part()),
+                         inbound_sheet_rows(spark, tables), outbound_sheet_rows(spark, tables))
 
 
 def replace_source_files(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the delivered main-feed workbooks into the fact table, file by file; returns the new table."""
-    store = FactStore(spark, scratch_path(spark, "facts"))
-    store.adopt(table_path(tables, "call_facts"))
-    return merge_files(spark, store, base_sheet_rows(spark, tables))
+    return merge_files(spark, loaded_facts(spark, tables), base_sheet_rows(spark, tables))

@@ -55,6 +55,10 @@ class MissingSheetError(ValueError):
     """A workbook lacks a sheet the load requires."""
 
 
+class MissingHeaderError(ValueError):
+    """A sheet lacks a column the load requires."""
+
+
 def _column_index(letters: str) -> int:
     n = 0
     for ch in letters:
@@ -122,16 +126,28 @@ def _sheet_rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[t
             el.clear()
 
 
-def decode_workbook(path: str, content: bytes, required_sheet: str | None = None) -> Iterator[tuple]:
-    """Every row of every sheet of one workbook as (file, sheet, row, cells, numeric flags)."""
+def decode_workbook(path: str, content: bytes, required: dict[str, tuple[str, ...]] | None = None) -> Iterator[tuple]:
+    """Every row of every sheet of one workbook as (file, sheet, row, cells, numeric flags).
+
+    ``required`` maps each sheet that must be there to the header keys that its first row must hold.
+    """
+    required = required or {}
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         parts = _sheet_parts(z)
-        if required_sheet is not None and required_sheet not in [name for name, _ in parts]:
-            raise MissingSheetError(f"{path}: no sheet named {required_sheet!r}")
+        for sheet in required:
+            if sheet not in [name for name, _ in parts]:
+                raise MissingSheetError(f"{path}: no sheet named {sheet!r}")
         strings = _shared_strings(z)
         for name, part in parts:
+            missing = set(required.get(name, ()))
             for row, cells, numeric in _sheet_rows(z, part, strings):
+                if row == 1:
+                    missing -= {(c or "").lower().replace(" ", "_") for c in cells}
+                if missing:
+                    break
                 yield path, name, row, cells, numeric
+            if missing:
+                raise MissingHeaderError(f"{path}: sheet {name!r} lacks the columns {sorted(missing)}")
 
 
 def _relative(path: str, folder: str) -> str:
@@ -143,10 +159,10 @@ def _relative(path: str, folder: str) -> str:
     return p[len(root):] if p.startswith(root) else path
 
 
-def scan_workbooks(spark: SparkSession, folder: str, required_sheet: str | None = None) -> DataFrame:
+def scan_workbooks(spark: SparkSession, folder: str, required: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Sheet rows of every ``.xlsx`` workbook under ``folder``; file names relative to the folder.
 
-    With ``required_sheet`` a workbook without that sheet fails the scan.
+    A workbook without a sheet of ``required``, or without a header key listed for it, fails the scan.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
                   .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
@@ -155,7 +171,7 @@ def scan_workbooks(spark: SparkSession, folder: str, required_sheet: str | None
         names = [f.name for f in WORKBOOK_ROWS.fields]
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = decode_workbook(_relative(path, folder), bytes(content), required_sheet)
+                rows = decode_workbook(_relative(path, folder), bytes(content), required)
                 while part := list(islice(rows, ROWS_PER_BATCH)):
                     yield pd.DataFrame(part, columns=names)
 
@@ -180,9 +196,8 @@ def header_rows(scanned: DataFrame) -> DataFrame:
 
 
 def header_key(header) -> F.Column:
-    """Header text as a column name: trimmed, lower-cased, accents folded, spaces as underscores."""
-    h = F.translate(F.lower(F.trim(header)), "áéíóúüñ", "aeiouun")
-    return F.regexp_replace(h, r"[^a-z0-9]+", "_")
+    """Header text as a column name: lower-cased, spaces as underscores."""
+    return F.translate(F.lower(header), " ", "_")
 
 
 def named_rows(scanned: DataFrame, sheet: str, columns: tuple[str, ...]) -> DataFrame:

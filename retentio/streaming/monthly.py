@@ -4,8 +4,8 @@ The stream groups arriving fact rows by effective month and keeps the
 running counts in Spark's state store, one small state row per month.
 There is no watermark: a call loaded months late still updates its month,
 and months are never evicted (their number is bounded by the month
-vocabulary). Each micro-batch publishes the complete monthly table as a new
-version of a small published table; progress and state live in the
+vocabulary). Each micro-batch publishes the complete monthly table, whose
+files are a few kilobytes; progress and state live in the
 checkpoint, so a restart neither loses nor double-counts rows.
 """
 
@@ -19,7 +19,7 @@ from retentio import schema as S
 from retentio.functions.calendar import effective_month, month_number
 from retentio.operators.kpis import COUNT_COLUMNS, kpi_measures, with_rate
 from retentio.rules import DEFAULT_RULES, Rules
-from retentio.sources.store import FactStore
+from retentio.sources.published import PublishedTable, one_part, replace_table
 
 MONTHLY_KPIS = T.StructType(
     [T.StructField("month", T.StringType()), T.StructField("month_no", T.IntegerType())]
@@ -38,24 +38,20 @@ def monthly_state_stream(spark: SparkSession, landing: str, max_files_per_trigge
     return facts.groupBy(effective_month(rules=rules).alias("month")).agg(*kpi_measures(rules=rules))
 
 
-def start_monthly_kpis(spark: SparkSession, landing: str, published: str, checkpoint: str,
+def monthly_table(spark: SparkSession, name: str, folder: str) -> PublishedTable:
+    """The published monthly KPI table ``name``, with its files under ``folder``."""
+    return PublishedTable(spark, name, folder, MONTHLY_KPIS, one_part())
+
+
+def start_monthly_kpis(spark: SparkSession, landing: str, table: PublishedTable, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
                        rules: Rules = DEFAULT_RULES) -> StreamingQuery:
-    """Start the stream; every micro-batch publishes the full monthly table to ``published``."""
-    store = FactStore(spark, published, MONTHLY_KPIS)
+    """Start the stream; every micro-batch publishes the full monthly table."""
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        table = with_rate(batch.withColumn("month_no", month_number("month", rules)))
-        version, manifest = store.replace_all(table.select(*[f.name for f in MONTHLY_KPIS.fields]))
-        store.commit(version, manifest)
+        replace_table(table, with_rate(batch.withColumn("month_no", month_number("month", rules))))
 
     out = (monthly_state_stream(spark, landing, max_files_per_trigger, rules).writeStream
            .outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint))
     out = out.trigger(availableNow=True) if available_now else out.trigger(processingTime="30 seconds")
     return out.start()
-
-
-def read_published(spark: SparkSession, published: str) -> DataFrame:
-    """The latest published monthly KPI table."""
-    return FactStore(spark, published, MONTHLY_KPIS).read()
-

@@ -14,7 +14,7 @@ from retentio import schema as S
 from retentio.operators import conform, quality, replacements
 from retentio.plans import loads
 from retentio.session import scratch_path
-from retentio.sources.store import FactStore, StaleVersionError
+from retentio.sources.published import file_part, one_part, replace_table
 from retentio.sources.tables import base_sheet_rows, inbound_sheet_rows, outbound_sheet_rows
 
 CONTENT = [c for c in S.FACT_COLUMNS if c not in ("call_id", "loaded_at")]
@@ -25,26 +25,47 @@ def _content(df):
 
 
 @pytest.fixture()
-def store(spark):
-    return FactStore(spark, scratch_path(spark, "test-facts"))
+def table(spark):
+    return loads.new_table(spark, "test-facts")
 
 
-def test_refresh_publishes_the_conformed_feed(spark, store, small_tables):
-    out = loads.refresh(spark, base_sheet_rows(spark, small_tables), store)
+@pytest.fixture()
+def backup(spark):
+    return loads.new_table(spark, "test-backup", one_part())
+
+
+def _files(table):
+    """The files that a table's rows lie in."""
+    return set(table.read().inputFiles())
+
+
+def test_refresh_publishes_the_conformed_feed(spark, table, small_tables):
+    out = loads.refresh(spark, base_sheet_rows(spark, small_tables), table)
     got = normalized(tuple(r) for r in out.select(*CONTENT).collect())
     want = normalized(duckdb_rows(loads.CONFORMED_FEED_SQL, small_tables)[1])
     assert got == want
     assert out.select("call_id").distinct().count() == out.count()
 
 
-def test_failed_load_keeps_the_previous_table(spark, store):
+def test_failed_load_keeps_the_previous_table(spark, table):
     first = sheet_rows(spark, [dict(distributor="GDO", executed_raw="01/02/2026")])
-    loads.refresh(spark, first, store)
-    before = _content(store.read())
+    loads.refresh(spark, first, table)
+    before = _content(table.read())
     broken = first.withColumn("distributor", F.raise_error(F.lit("made-up failure for the test")))
     with pytest.raises(Exception):
-        loads.refresh(spark, broken, store)
-    assert _content(store.read()) == before
+        loads.refresh(spark, broken, table)
+    assert _content(table.read()) == before
+    assert loads.refresh(spark, first.limit(0), table).count() == 0
+
+
+def test_a_lost_row_stops_the_load(spark, table, monkeypatch):
+    rows = sheet_rows(spark, [dict(contract="1"), dict(contract="2"), dict()])
+    loads.refresh(spark, rows, table)
+    whole = conform.conform_feed
+    monkeypatch.setattr(conform, "conform_feed", lambda rows, *a, **k: whole(rows, *a, **k).filter("contract = '1'"))
+    with pytest.raises(loads.ReconcileError, match="2 non-blank rows, 1"):
+        loads.refresh(spark, rows, table)
+    assert table.read().count() == 2
 
 
 def test_reconcile_flags_a_mismatch(spark):
@@ -55,55 +76,77 @@ def test_reconcile_flags_a_mismatch(spark):
         quality.reconcile_or_fail(rows, golden_facts(spark))
 
 
-def test_replace_slice_swaps_only_the_distributor(spark, small_tables):
-    current = FactStore(spark, scratch_path(spark, "test-facts"))
-    current.adopt(os.path.join(small_tables, "call_facts.parquet"))
-    before = current.read()
-    backup = FactStore(spark, scratch_path(spark, "test-backup"))
+def test_replace_slice_swaps_only_the_distributor(spark, small_tables, backup):
+    table = loads.loaded_facts(spark, small_tables)
+    before, files = _content(table.read()), _files(table)
+    gdo = F.col("distributor_key").eqNullSafe("GDO")
+    others, old = _content(table.read().filter(~gdo)), _content(table.read().filter(gdo))
     inbound, outbound = inbound_sheet_rows(spark, small_tables), outbound_sheet_rows(spark, small_tables)
-    after = loads.replace_slice(spark, current, backup, inbound, outbound)
-    others = F.col("distributor_key").eqNullSafe("GDO")
-    assert _content(after.filter(~others)) == _content(before.filter(~others))
+    after = loads.replace_slice(spark, table, backup, inbound, outbound)
+    assert _content(after.filter(~gdo)) == others
     mapped = replacements.map_replacement_feeds(inbound, outbound)
-    assert _content(after.filter(others)) == normalized(tuple(r) for r in mapped.select(*CONTENT).collect())
-    assert _content(backup.read()) == _content(before.filter(others))
+    assert _content(after.filter(gdo)) == normalized(tuple(r) for r in mapped.select(*CONTENT).collect())
+    assert _content(backup.read()) == old
     assert after.select("call_id").distinct().count() == after.count()
+    assert files - _files(table) == {f for f in files if "part=GDO" in f}  # only the distributor's part was written
     # Rerunning on the same sheets changes nothing but ids and load times.
-    again = loads.replace_slice(spark, current, backup, inbound, outbound)
-    assert _content(again) == _content(after)
-
-
-def test_merge_files_replaces_delivered_files(spark):
-    store = FactStore(spark, scratch_path(spark, "test-facts"))
-    old = facts(spark, [dict(source_file="a.xlsx", contract="old-a1"), dict(source_file="a.xlsx", contract="old-a2"),
-                        dict(source_file="b.xlsx", contract="keep-b")])
-    version, manifest = store.replace_all(old)
-    store.commit(version, manifest)
+    corrected = _content(after)
+    assert _content(loads.replace_slice(spark, table, backup, inbound, outbound)) == corrected != before
+
+
+def test_restoring_a_slice(spark, table, backup):
+    rows = [dict(call_id=9, distributor_key="GDO", source_file="a"), dict(call_id=8, distributor_key="GDO", source_file="a"),
+            dict(call_id=1, distributor_key="CEO", source_file="a"), dict(call_id=2, source_file="b")]
+    replace_table(table, facts(spark, rows))
+    with pytest.raises(loads.NoBackupError):
+        loads.restore_slice(spark, table, backup)
+    assert table.read().count() == 4
+    loads.snapshot(table.read(), backup)
+    # Since then the distributor lost its rows, and another got one whose id was theirs.
+    replace_table(table, facts(spark, [*rows[2:], dict(call_id=9, source_file="c", contract="later")]))
+    restored = [(r.call_id, r.contract) for r in loads.restore_slice(spark, table, backup).collect()]
+    assert sorted(restored)[:4] == [(1, None), (2, None), (8, None), (9, None)]
+    assert len(restored) == 5 and restored.count((9, None)) == 1 and max(restored)[1] == "later"
+    assert sorted((r.call_id, r.contract) for r in loads.restore_slice(spark, table, backup).collect()) == sorted(restored)
+    loads.snapshot(table.read().limit(0), backup)
+    assert loads.restore_slice(spark, table, backup).filter("distributor_key = 'GDO'").count() == 0  # an empty backup is one
+
+
+def test_merge_files_writes_only_the_parts_of_delivered_files(spark, table):
+    old = [dict(source_file="a.xlsx", contract="old-a1"), dict(source_file="a.xlsx", contract="old-a2", distributor_key="GDO")]
+    old += [dict(source_file=f"{k}.xlsx", contract=f"keep-{k}") for k in range(40)]
+    replace_table(table, facts(spark, old))
+    files = _files(table)
     delivery = sheet_rows(spark, [dict(contract="new-a1"), dict()], source_file="a.xlsx")
-    out = loads.merge_files(spark, store, delivery)
-    assert sorted((r.source_file, r.contract) for r in out.collect()) == [("a.xlsx", "new-a1"), ("b.xlsx", "keep-b")]
-    again = loads.merge_files(spark, store, delivery)
-    assert _content(again) == _content(out)
-
-
-def test_partition_replacement_keeps_other_partitions(spark):
-    store = FactStore(spark, scratch_path(spark, "test-facts"))
-    f = golden_facts(spark)
-    version, manifest = store.replace_all(f)
-    store.commit(version, manifest)
-    first = set(manifest["paths"])
-    new_ceo = facts(spark, [dict(distributor_key="CEO", contract="new")])
-    version, manifest = store.replace_partitions(new_ceo, ["CEO", None])
-    store.commit(version, manifest)
-    after = store.read()
-    assert sorted(r.contract for r in after.filter("distributor_key = 'CEO'").collect()) == ["new"]
-    assert _content(after.filter("distributor_key <> 'CEO'")) == _content(f.filter("distributor_key <> 'CEO'"))
-    # Untouched partitions are referenced, not rewritten.
-    assert {p for p in manifest["paths"] if not p.startswith("distributor_key=CEO/")} <= first
-
-
-def test_snapshot_replaces_the_previous_backup(spark):
-    backup = FactStore(spark, scratch_path(spark, "test-backup"))
+    out = loads.merge_files(spark, table, delivery)
+    want = sorted([("a.xlsx", "new-a1")] + [(f"{k}.xlsx", f"keep-{k}") for k in range(40)])
+    assert sorted((r.source_file, r.contract) for r in out.collect()) == want
+    gone = files - _files(table)
+    assert {f.split("part=")[1].split("/")[0] for f in gone} == {"GDO", *(r[0] for r in delivery.select(file_part()).distinct().collect())}
+    again = loads.merge_files(spark, table, delivery)
+    assert sorted((r.source_file, r.contract) for r in again.collect()) == want
+    # A file that now holds only blank rows disappears.
+    emptied = loads.merge_files(spark, table, sheet_rows(spark, [dict()], source_file="a.xlsx"))
+    assert sorted(r.source_file for r in emptied.collect()) == sorted(f"{k}.xlsx" for k in range(40))
+
+
+def test_csv_files_load_without_their_bad_records(spark, table, tmp_path):
+    cells = ["GDO", "", 'say "hi", twice\nplease', " C-1 "] + [""] * 8 + ["46035", "01/02/2026"] + [""] * 6
+    quoted = ['"' + c.replace('"', '""') + '"' for c in cells]
+    folder = tmp_path / "año 1+2"  # spaces, signs and accents stay in the names
+    folder.mkdir()
+    (folder / "a b.csv").write_text("\n".join([",".join(S.MAIN_FEED_CELLS), ",".join(quoted), "too,short", "," * 19,
+                                               ",".join(quoted + ["x"]), ",".join(["CEO"] + [""] * 19)]) + "\n")
+    (folder / "empty.csv").write_text(",".join(S.MAIN_FEED_CELLS) + "\n")
+    rejects = str(tmp_path / "rejects")
+    rows = {r.source_row: r for r in loads.load_csv_files(spark, str(tmp_path), table, rejects).collect()}
+    assert set(rows) == {2, 6} and {r.source_file for r in rows.values()} == {"año 1+2/a b.csv"}
+    assert (rows[2].intake_medium, rows[2].contract, rows[2].executed_on) == ('say "hi", twice\nplease', "C-1", None)
+    bad = {r.source_row: r.text for r in spark.read.parquet(rejects).collect()}
+    assert set(bad) == {3, 5} and bad[3] == "too,short" and bad[5] == ",".join(quoted + ["x"])
+
+
+def test_snapshot_replaces_the_previous_backup(spark, backup):
     f = golden_facts(spark)
     loads.snapshot(f, backup, "CEO")
     rows, count = loads.snapshot(f, backup, " gdo ")
@@ -131,17 +174,3 @@ def test_corrections_csv_round_trip(spark, small_tables):
     first = back.orderBy("source_file", "source_row", "column").select("source_file", "source_row").first()
     assert tuple(first) == tuple(run.issues.orderBy("source_file", "source_row", "column")
                                  .select("source_file", "source_row").first())
-
-
-def test_publication_survives_a_crash_and_refuses_a_stale_change(spark, tmp_path):
-    rows = golden_facts(spark)
-    store, late = FactStore(spark, str(tmp_path / "facts")), FactStore(spark, str(tmp_path / "facts"))
-    store.commit(*store.replace_all(rows))
-    (tmp_path / "facts" / "_commits" / "0001-half.draft").write_text("{")  # a job died while it wrote its manifest
-    assert store.read().count() == rows.count()
-    late.read()
-    store.read()
-    store.commit(*store.replace_all(rows.limit(3)))
-    with pytest.raises(StaleVersionError):
-        late.commit(*late.replace_all(rows))
-    assert FactStore(spark, str(tmp_path / "facts")).read().count() == 3

@@ -8,9 +8,8 @@ import pytest
 
 from builders import golden_facts
 from retentio.operators import facets, kpis, pages, pivots
-from retentio.plans import reports
-from retentio.session import scratch_path
-from retentio.sources.store import FactStore
+from retentio.plans import loads, reports
+from retentio.sources.published import replace_table
 from retentio.sources.tables import call_facts
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -48,14 +47,13 @@ def test_filters_reach_the_scan(spark, small_tables):
     assert "reason" not in read and "contract" not in read
 
 
-def test_distributor_filter_prunes_store_partitions(spark):
-    store = FactStore(spark, scratch_path(spark, "test-plan-store"))
-    version, manifest = store.replace_all(golden_facts(spark))
-    store.commit(version, manifest)
-    df = store.read().filter("distributor_key = 'CEO'")
+def test_reading_one_part_prunes_the_others(spark):
+    table = loads.new_table(spark, "test-plan")
+    replace_table(table, golden_facts(spark))
+    df = table.read({"GDO"})
     plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    assert re.search(r"PartitionFilters: \[.*distributor_key", plan)
-    assert df.count() == 4
+    assert re.search(r"PartitionFilters: \[.*part", plan)
+    assert df.count() == 3
 
 
 def test_page_blocks_read_materialized_cells(spark, small_tables):

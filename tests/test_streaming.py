@@ -34,11 +34,12 @@ def test_monthly_stream_counts_late_rows(spark):
             dict(executed_on=dt.date(2026, 3, 2), status_key="NO CONTACTO")]
     early = facts(spark, base)
     late = facts(spark, [dict(month_key="ENERO", status_key="CANCELADO")])  # loaded months later
-    landing, published, checkpoint = (scratch_path(spark, p) for p in ("landing", "monthly", "checkpoint"))
+    landing, folder, checkpoint = (scratch_path(spark, p) for p in ("landing", "monthly", "checkpoint"))
+    published = monthly.monthly_table(spark, "test_monthly_kpis", folder)
     early.write.parquet(landing + "/a")
     monthly.start_monthly_kpis(spark, landing + "/*", published, checkpoint).awaitTermination()
     late.write.parquet(landing + "/b")
     monthly.start_monthly_kpis(spark, landing + "/*", published, checkpoint).awaitTermination()
-    got = normalized(tuple(r) for r in monthly.read_published(spark, published).collect())
+    got = normalized(tuple(r) for r in published.read().collect())
     want = normalized(tuple(r) for r in kpis.monthly_kpis(early.unionByName(late)).collect())
     assert got == want

@@ -8,10 +8,11 @@ import zipfile
 
 import pytest
 
+from builders import facts
 from retentio import schema as S
 from retentio.plans import loads
 from retentio.sources import workbooks
-from retentio.sources.store import FactStore
+from retentio.sources.published import one_part, replace_table
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -74,7 +75,7 @@ def test_headers_and_named_sheets(spark, folder):
 
 def test_missing_required_sheet_fails(spark, folder):
     with pytest.raises(Exception, match="no sheet named"):
-        workbooks.scan_workbooks(spark, folder, required_sheet="Base").collect()
+        workbooks.scan_workbooks(spark, folder, {"Base": ()}).collect()
 
 
 def _cells(values: list[str | None]) -> str:
@@ -91,12 +92,34 @@ def test_blank_and_repeated_headers_without_references(spark, tmp_path):
 
 
 def test_a_folder_of_workbooks_becomes_the_table(spark, tmp_path):
-    store = FactStore(spark, str(tmp_path / "facts"))
+    table = loads.new_table(spark, "test-facts")
     folder = tmp_path / "delivered"
     folder.mkdir()
     _book(str(folder / "a.xlsx"), [("Base", _cells(["DISTRIBUIDORA"]) + _cells(["GDO"]) + _cells([None]) + _cells(["CEO"]))], [])
-    assert {r.distributor_key for r in loads.load_workbooks(spark, str(folder), store).collect()} == {"GDO", "CEO"}
+    assert {r.distributor_key for r in loads.load_workbooks(spark, str(folder), table).collect()} == {"GDO", "CEO"}
     _book(str(folder / "b.xlsx"), [("Hoja1", _cells(["DISTRIBUIDORA"]))], [])
     with pytest.raises(Exception, match="no sheet named"):
-        loads.load_workbooks(spark, str(folder), store)
-    assert store.read().count() == 2
+        loads.load_workbooks(spark, str(folder), table)
+    assert table.read().count() == 2
+
+
+def test_corrections_need_both_sheets_and_all_headers(spark, tmp_path):
+    table, backup = loads.new_table(spark, "test-facts"), loads.new_table(spark, "test-backup", one_part())
+    replace_table(table, facts(spark, [dict(distributor_key="GDO", contract="old"), dict(distributor_key="CEO", contract="keep")]))
+
+    def correct(name: str, sheets: dict[str, list[str]]):
+        folder = tmp_path / name
+        folder.mkdir()
+        _book(str(folder / "c.xlsx"), [(sheet, _cells(heads) + _cells([f"{h} 1" for h in heads])) for sheet, heads in sheets.items()], [])
+        return loads.correct_from_workbooks(spark, str(folder), table, backup)
+
+    inbound, outbound = ([c.upper().replace("_", " ") for c in cells] for cells in (S.INBOUND_CELLS, S.OUTBOUND_CELLS))
+    with pytest.raises(Exception, match="no sheet named 'OUT'"):
+        correct("sheet", {"GESTIÓN INBOUND": inbound})
+    with pytest.raises(Exception, match="lacks the columns .*motivo"):
+        correct("header", {"GESTIÓN INBOUND": inbound, "OUT": [h for h in outbound if h != "MOTIVO"]})
+    assert sorted(r.contract for r in table.read().collect()) == ["keep", "old"] and not backup.is_published()
+    rows = correct("whole", {"OUT": outbound[::-1], "GESTIÓN INBOUND": inbound[:-1]}).collect()  # the last column is not needed
+    assert sorted((r.contract, r.desk_key, r.reason) for r in rows if r.distributor_key == "GDO") == [
+        ("CONTRATO 1", "INBOUND", "CATEGORIA DETALLE 1"), ("CONTRATO 1", "OUTBOUND", "MOTIVO 1")]
+    assert [r.contract for r in backup.read().collect()] == ["old"] and len(rows) == 3

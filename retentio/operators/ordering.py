@@ -11,6 +11,8 @@ is broadcast safely.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,20 +21,45 @@ from retentio.session import work_root
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based ``name`` column following ``order``, which must be a total order."""
+def _in_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Sort across partitions and fix the result; adds each row's partition and its place there, from 0."""
     work_root(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
-    tagged = (ordered.withColumn("_mid", mid)
-                     .withColumn("_part", F.shiftright("_mid", _INDEX_BITS))
-                     .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))))
+    return (df.orderBy(*order).checkpoint(eager=True).withColumn("_mid", mid)
+              .withColumn("_part", F.shiftright("_mid", _INDEX_BITS))
+              .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))).drop("_mid"))
+
+
+def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add a 1-based ``name`` column following ``order``, which must be a total order."""
+    tagged = _in_order(df, order)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (tagged.join(F.broadcast(offsets), "_part")
                   .withColumn(name, (F.col("_offset") + F.col("_idx") + 1).cast("int"))
-                  .drop("_mid", "_part", "_idx", "_offset"))
+                  .drop("_part", "_idx", "_offset"))
+
+
+def with_running_number(df: DataFrame, group: str, order: list[Column], totals: dict[str, tuple[Column, Callable]],
+                        name: str = "number") -> DataFrame:
+    """Number each group's rows from 1 in ``order``, and add totals of the group, however large one group is.
+
+    The rows are sorted by group and order, so a large group spans several partitions. Each partition counts its part of a
+    group; these few counts, summed from part to part, give the number at which the part begins. Rows meet them by group
+    and partition, so no task gets more of a group than a partition of the sort holds. ``totals`` maps a column to an
+    aggregate over rows and the one that joins the parts' results.
+    """
+    tagged = _in_order(df, [F.col(group), *order])
+    parts = tagged.groupBy(group, "_part").agg(
+        F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"), *[rows.alias(c) for c, (rows, _) in totals.items()])
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(group, "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+                         *[join(c).over(whole).alias(c) for c, (_, join) in totals.items()])
+    return (tagged.join(parts, [group, "_part"])
+                  .withColumn(name, F.col("_before") + F.col("_idx") - F.col("_first") + 1)
+                  .drop("_part", "_idx", "_first", "_before"))
 
 
 def with_group_position(df: DataFrame, group: str, order: list[Column], name: str = "position") -> DataFrame:

@@ -87,6 +87,7 @@ class Rules:
     insurer_facet_hidden: tuple[str, ...] = ("NO APLICA", "NO APTO")
     status_aliases: tuple[tuple[str, str], ...] = STATUS_ALIASES
     expected_headers: tuple[str, ...] = EXPECTED_HEADERS
+    placeholder_contract: str = "0"
     main_sheet: str = "Base"
     inbound_sheet: str = "GESTIÓN INBOUND"
     outbound_sheet: str = "OUT"

@@ -86,6 +86,12 @@ SHEET_HEADERS = T.StructType([
     T.StructField("header", S),
 ])
 
+REPORT_REQUESTS = T.StructType(
+    [T.StructField("request_id", L, False), T.StructField("from_date", D), T.StructField("to_date", D)]
+    + [T.StructField(c, T.ArrayType(S)) for c in (
+        "months", "distributors", "insurers", "channels", "desks", "statuses", "classifications")]
+    + [T.StructField("search", S)])
+
 AUDIT_ISSUE = T.StructType([
     T.StructField("source_file", S), T.StructField("source_row", L), T.StructField("column", S),
     T.StructField("distributor", S), T.StructField("contract", S), T.StructField("month_label", S),
@@ -100,4 +106,5 @@ TABLES = {
     "inbound_sheet_rows": INBOUND_ROWS,
     "outbound_sheet_rows": OUTBOUND_ROWS,
     "sheet_headers": SHEET_HEADERS,
+    "report_requests": REPORT_REQUESTS,
 }

@@ -39,3 +39,7 @@ def outbound_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_headers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sheet_headers")
+
+
+def report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "report_requests")

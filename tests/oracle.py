@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ("call_facts", "base_sheet_rows", "inbound_sheet_rows", "outbound_sheet_rows", "sheet_headers")
+TABLE_NAMES = ("call_facts", "base_sheet_rows", "inbound_sheet_rows", "outbound_sheet_rows", "sheet_headers",
+               "report_requests")
 
 
 def duckdb_rows(sql: str, tables: str) -> tuple[list[str], list[tuple]]:

@@ -5,8 +5,8 @@ The steps, each a Spark job over what the one before left:
 1. Every text becomes a shingle set, its digest and a MinHash signature. Texts with equal sets form a class, and only one
    of each class goes on, however many copies there are.
 2. The classes are posted under each coordinate-value pair of their signatures. Two sets as similar as asked for agree in
-   ``MATCHES`` of the ``COORDINATES`` (all but about one in 100,000 such pairs). So of a class's pairs that occur elsewhere
-   at all, sorted rarest first, the last ``MATCHES - 1`` can be skipped: a partner must show up in the rest. Classes without
+   as many of the ``COORDINATES`` as ``least_matches`` says (all but about one in 100,000 such pairs). So of a class's pairs that occur elsewhere
+   at all, sorted rarest first, one fewer than that can be skipped, the most frequent ones: a partner must show up in the rest. Classes without
    near copies mostly drop out here, and frequent pairs, such as those of shared passages, are the ones skipped.
 3. Every posting list has a centre: the class of which the least occurs in no other text, since changed words leave such
    traces and an original has none. All others of the list are compared with it, which joins most of a group of near copies.
@@ -20,6 +20,7 @@ if their texts are equal, else their sets link to one id. Other columns are not
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,17 +33,28 @@ from retentio.llm import tables
 from retentio.llm.filters import KeyFilter
 from retentio.llm.joins import broadcast_if_small
 from retentio.llm.shingles import coordinate_keys, shingle_set, signature
+from retentio.llm.steps import materialize
 from retentio.operators.components import connected_components
-from retentio.operators.shared import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # percent
-COORDINATES, MATCHES = 48, 26
+COORDINATES = 48
+MISSED = 2e-5  # share of the pairs exactly at the limit that may agree in too few coordinates
 BLOCK_ROWS, BLOCK_SHINGLES = 512, 1 << 19  # about as much of a group as a block holds
 COLUMNS = 4096  # shingles compared at a time
 SETS = "doc_id long, n_shingles long, digest binary, signature array<long>"
 
 
+def least_matches(similarity: int) -> int:
+    """Coordinates in which all but a share ``MISSED`` of the pairs of this similarity (in percent) agree."""
+    share, missed = similarity / 100, 0.0
+    for matches in range(COORDINATES):
+        missed += math.comb(COORDINATES, matches) * share**matches * (1 - share) ** (COORDINATES - matches)
+        if missed > MISSED:
+            return max(matches, 1)
+    return COORDINATES
+
+
 def shingle_table(docs: DataFrame, words: int) -> DataFrame:
     """Per document the size, digest and signature of its shingle set; no digest for an empty set."""
     keys = coordinate_keys(COORDINATES)
@@ -62,14 +74,14 @@ def shingle_table(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, SETS)
 
 
-def posting_lists(classes: DataFrame) -> DataFrame:
+def posting_lists(classes: DataFrame, matches: int) -> DataFrame:
     """(pair, doc_id): where each class must meet its near copies, without the most frequent of its pairs."""
     elements = classes.select("doc_id", F.explode("signature").alias("pair"))
     shared = elements.groupBy("pair").agg(F.count("*").alias("n")).filter("n > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("n", "pair")))
     return (elements.join(shared, "pair").groupBy("doc_id").agg(rarest_first.alias("found"))
-                    .filter(F.size("found") >= MATCHES)
-                    .select("doc_id", F.explode(F.expr(f"slice(found, 1, size(found) - {MATCHES - 1})")).alias("posted"))
+                    .filter(F.size("found") >= matches)
+                    .select("doc_id", F.explode(F.expr(f"slice(found, 1, size(found) - {matches - 1})")).alias("posted"))
                     .select("posted.pair", "doc_id"))
 
 
@@ -93,7 +105,8 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                 found = [shingle_set(t.as_py(), words).view(np.int64) for t in part.column(1).cast(pa.binary())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(gather, "doc_id long, shingles array<long>").join(ids, "doc_id", "left_semi")
+    return docs.select("doc_id", "text").mapInArrow(gather, "doc_id long, shingles array<long>").join(
+        broadcast_if_small(ids, 1 << 20), "doc_id", "left_semi")  # the sets are far larger than the ids
 
 
 def shared_sizes(sets: DataFrame) -> DataFrame:
@@ -128,6 +141,8 @@ def common_sizes(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.
 
 def block_links(similarity: int):
     """A function that finds the links between two blocks of a group, one for each two labels."""
+    matches = least_matches(similarity)
+
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         block, label = table["block"].to_numpy(), table["label"].to_numpy()
         sets = table["shingles"].combine_chunks()
@@ -137,7 +152,7 @@ def block_links(similarity: int):
         hits = np.zeros((len(left), len(right)), np.uint8)
         for k in range(COORDINATES):
             hits += marks[left, k][:, None] == marks[right, k]
-        kept = (hits >= MATCHES) & (label[left][:, None] != label[right])
+        kept = (hits >= matches) & (label[left][:, None] != label[right])
         left, right, kept = left[kept.any(1)], right[kept.any(0)], kept[kept.any(1)][:, kept.any(0)]
         if kept.any():
             common = common_sizes(sets, left, right)
@@ -172,8 +187,8 @@ def class_links(docs: DataFrame, classes: DataFrame, words: int, similarity: int
     """Links (a, b) between classes that, closed to components, join all classes that are similar enough."""
     # Different sets of up to three shingles are never that similar.
     smallest = -(-similarity // (100 - similarity))
-    lists = materialize(posting_lists(classes.filter(F.col("n_shingles") >= smallest)))
-    sets = materialize(shingle_sets(docs, lists.select("doc_id").distinct(), words))
+    lists = materialize(posting_lists(classes.filter(F.col("n_shingles") >= smallest), least_matches(similarity)))
+    sets = materialize(shingle_sets(docs, materialize(lists.select("doc_id").distinct()), words))
     n_shared = F.col("n_shingles") - F.coalesce("n_alone", F.lit(0))
     posted = materialize(classes.join(lists.select("doc_id").distinct(), "doc_id").join(shared_sizes(sets), "doc_id", "left")
                                 .select("doc_id", "n_shingles", "signature", n_shared.alias("n_shared"))
@@ -204,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarit
     classes = materialize(table.filter("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("class"), F.min_by("signature", "doc_id").alias("signature"), F.first("n_shingles").alias("n_shingles")))
     links = class_links(docs, classes.withColumnRenamed("class", "doc_id"), words, similarity)
-    components = with_labels(classes.select(F.col("class").alias("doc_id")), connected_components(links, "a", "b"))
+    components = with_labels(classes.select(F.col("class").alias("doc_id")).distinct(), connected_components(links, "a", "b"))
     groups = materialize(classes.select("digest", F.col("class").alias("doc_id")).join(components, "doc_id")
                                 .select("digest", F.col("label").alias("component_id")))
     return (table.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")

@@ -41,6 +41,20 @@ def test_near_duplicates_match_all_pairs(documents, sentences):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_texts_that_share_an_id_stay_single_rows(spark, sentences):
+    rows = [(1, sentences(1, 60)), (1, sentences(2, 60)), (2, sentences(1, 60)), (None, sentences(3, 60))]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, ((r.doc_id, r.component_id) for r in got))) == ["(1, 1)", "(1, 1)", "(2, 1)", "(None, None)"]
+
+
+def test_less_similar_texts_are_linked_on_request(documents, sentences):
+    words = [sentences(k, 200).split() for k in range(30)]
+    changed = [[f"x{i}" if i % 14 == 0 else w for i, w in enumerate(text)] for text in words]  # 15 of 200 words: two thirds alike
+    texts = [" ".join(w) for pair in zip(words, changed) for w in pair]
+    groups = {s: near_duplicates.near_duplicate_groups(documents(texts), words=2, similarity=s).filter("kept").count() for s in (60, 80)}
+    assert groups == {60: 30, 80: 60}
+
+
 def test_near_duplicates_of_nothing(no_documents):
     assert near_duplicates.near_duplicate_groups(no_documents).collect() == []
 

@@ -25,9 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the least id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.select(*COLUMNS).join(groups.filter("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document of each group of near copies: that with the least id. Documents without an id all stay."""
+    groups = near_duplicates.near_duplicate_groups(docs.filter("doc_id is not null"))
+    return docs.select(*COLUMNS).join(groups.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

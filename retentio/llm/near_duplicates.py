@@ -193,6 +193,8 @@ def class_links(docs: DataFrame, classes: DataFrame, words: int, similarity: int
     posted = materialize(classes.join(lists.select("doc_id").distinct(), "doc_id").join(shared_sizes(sets), "doc_id", "left")
                                 .select("doc_id", "n_shingles", "signature", n_shared.alias("n_shared"))
                                 .filter(100 * F.col("n_shared") >= similarity * F.col("n_shingles")))
+    # Only what may still be linked goes on, so that later joins move few sets.
+    sets = materialize(sets.join(broadcast_if_small(posted.select("doc_id"), 1 << 20), "doc_id", "left_semi"))
 
     members = lists.join(posted.drop("signature"), "doc_id")
     centre = F.struct((-F.col("n_shared") / F.col("n_shingles")).alias("order"), F.col("doc_id").alias("b"), "n_shingles", "n_shared")

@@ -12,7 +12,7 @@ import pytest
 def folder(spark, tmp_path_factory, sentences):
     """Small labels and benchmark tables; the rude words are made up for the test."""
     root = tmp_path_factory.mktemp("tables")
-    rude = {i: i % 2 for i in range(1, 201)}
+    rude = {i: i % 2 for i in range(1, 601)}
     spark.createDataFrame([(i, 1, t) for i, t in rude.items()], "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
     spark.createDataFrame([(1, sentences(901, 30))], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
     return str(root)
@@ -31,9 +31,9 @@ def _with_unnumbered(spark, docs):
 
 def test_toxic_documents_go(spark, documents, folder, sentences):
     vocabulary, draw = sentences(0, 300).split(), random.Random(1)
-    texts = [" ".join(draw.choices(vocabulary, k=40) + ["grobzak", "vuilbek"] * 3 * (i % 2)) for i in range(1, 261)]
+    texts = [" ".join(draw.choices(vocabulary, k=40) + ["grobzak", "vuilbek", "rotkop", "snotneus"] * 3 * (i % 2)) for i in range(1, 601)]
     kept = _kept("toxicity", spark, _with_unnumbered(spark, documents(texts)), folder)
-    assert kept == [*range(2, 261, 2), None]
+    assert kept == [*range(2, 601, 2), None]
 
 
 def test_one_of_each_group_of_copies_stays(spark, documents, folder, sentences):

@@ -6,6 +6,7 @@ import random
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 
 
 @pytest.fixture(scope="module")
@@ -24,28 +25,28 @@ def _kept(stage, spark, docs, folder):
     return sorted((r.doc_id for r in out.collect()), key=lambda i: (i is None, i))
 
 
-def _with_unnumbered(spark, docs):
+def _with_unnumbered(docs, text="entirely other words"):
     """The documents and one more that has no id."""
-    return docs.unionByName(docs.limit(1).selectExpr("cast(null as long) doc_id", "'entirely other words' text", "lang", "source", "n_chars", "size"))
+    return docs.unionByName(docs.limit(1).withColumns({"doc_id": F.lit(None).cast("long"), "text": F.lit(text)}))
 
 
 def test_toxic_documents_go(spark, documents, folder, sentences):
     vocabulary, draw = sentences(0, 300).split(), random.Random(1)
     texts = [" ".join(draw.choices(vocabulary, k=40) + ["grobzak", "vuilbek", "rotkop", "snotneus"] * 3 * (i % 2)) for i in range(1, 601)]
-    kept = _kept("toxicity", spark, _with_unnumbered(spark, documents(texts)), folder)
+    kept = _kept("toxicity", spark, _with_unnumbered(documents(texts), texts[1]), folder)
     assert kept == [*range(2, 601, 2), None]
 
 
 def test_one_of_each_group_of_copies_stays(spark, documents, folder, sentences):
     text = sentences(1, 200)
-    docs = _with_unnumbered(spark, documents([text, sentences(2, 50), text.upper(), text + " more", None, ""]))
+    docs = _with_unnumbered(documents([text, sentences(2, 50), text.upper(), text + " more", None, ""]))
     assert _kept("near_duplicates", spark, docs, folder) == [1, 2, 5, 6, None]
 
 
 def test_contaminated_documents_go(spark, documents, folder, sentences):
     item = sentences(901, 30)
     docs = documents([sentences(3, 50), sentences(4, 50) + " " + item, sentences(5, 2000) + " " + item, None])
-    assert _kept("contamination", spark, _with_unnumbered(spark, docs), folder) == [1, 3, 4, None]
+    assert _kept("contamination", spark, _with_unnumbered(docs), folder) == [1, 3, 4, None]
 
 
 def test_sources_are_repeated_up_to_twice(spark, documents, folder, sentences):

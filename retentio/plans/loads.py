@@ -326,10 +326,10 @@ def new_table(spark: SparkSession, purpose: str, part: Column | None = None) ->
     return PublishedTable(spark, folder.rsplit("/", 1)[1].replace("-", "_"), folder, part=part)
 
 
-def loaded_facts(spark: SparkSession, tables: str) -> PublishedTable:
+def loaded_facts(spark: SparkSession, folder: str) -> PublishedTable:
     """The fact table of a tables folder, published under a fresh name so that a job can change it."""
     table = new_table(spark, "facts")
-    replace_table(table, call_facts(spark, tables))
+    replace_table(table, call_facts(spark, folder))
     return table
 
 

@@ -58,9 +58,9 @@ SELECT eff_month AS month, {month_no('eff_month')} AS month_no, {COUNT_LIST}, {r
 FROM (SELECT eff_month, {kpi_counts()} FROM facts GROUP BY eff_month)"""
 
 
-def filtered_monthly_kpis(spark: SparkSession, tables: str) -> DataFrame:
+def filtered_monthly_kpis(spark: SparkSession, tables: str, spec: FilterSpec = FLAGSHIP_FILTER) -> DataFrame:
     """The flagship report: monthly KPIs under the example filter, override applied."""
-    return kpis.monthly_kpis(_facts(spark, tables), FLAGSHIP_FILTER)
+    return kpis.monthly_kpis(_facts(spark, tables), spec)
 
 
 _FLAGSHIP_WHERE = ("distributor_key IN ('CEO') AND (executed_on IS NULL OR executed_on >= DATE '2025-01-01') "
@@ -208,9 +208,9 @@ FROM call_facts"""
 
 # ---------------------------------------------------------------- filters
 
-def apply_filters(spark: SparkSession, tables: str) -> DataFrame:
+def apply_filters(spark: SparkSession, tables: str, spec: FilterSpec = MONTH_FILTER) -> DataFrame:
     """Fact rows passing the example month-list filter (its date bounds are switched off)."""
-    return filters.apply_filters(_facts(spark, tables), MONTH_FILTER)
+    return filters.apply_filters(_facts(spark, tables), spec)
 
 
 APPLY_FILTERS_SQL = f"""SELECT * FROM call_facts
@@ -266,9 +266,9 @@ def _panel_where(without: str | None = None) -> str:
     return " AND ".join(v for k, v in _PANEL_PARTS.items() if k != without)
 
 
-def table_profile(spark: SparkSession, tables: str) -> DataFrame:
+def table_profile(spark: SparkSession, tables: str, spec: FilterSpec = PANEL_FILTER) -> DataFrame:
     """Rows, date range and rows passing the example panel filter."""
-    return facets.table_profile(_facts(spark, tables), PANEL_FILTER)
+    return facets.table_profile(_facts(spark, tables), spec)
 
 
 TABLE_PROFILE_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS total_rows,
@@ -276,9 +276,9 @@ TABLE_PROFILE_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS total_rows,
   CAST(count_if({_panel_where()}) AS BIGINT) AS filtered_rows FROM call_facts"""
 
 
-def facet_options(spark: SparkSession, tables: str) -> DataFrame:
+def facet_options(spark: SparkSession, tables: str, spec: FilterSpec = PANEL_FILTER) -> DataFrame:
     """Options of six dropdowns under the example panel filter."""
-    return facets.facet_options(_facts(spark, tables), PANEL_FILTER)
+    return facets.facet_options(_facts(spark, tables), spec)
 
 
 def _facet_sql() -> str:
@@ -296,9 +296,9 @@ def _facet_sql() -> str:
 FACET_OPTIONS_SQL = _facet_sql()
 
 
-def month_facet(spark: SparkSession, tables: str) -> DataFrame:
+def month_facet(spark: SparkSession, tables: str, spec: FilterSpec = PANEL_FILTER) -> DataFrame:
     """Effective months under the example panel filter without its month list."""
-    return facets.month_facet(_facts(spark, tables), PANEL_FILTER)
+    return facets.month_facet(_facts(spark, tables), spec)
 
 
 MONTH_FACET_SQL = f"""WITH m AS (SELECT DISTINCT {EFFECTIVE_MONTH} AS month FROM call_facts WHERE {_panel_where()})
@@ -306,9 +306,9 @@ SELECT month, {month_no('month')} AS month_no,
        CAST(row_number() OVER (ORDER BY {month_no('month')}, month) AS INTEGER) AS position FROM m"""
 
 
-def period_coverage(spark: SparkSession, tables: str) -> DataFrame:
+def period_coverage(spark: SparkSession, tables: str, spec: FilterSpec = PANEL_FILTER) -> DataFrame:
     """First and last calendar month under the example panel filter."""
-    return facets.period_coverage(_facts(spark, tables), PANEL_FILTER)
+    return facets.period_coverage(_facts(spark, tables), spec)
 
 
 PERIOD_COVERAGE_SQL = f"""WITH m AS (SELECT DISTINCT {EFFECTIVE_MONTH} AS month FROM call_facts WHERE {_panel_where()}),

@@ -8,11 +8,14 @@ The steps, each a Spark job over what the one before left:
    as many of the ``COORDINATES`` as ``least_matches`` says (all but about one in 100,000 such pairs). So of a class's pairs that occur elsewhere
    at all, sorted rarest first, one fewer than that can be skipped, the most frequent ones: a partner must show up in the rest. Classes without
    near copies mostly drop out here, and frequent pairs, such as those of shared passages, are the ones skipped.
-3. Every posting list has a centre: the class of which the least occurs in no other text, since changed words leave such
-   traces and an original has none. All others of the list are compared with it, which joins most of a group of near copies.
+3. Every posting list has a centre: the class with most coordinates that occur elsewhere, since changed words leave pairs
+   of their own and an original has none. All others of the list are compared with it, which joins most of a group of near copies.
 4. What a centre leaves apart is compared among the classes that met it, in blocks of bounded size, so that a task never holds
-   a whole group and no pairs are written but links: collisions of signatures are counted, pairs above the threshold kept and
-   confirmed on the full sets. Links are then closed to connected components.
+   a whole group and no pairs are written but links. Links are then closed to connected components.
+
+Both comparisons count collisions first, on two bits of each coordinate: these agree wherever the coordinates do, and by chance in
+a quarter of the others, so no pair above the threshold is lost and few others stay. Full sets are made only for classes with
+such a partner, and they decide.
 
 Defined cases: missing texts and texts without words have empty sets and stand alone. Rows that share an id are one document
 if their texts are equal, else their sets link to one id. Other columns are not read.
@@ -41,6 +44,8 @@ SIMILARITY = 80  # percent
 COORDINATES = 48
 MISSED = 2e-5  # share of the pairs exactly at the limit that may agree in too few coordinates
 BLOCK_ROWS, BLOCK_SHINGLES = 512, 1 << 19  # about as much of a group as a block holds
+SKETCH_ROWS = 4096  # the same for sketches
+BUNDLE_ROWS = 1 << 16  # sketches that a task compares at a time, in many groups
 COLUMNS = 4096  # shingles compared at a time
 SETS = "doc_id long, n_shingles long, digest binary, signature array<long>"
 
@@ -75,14 +80,18 @@ def shingle_table(docs: DataFrame, words: int) -> DataFrame:
 
 
 def posting_lists(classes: DataFrame, matches: int) -> DataFrame:
-    """(pair, doc_id): where each class must meet its near copies, without the most frequent of its pairs."""
+    """(pair, doc_id, n_found): where each class must meet its near copies, without the most frequent of its pairs.
+
+    ``n_found`` is the number of its pairs that other classes have too.
+    """
     elements = classes.select("doc_id", F.explode("signature").alias("pair"))
     shared = elements.groupBy("pair").agg(F.count("*").alias("n")).filter("n > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("n", "pair")))
     return (elements.join(shared, "pair").groupBy("doc_id").agg(rarest_first.alias("found"))
                     .filter(F.size("found") >= matches)
-                    .select("doc_id", F.explode(F.expr(f"slice(found, 1, size(found) - {matches - 1})")).alias("posted"))
-                    .select("posted.pair", "doc_id"))
+                    .select("doc_id", F.size("found").alias("n_found"),
+                            F.explode(F.expr(f"slice(found, 1, size(found) - {matches - 1})")).alias("posted"))
+                    .select("posted.pair", "doc_id", "n_found"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -109,17 +118,33 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
         broadcast_if_small(ids, 1 << 20), "doc_id", "left_semi")  # the sets are far larger than the ids
 
 
-def shared_sizes(sets: DataFrame) -> DataFrame:
-    """(doc_id, n_alone): shingles that no other of the sets holds. No link can rest on them."""
-    return (sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-                .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
-                .groupBy("doc_id").agg(F.count("*").alias("n_alone")))
+def _sketch_bits(bit: int) -> Column:
+    """One bit of each coordinate of a signature, as a number."""
+    return F.expr(f"aggregate(transform(signature, (x, i) -> shiftleft(shiftright(x, {bit}) & 1L, i)), 0L, (a, x) -> a | x)")
 
 
-def _fits(a: str, b: str, similarity: int) -> Column:
-    """Whether two sets can be similar enough, by their sizes and by how much of each occurs elsewhere at all."""
-    most = F.least(f"{a}n_shared", f"{b}n_shared")
-    return 100 * most >= similarity * (F.col(f"{a}n_shingles") + F.col(f"{b}n_shingles") - most)
+def partners(similarity: int):
+    """A function that finds the rows whose sketch and size leave room for a link to another label in their cell."""
+    matches = least_matches(similarity)
+
+    def compare(table: pa.Table) -> pa.Table:
+        columns = [table[c].to_numpy() for c in ("cell", "n_shingles", "low", "high", "label")]
+        order = np.lexsort((columns[1], columns[0]))
+        cell, size, low, high, label = (c[order] for c in columns)
+        found = np.zeros(len(order), bool)
+        # Each row meets those after it, nearest first, until one is too large or of the next cell.
+        row, step = np.arange(len(order)), 0
+        while len(row):
+            step += 1
+            row = row[row + step < len(order)]
+            row = row[(cell[row] == cell[row + step]) & (100 * size[row] >= similarity * size[row + step])]
+            other = row + step
+            apart = np.bitwise_count((low[row] ^ low[other]) | (high[row] ^ high[other]))
+            close = (apart <= COORDINATES - matches) & (label[row] != label[other])
+            found[row[close]] = found[other[close]] = True
+        return table.select(["centre", "doc_id"]).take(pa.array(order[found]))
+
+    return compare
 
 
 def common_sizes(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -166,47 +191,67 @@ def block_links(similarity: int):
     return compare
 
 
+def dealt(groups: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The rows of the groups in ``mixed`` (centre, blocks), once for each two blocks (one, other) that they are compared in."""
+    return (groups.join(broadcast_if_small(mixed), "centre")
+                  .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+                  .withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
+                  .withColumns({"one": F.least("block", "with"), "other": F.greatest("block", "with")}).drop("blocks", "with"))
+
+
+def open_members(groups: DataFrame, similarity: int) -> DataFrame:
+    """(centre, doc_id) of the members that may be linked to one of another label in their group.
+
+    ``groups`` holds (centre, doc_id, label, n_shingles, low, high). Small groups are compared many at a time.
+    """
+    blocks = F.ceil(F.count("*") / SKETCH_ROWS).cast("int")
+    mixed = materialize(groups.groupBy("centre").agg(blocks.alias("blocks"), F.count("*").alias("n"), F.min("label").alias("least"),
+                                                     F.max("label").alias("most")).filter("least < most").select("centre", "blocks", "n"))
+    bundles = mixed.agg(F.sum(F.col("blocks") * F.col("n"))).first()[0] or 0
+    cells = dealt(groups, mixed.drop("n")).withColumn("cell", F.xxhash64("centre", "one", "other")).drop("block", "one", "other")
+    return (cells.groupBy(F.pmod("cell", F.lit(bundles // BUNDLE_ROWS + 1)).alias("bundle"))
+                 .applyInArrow(partners(similarity), "centre long, doc_id long").distinct())
+
+
 def links_in_groups(groups: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
     """Links (a, b) between members of different labels that share a group.
 
     ``groups`` holds (centre, doc_id), ``members`` one row per document with its size, signature and full set. Each group is dealt into
     blocks, and each two of its blocks are compared in a task of their own.
     """
-    groups = groups.join(members.select("doc_id", "label", "n_shingles"), "doc_id")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    mixed = materialize(groups.groupBy("centre").agg(blocks.alias("blocks"), F.min("label").alias("low"), F.max("label").alias("high"))
-                              .filter("low < high").select("centre", "blocks"))
-    dealt = (groups.select("centre", "doc_id").join(broadcast_if_small(mixed), "centre")
-                   .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-                   .withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
-                   .select("centre", "doc_id", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other")))
-    return dealt.join(members, "doc_id").groupBy("centre", "one", "other").applyInArrow(block_links(similarity), "a long, b long")
+    mixed = materialize(groups.join(members.select("doc_id", "n_shingles"), "doc_id").groupBy("centre").agg(blocks.alias("blocks")))
+    return (dealt(groups, mixed).join(members, "doc_id").groupBy("centre", "one", "other")
+                                .applyInArrow(block_links(similarity), "a long, b long"))
 
 
 def class_links(docs: DataFrame, classes: DataFrame, words: int, similarity: int) -> DataFrame:
     """Links (a, b) between classes that, closed to components, join all classes that are similar enough."""
     # Different sets of up to three shingles are never that similar.
     smallest = -(-similarity // (100 - similarity))
-    lists = materialize(posting_lists(classes.filter(F.col("n_shingles") >= smallest), least_matches(similarity)))
-    sets = materialize(shingle_sets(docs, materialize(lists.select("doc_id").distinct()), words))
-    n_shared = F.col("n_shingles") - F.coalesce("n_alone", F.lit(0))
-    posted = materialize(classes.join(lists.select("doc_id").distinct(), "doc_id").join(shared_sizes(sets), "doc_id", "left")
-                                .select("doc_id", "n_shingles", "signature", n_shared.alias("n_shared"))
-                                .filter(100 * F.col("n_shared") >= similarity * F.col("n_shingles")))
-    # Only what may still be linked goes on, so that later joins move few sets.
-    sets = materialize(sets.join(broadcast_if_small(posted.select("doc_id"), 1 << 20), "doc_id", "left_semi"))
-
-    members = lists.join(posted.drop("signature"), "doc_id")
-    centre = F.struct((-F.col("n_shared") / F.col("n_shingles")).alias("order"), F.col("doc_id").alias("b"), "n_shingles", "n_shared")
+    matches = least_matches(similarity)
+    lists = materialize(posting_lists(classes.filter(F.col("n_shingles") >= smallest), matches))
+    members = materialize(lists.join(classes.select("doc_id", "n_shingles", _sketch_bits(0).alias("low"), _sketch_bits(1).alias("high")),
+                                     "doc_id"))
+    centre = F.struct((-F.col("n_found")).alias("order"), F.col("doc_id").alias("id"), "n_shingles", "low", "high")
     centres = members.groupBy("pair").agg(F.min(centre).alias("c"), F.count("*").alias("n")).filter("n > 1").select("pair", "c")
-    met = materialize(members.join(centres, "pair").select("doc_id", "n_shingles", "n_shared", "c").distinct())
-    pairs = met.filter((F.col("doc_id") != F.col("c.b")) & _fits("", "c.", similarity)).select(F.col("doc_id").alias("a"), "c.b")
-    links = materialize(confirmed(pairs, sets, similarity))
+    close = F.expr(f"bit_count((low ^ c.low) | (high ^ c.high)) <= {COORDINATES - matches} and "
+                   f"100 * least(n_shingles, c.n_shingles) >= {similarity} * greatest(n_shingles, c.n_shingles)")
+    met = materialize(members.join(centres, "pair").filter("doc_id != c.id")
+                             .select(F.col("c.id").alias("centre"), "doc_id", "n_shingles", "low", "high", close.alias("close")).distinct())
+    pairs = met.filter("close").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    links = materialize(confirmed(pairs, materialize(shingle_sets(docs, ids, words)), similarity))
     # A class takes the least centre that it is linked to as its label: equal labels always hang together.
-    labels = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("label"))
-    labelled = (posted.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-                      .select("doc_id", "label", "n_shingles", "signature").join(sets, "doc_id"))
-    return links.unionByName(links_in_groups(met.select(F.col("c.b").alias("centre"), "doc_id"), labelled, similarity))
+    labels = materialize(links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("label")))
+    label = F.coalesce("label", "doc_id").alias("label")
+    groups = met.join(broadcast_if_small(labels, 1 << 20), "doc_id", "left").select(
+        "centre", "doc_id", label, "n_shingles", "low", "high")
+    left = materialize(open_members(groups, similarity))
+    ids = materialize(left.select("doc_id").distinct())
+    labelled = (classes.join(labels, "doc_id", "left").select("doc_id", label, "n_shingles", "signature")
+                       .join(materialize(shingle_sets(docs, ids, words)), "doc_id"))
+    return links.unionByName(links_in_groups(left, labelled, similarity))
 
 
 def with_labels(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The field cuts a run of words into segments and names each one: e-mail address,
 none of these. Features describe a whole segment (its shape, digits, check sum, length and the word before it), so
 a number written in groups is scored as one thing. Segments have at most ``LONGEST`` words, which bounds the dynamic
 programme that finds the best cut and names together. The weights maximize the likelihood of spans that the patterns find
-in a bounded sample of texts. Only runs of words with a digit or an at sign are cut: elsewhere there is nothing to name.
+in a bounded sample of texts, and of the same spans written in ways that no pattern knows (see ``rewritten``). Only runs of words with a digit or an at sign are cut: elsewhere there is nothing to name.
 
 The patterns' own spans are always kept; the field adds those that touch none of them.
 
@@ -15,7 +15,9 @@ Without examples the field adds nothing. Other columns are not read.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm import tables
+from retentio.llm.spans import Covered, sample_texts
 
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
 LONGEST = 6  # words in a segment
 SAMPLE_TEXTS = 1500
 STEPS = 60
-MARGIN = 3.0  # by which the best cut with a span must beat the best one without it
+PART = 40  # words of a run that are learnt from at a time, and at most scored at a time
+MARGIN = 2.5  # by which the best cut with a span must beat the best one without it
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -87,7 +91,8 @@ def features(segment: str, words: int) -> np.ndarray:
         1.0, "@" in core and "." in core[core.find("@"):], core.count("@") == 1, plain, core[:1] == "+", core[:1] == "(",
         plain and len(digits) < 8, plain and 8 <= len(digits) <= 15, plain and 16 <= len(digits) <= 19,
         16 <= len(digits) <= 19 and luhn(digits), len(parts) == 4 and all(p.isdecimal() and len(p) <= 3 and int(p) <= 255 for p in parts),
-        words - 1, any(len(g) != 4 for g in core.split()[:-1]), not core])
+        words - 1, any(len(g) != 4 for g in core.split()[:-1]), not core,
+        plain and bool(re.search(r"[()+-]", core)), plain and not re.search(r"[0-9]{4}", core)])
 
 
 def word_runs(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -95,18 +100,19 @@ def word_runs(text: str) -> Iterator[list[tuple[int, int]]]:
     last = 0
     for m in RUN.finditer(text):
         start = m.start()
-        while start > last and start > m.start() - 64 and not text[start - 1].isspace():
+        while start > last and not text[start - 1].isspace():
             start -= 1
         last = m.end()
         yield [(start + w.start(), start + w.end()) for w in re.finditer(r"\S+", text[start:last])]
 
 
-def segment_features(text: str, words: list[tuple[int, int]]) -> np.ndarray:
-    """Features of the segments by first word and length; segments past the end have the length 0 everywhere."""
-    table = np.zeros((len(words), LONGEST, len(features("", 1))))
-    for i in range(len(words)):
+def segment_features(text: str, words: list[tuple[int, int]], first: int = 0, last: int | None = None) -> np.ndarray:
+    """Features of the segments by first word (from ``first`` to before ``last``) and length; all 0 for those past the end."""
+    last = len(words) if last is None else min(last, len(words))
+    table = np.zeros((last - first, LONGEST, len(features("", 1))))
+    for i in range(first, last):
         for k in range(min(LONGEST, len(words) - i)):
-            table[i, k] = features(text[words[i][0]:words[i + k][1]], k + 1)
+            table[i - first, k] = features(text[words[i][0]:words[i + k][1]], k + 1)
     return table
 
 
@@ -118,14 +124,25 @@ class SpanField:
 
     def best_cut(self, table: np.ndarray) -> list[tuple[int, int, int, float]]:
         """(first word, words, kind, score) of the named segments in the best cut of a run."""
-        n = len(table)
+        return self.cut_scores(*self.best_kinds(table))
+
+    def best_kinds(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The likeliest kind of each segment, and its score."""
         scores = table @ self.weights.T
+        return scores.argmax(2), scores.max(2)
+
+    def cut_text(self, text: str, words: list[tuple[int, int]]) -> list[tuple[int, int, int, float]]:
+        """The best cut of a run of any length; only its segments' scores are held, not their features."""
+        parts = [self.best_kinds(segment_features(text, words, i, i + PART)) for i in range(0, len(words), PART)]
+        return self.cut_scores(*(np.concatenate(p) for p in zip(*parts)))
+
+    def cut_scores(self, kinds: np.ndarray, scores: np.ndarray) -> list[tuple[int, int, int, float]]:
+        n = len(scores)
         best, step = np.zeros(n + 1), [(1, NONE, 0.0)] * n
         for i in range(n - 1, -1, -1):
             best[i] = best[i + 1]
             for k in range(min(LONGEST, n - i)):
-                kind = int(scores[i, k].argmax())
-                score = float(scores[i, k, kind])
+                kind, score = int(kinds[i, k]), float(scores[i, k])
                 if score > MARGIN and score + best[i + k + 1] > best[i]:
                     best[i], step[i] = score + best[i + k + 1], (k + 1, kind, score)
         i, found = 0, []
@@ -164,7 +181,7 @@ def train(runs: list[tuple[np.ndarray, list[tuple[int, int, int]]]], steps: int
             for i, words, kind in named:
                 slope[kind] += table[i, words - 1]
         squares += slope ** 2
-        weights = weights + 0.5 * slope / np.sqrt(squares)
+        weights = weights + slope / np.sqrt(squares)
     return SpanField(weights)
 
 
@@ -179,32 +196,77 @@ def example(text: str, words: list[tuple[int, int]], spans: list[Span]) -> tuple
     return segment_features(text, words), named
 
 
+def rewritten(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """The text with its phone numbers written without a country code and its card numbers with dots, and where the spans are then."""
+    parts, moved, last, size = [], [], 0, 0
+    for kind, a, b in sorted(spans, key=lambda s: s[1]):
+        if a < last:
+            continue
+        written = text[a:b]
+        if kind == KINDS.index("phone"):
+            written = re.sub(r"^\+[0-9]*[\x20.-]*(?=[(0-9])", "", written)
+        elif kind == KINDS.index("card"):
+            written = re.sub(r"[\x20-]", ".", written)
+        parts += [text[last:a], written]
+        size += a - last
+        moved.append((kind, size, size + len(written)))
+        size, last = size + len(written), b
+    return "".join([*parts, text[last:]]), moved
+
+
+def number_rows(text: str, spans: list[Span]) -> str:
+    """The digits of the spans as rows of small numbers and of years, as tables hold them: these name nothing."""
+    digits = "".join(re.findall("[0-9]", "".join(text[a:b] for _, a, b in spans)))[:PART]
+    return "\n".join(" ".join(digits[k:k + size] for k in range(0, len(digits) - size + 1, size)) for size in (1, 2, 3, 4))
+
+
+def examples(text: str, spans: list[Span]) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int]]]]:
+    """What to learn from a text's runs, in parts of about ``PART`` words that split no span."""
+    covered = Covered((a, b) for _, a, b in spans)
+    spans = sorted(spans, key=lambda s: s[1])
+    starts = [a for _, a, _ in spans]
+    for words in word_runs(text):
+        first = 0
+        while first < len(words):
+            last = min(first + PART, len(words))
+            while last < len(words) and covered.holds(words[last - 1][1] - 1, words[last][0] + 1):
+                last += 1
+            a, b = words[first][0], words[last - 1][1]
+            yield example(text, words[first:last], spans[bisect_left(starts, a):bisect_left(starts, b)])
+            first = last
+
+
+def training_runs(texts: list[str]) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int]]]]:
+    """Examples from texts with what the patterns find in them, from the same spans rewritten, and from rows of numbers."""
+    for text in texts:
+        spans = pattern_spans(text)
+        if any(KINDS[kind] in ("card", "phone") for kind, _, _ in spans):
+            yield from examples(*rewritten(text, spans))
+            yield from examples(number_rows(text, spans), [])
+        yield from examples(text, spans)
+
+
 def learn_field(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> SpanField:
-    """Learn from the runs of at most ``texts`` documents that hold digits or at signs, drawn by a hash of their text."""
-    sample = docs.select("text").filter(F.col("text").rlike("@|[0-9]{3}")).orderBy(F.xxhash64("text"), "text").limit(texts)
-    runs = []
-    for row in sample.toLocalIterator():
-        spans = pattern_spans(row.text)
-        runs += [example(row.text, words, [s for s in spans if s[1] < words[-1][1] and words[0][0] < s[2]])
-                 for words in word_runs(row.text) if len(words) <= 40]
-    return train(runs[:2 * texts]) if any(named for _, named in runs) else SpanField(np.zeros((len(KINDS), len(features("", 1)))))
+    """Learn from at most ``texts`` documents that hold digits or at signs, drawn by a hash of their text, and from at most
+    four times as many examples."""
+    runs = list(islice(training_runs(sample_texts(docs.filter(F.col("text").rlike("@|[0-9]{3}")), texts)), 4 * texts))
+    return train(runs) if any(named for _, named in runs) else SpanField(np.zeros((len(KINDS), len(features("", 1)))))
 
 
 def personal_spans(text: str, field: SpanField) -> list[Span]:
     """The patterns' spans and the field's further ones, by kind and start."""
     found = pattern_spans(text)
+    covered = Covered((a, b) for _, a, b in found)
     more = []
     for words in word_runs(text):
-        if all(any(a <= s and e <= b for _, a, b in found) for s, e in words):
+        if all(covered.holds(*word) for word in words):
             continue
-        for part in range(0, len(words), 200):  # of an overlong run
-            run = words[part:part + 200]
-            for i, n, kind, _ in field.best_cut(segment_features(text, run)):
-                a, b = run[i][0], run[i + n - 1][1]
-                core = text[a:b].strip(EDGE)
-                a += text[a:b].find(core)
-                if core and not any(s < a + len(core) and a < e for _, s, e in found):
-                    more.append((kind, a, a + len(core)))
+        for i, n, kind, _ in field.cut_text(text, words):
+            a, b = words[i][0], words[i + n - 1][1]
+            core = text[a:b].strip(EDGE)
+            a += text[a:b].find(core)
+            if core and not covered.meets(a, a + len(core)):
+                more.append((kind, a, a + len(core)))
     return sorted(found + more)
 
 

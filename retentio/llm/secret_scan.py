@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm import tables
+from retentio.llm.spans import Covered, sample_texts
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 KINDS = ("assign", "access", "hex", "random")
@@ -73,10 +74,11 @@ class RandomStringModel:
 def secret_spans(text: str, model: RandomStringModel, limit: float = LIMIT) -> list[Span]:
     """The patterns' spans, and the random strings that touch none of them."""
     found = pattern_spans(text)
+    covered = Covered((a, b) for a, _, b in found)
     more = []
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
-        if not any(s < b and a < e for s, _, e in found) and model.per_character(m[0]) > limit:
+        if not covered.meets(a, b) and model.per_character(m[0]) > limit:
             more.append((a, 3, b))
     return sorted(found + more)
 
@@ -87,14 +89,12 @@ def learn_model(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> RandomStringModel
     What a pattern matched is labelled random; other words of eight letters or more are labelled ordinary.
     """
     marked = F.col("text").rlike(r"AKIA[A-Z0-9]{14}|[0-9a-f]{24}|(password|passwd|secret|token|api_?key)[\"' ]*[:=]")
-    named = docs.select("text", F.xxhash64("text").alias("_order"), marked.alias("_marked")).filter("text is not null")
-    sample = [r.text for m in (True, False)
-              for r in named.filter(F.col("_marked") == m).orderBy("_order", "text").limit(texts).select("text").toLocalIterator()]
     random, ordinary = [], []
-    for text in sample:
+    for text in [*sample_texts(docs.filter(marked), texts), *sample_texts(docs.filter(~marked), texts)]:
         spans = pattern_spans(text)
+        covered = Covered((a, b) for a, _, b in spans)
         random += [re.split(r"[\s:='\"]+", text[a:b])[-1] if k == 0 else text[a:b] for a, k, b in spans]
-        ordinary += [m[0] for m in re.finditer(r"[A-Za-z_-]{8,}", text) if not any(a < m.end() and m.start() < b for a, _, b in spans)]
+        ordinary += [m[0] for m in re.finditer(r"[A-Za-z_-]{8,}", text) if not covered.meets(*m.span())]
     return RandomStringModel(random, ordinary)
 
 

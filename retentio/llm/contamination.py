@@ -5,20 +5,25 @@ occurs in it word for word. A run that agrees in at least ``NEAR`` of the window
 is a proximity match; words beyond an end of the text count as changed. Words are runs of letters, digits and non-ASCII
 characters, with A to Z in lower case.
 
-1. Each window is cut into one piece more than it may have changed words, so any match holds at least one piece unchanged.
-2. The index lists where these pieces occur: one posting for each piece, document and position, with the words around it,
-   written as a table. Single common words are never posted unless an item has only a few words.
-3. Each posting is shifted by its piece's place in the windows that have it, and the words around it are compared with the
-   window's. No document is read again, and no list of a common passage is compared with itself.
+1. The index is a table of parts. Each part holds some documents' posting lists: for every word, the places where it stands.
+   All words are posted, so one index serves any benchmark.
+2. In each part a window's words are taken from the rarest on. Each place on the first word's list, shifted by the word's
+   place in the window, is a run that may match. It is looked up on the next words' lists, shifted likewise, until more words
+   are missing than may have changed. Where n words may have changed, the n next rarest words start runs too, so that none
+   is missed.
+3. Parts are searched where they lie: no list is shuffled, and a common word or passage burdens no single task. The windows
+   reach the tasks in blocks of ``WINDOWS_AT_ONCE``.
 
 Defined cases: missing texts, and texts without such words, have no words and no hits; so do items. Items that repeat each
-count under their own id. Rows that repeat a document's id and text are matched each. Other columns are not read.
+count under their own id. Each row of the documents is matched by itself, also where ids repeat or are missing. Other columns
+are not read. Words are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +32,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentio.llm import tables
-from retentio.llm.filters import KeyFilter
 from retentio.llm.joins import broadcast_if_small
 from retentio.operators.shared import materialize
 
 WINDOW = 13
 NEAR = 0.75
-PIECES_IN_MEMORY = 200_000
+PART_BYTES = 1 << 22  # of text, from which a part of the index is full
+WINDOWS_AT_ONCE = 100_000
+RUNS_AT_ONCE = 1 << 20
 HIT_PERCENT = 5  # of a document's words, from which it counts as contaminated
 
 # Bytes of words stay, A to Z become lower case, all others part words.
@@ -50,41 +56,9 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
-def pieces_of(run: tuple[bytes, ...], near: float = NEAR) -> list[tuple[int, tuple[bytes, ...]]]:
-    """Equally long pieces of a window with their places: at least one is unchanged in any run that matches the window."""
-    parts = len(run) - math.ceil(near * len(run)) + 1
-    size = len(run) // parts
-    return [(i, run[i:i + size]) for i in range(0, parts * size, size)]
-
-
-class Pieces:
-    """The windows' pieces as tasks look them up: a set while they are few, else a filter of fixed size, which lets some
-    others through."""
-
-    def __init__(self, pieces: DataFrame):
-        distinct = materialize(pieces.select("piece", "key", "size").distinct())
-        self.sizes = sorted(r[0] for r in distinct.select("size").distinct().toLocalIterator())
-        self.known, self.filter = None, None
-        if distinct.limit(PIECES_IN_MEMORY + 1).count() <= PIECES_IN_MEMORY:
-            self.known = frozenset(tuple(r.piece.encode().split()) for r in distinct.select("piece").toLocalIterator())
-        else:
-            self.filter = KeyFilter.of(distinct, "key")
-
-    def places(self, words: list[bytes]) -> list[tuple[int, bytes]]:
-        """Where pieces begin in a text, and the pieces."""
-        found = []
-        for size in self.sizes:
-            runs = zip(*(words[k:] for k in range(size)))
-            if self.filter is None:
-                found += [(i, b" ".join(run)) for i, run in enumerate(runs) if run in self.known]
-            elif joined := [b" ".join(run) for run in runs]:
-                has = self.filter.has(np.array([word_key(run) for run in joined], np.int64))
-                found += [(int(i), joined[i]) for i in np.flatnonzero(has)]
-        return found
-
-
-def window_table(items: DataFrame, window: int = WINDOW, near: float = NEAR) -> DataFrame:
-    """(item_id, window, words, place, piece, key, size): one row for each piece of each distinct window of an item."""
+def window_table(items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(item_id, window, words): the distinct windows of each item, under a hash and as word keys."""
+    schema = pa.schema([("item_id", pa.int64()), ("window", pa.int64()), ("words", pa.list_(pa.int64()))])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,74 +66,151 @@ def window_table(items: DataFrame, window: int = WINDOW, near: float = NEAR) ->
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
                 words = words_of(text)
                 runs = {tuple(words[i:i + window]) for i in range(max(1, len(words) - window + 1))} if words else set()
-                for run in sorted(runs):
-                    joined = b" ".join(run)
-                    for place, piece in pieces_of(run, near):
-                        part = b" ".join(piece)
-                        rows.append((item, word_key(joined), joined.decode(), place, part.decode(), word_key(part), len(piece)))
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+                rows += [{"item_id": item, "window": word_key(b" ".join(run)), "words": [word_key(w) for w in run]}
+                         for run in sorted(runs)]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-    schema = pa.schema([("item_id", pa.int64()), ("window", pa.int64()), ("words", pa.string()), ("place", pa.int32()),
-                        ("piece", pa.string()), ("key", pa.int64()), ("size", pa.int32())])
-    return items.select("item_id", "text").mapInArrow(
-        cut, "item_id long, window long, words string, place int, piece string, key long, size int")
+    return items.select("item_id", "text").mapInArrow(cut, "item_id long, window long, words array<long>")
 
 
-def positional_index(docs: DataFrame, windows: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(piece, doc_id, position, before, around): every occurrence of the windows' pieces in the corpus.
+def posting_lists(texts: list[list[bytes]], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the distinct words in order, where each one's list ends, and the lists, one after the other.
 
-    ``around`` holds the words that a window with this piece can cover, ``before`` of them ahead of the piece. Each document
-    also has one row with its number of words under a null piece.
+    Places count through all texts, with ``gap`` free ones before each text.
     """
-    pieces = Pieces(windows)
-    schema = pa.schema([("piece", pa.string()), ("doc_id", pa.int64()), ("position", pa.int32()), ("before", pa.int32()),
-                        ("around", pa.string())])
+    sizes = [len(words) for words in texts]
+    coded = pa.array([w for words in texts for w in words], pa.binary()).dictionary_encode()
+    keys = np.fromiter(map(word_key, coded.dictionary.to_pylist()), np.int64, len(coded.dictionary))
+    rank = np.empty(len(keys), np.int32)
+    rank[np.argsort(keys)] = np.arange(len(keys), dtype=np.int32)
+    word = rank[coded.indices.to_numpy()]
+    places = np.arange(len(word)) + gap * np.repeat(np.arange(1, len(sizes) + 1), sizes)
+    ends = np.cumsum(np.bincount(word, minlength=len(keys)))
+    return np.sort(keys), ends.astype(np.int32), places[np.argsort(word, kind="stable")].astype(np.int32)
+
+
+def positional_index(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(part, doc_ids, sizes, words, ends, places): posting lists of all words of the documents, part by part.
+
+    ``sizes`` are the documents' numbers of words; see ``posting_lists`` for the last three.
+    """
+    schema = pa.schema([("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("words", pa.list_(pa.int64())),
+                        ("ends", pa.list_(pa.int32())), ("places", pa.list_(pa.int32()))])
+
+    def part_of(ids: list[int | None], texts: list[list[bytes]]) -> pa.RecordBatch:
+        columns = [ids, [len(words) for words in texts], *posting_lists(texts, window)]
+        return pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip(columns, schema)], schema=schema)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, texts, filled = [], [], 0
         for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                rows = []
-                for doc, text in zip(batch.column(0)[k:k + 500].to_pylist(), batch.column(1)[k:k + 500].cast(pa.binary())):
-                    words = words_of(text.as_py())
-                    rows.append((None, doc, len(words), None, None))
-                    for i, piece in pieces.places(words):
-                        first = max(0, i - window + 1)
-                        rows.append((piece.decode(), doc, i, i - first, b" ".join(words[first:i + window]).decode()))
-                columns = list(zip(*rows)) or [()] * len(schema)
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+                text = text.as_py() or b""
+                ids.append(doc)
+                texts.append(words_of(text))
+                filled += len(text) + 100
+                if filled >= PART_BYTES:
+                    yield part_of(ids, texts)
+                    ids, texts, filled = [], [], 0
+        if ids:
+            yield part_of(ids, texts)
 
     return docs.select("doc_id", "text").mapInArrow(
-        post, "piece string, doc_id long, position int, before int, around string")
-
-
-def matches(index: DataFrame, windows: DataFrame, near: float = NEAR) -> DataFrame:
-    """(doc_id, item_id, start, length, exact) of the phrase and proximity matches, as far as they lie inside the text."""
-    uses = materialize(windows.select("piece", "window", "place").distinct().groupBy("piece").agg(
-        F.collect_list(F.struct("window", "place")).alias("uses")))
-    texts = materialize(windows.select("window", F.split("words", " ").alias("words")).distinct())
-    runs = (index.join(broadcast_if_small(uses), "piece")
-                 .select("doc_id", "position", "before", F.split("around", " ").alias("around"), F.inline("uses"))
-                 .join(broadcast_if_small(texts), "window"))
-    same = F.size(F.filter("words", lambda w, i: w == F.get("around", F.col("before") - F.col("place") + i)))
-    start = F.col("position") - F.col("place")
-    end = F.least(start + F.size("words"), F.col("position") - F.col("before") + F.size("around"))
-    found = (runs.withColumn("same", same).filter(F.col("same") >= near * F.size("words"))
-                 .select("doc_id", "window", F.greatest(start, F.lit(0)).alias("start"),
-                         (end - F.greatest(start, F.lit(0))).alias("length"), (F.col("same") == F.size("words")).alias("exact"))
-                 .distinct())
+        post, "doc_ids array<long>, sizes array<int>, words array<long>, ends array<int>, places array<int>"
+    ).withColumn("part", F.monotonically_increasing_id())
+
+
+def matching_runs(words: np.ndarray, ends: np.ndarray, places: np.ndarray, windows: np.ndarray,
+                  changes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs that differ from a window in at most ``changes`` words: row of the window, first place, and equal words.
+
+    ``windows`` has one row of word keys for each window, all of one length. The lists are those of ``posting_lists``.
+    """
+    length = windows.shape[1]
+    term = np.searchsorted(words, windows)
+    term[np.append(words, 0)[term] != windows] = len(words)  # a word that no text has: its list is empty
+    counts = np.append(np.diff(ends, prepend=0), 0)
+    possible = np.flatnonzero((term < len(words)).sum(1) >= length - changes)
+    order = np.argsort(counts[term[possible]], axis=1, kind="stable")  # rarest first
+    term = np.take_along_axis(term[possible], order, 1)
+    span = int(places.max(initial=0)) + length + 1
+    listed = np.repeat(np.arange(len(words)), counts[:-1]) * span + places
+
+    def stands(row: np.ndarray, start: np.ndarray, k: int) -> np.ndarray:
+        """Whether the k-th rarest word of the windows has its place in these runs on its list."""
+        wanted = term[row, k] * span + start + order[row, k]
+        return listed[np.minimum(np.searchsorted(listed, wanted), len(listed) - 1)] == wanted
+
+    found = [(np.empty(0, np.int64),) * 3]
+    for first in range(changes + 1):
+        total = np.cumsum(counts[term[:, first]])
+        cuts = np.searchsorted(total, np.arange(RUNS_AT_ONCE, total[-1] if len(total) else 0, RUNS_AT_ONCE))
+        for rows in np.split(np.arange(len(term)), np.unique(cuts)):
+            size = counts[term[rows, first]]
+            row = np.repeat(rows, size)
+            nth = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            start = places[np.append(ends, 0)[term[row, first]] - counts[term[row, first]] + nth] - order[row, first]
+            same = np.ones(len(row), np.int64)
+            for k in range(first + 1, length):
+                same += stands(row, start, k)
+                keep = same + length - 1 - k >= length - changes
+                row, start, same = row[keep], start[keep], same[keep]
+            for k in range(first):  # a run with a rarer word in place was found from that one
+                keep = ~stands(row, start, k)
+                row, start, same = row[keep], start[keep], same[keep]
+            found.append((possible[row], start, same))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def matches(index: DataFrame, windows: DataFrame, window: int = WINDOW, near: float = NEAR) -> DataFrame:
+    """(part, doc, doc_id, item_id, start, length, exact) of the phrase and proximity matches, as far as they lie inside the
+    text; ``doc`` is the document's number in its part."""
+    schema = pa.schema([("part", pa.int64()), ("doc", pa.int32()), ("doc_id", pa.int64()), ("window", pa.int64()),
+                        ("start", pa.int32()), ("length", pa.int32()), ("exact", pa.bool_())])
+
+    def search(block: pa.Table) -> DataFrame:
+        names = block.column("window").to_numpy()
+        runs = block.column("words").to_pylist()
+        lengths = np.array([len(r) for r in runs], np.int64)
+        groups = [(names[lengths == n], np.array([r for r in runs if len(r) == n], np.int64)) for n in np.unique(lengths)]
+
+        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    part, ids, sizes, words, ends, places = (c[i] for c in batch.columns)
+                    sizes, words, ends, places = (c.values.to_numpy() for c in (sizes, words, ends, places))
+                    end = np.cumsum(sizes + window)
+                    for name, keys in groups if len(words) else []:
+                        length = keys.shape[1]
+                        row, start, same = matching_runs(words, ends, places, keys, length - math.ceil(near * length))
+                        doc = np.searchsorted(end, start, "right")
+                        begin = end[doc] - sizes[doc]
+                        inside = np.maximum(start, begin)
+                        columns = [np.full(len(row), part.as_py()), doc, ids.values.take(pa.array(doc)), name[row], inside - begin,
+                                   np.minimum(start + length, end[doc]) - inside, same == length]
+                        yield pa.RecordBatch.from_arrays(
+                            [c if isinstance(c, pa.Array) else pa.array(c.astype(f.type.to_pandas_dtype()), f.type)
+                             for c, f in zip(columns, schema)], schema=schema)
+
+        return index.select("part", "doc_ids", "sizes", "words", "ends", "places").mapInArrow(
+            find, "part long, doc int, doc_id long, window long, start int, length int, exact boolean")
+
+    texts = materialize(windows.select("window", "words").dropDuplicates(["window"]))
+    blocks = max(1, math.ceil(texts.count() / WINDOWS_AT_ONCE))
+    found = reduce(DataFrame.unionAll, [search(texts.filter(F.pmod("window", F.lit(blocks)) == b).toArrow()) for b in range(blocks)])
     owners = materialize(windows.select("window", "item_id").distinct())
     return found.join(broadcast_if_small(owners), "window").drop("window")
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, near: float = NEAR) -> tuple[DataFrame, DataFrame]:
-    """All matches of ``items`` in ``docs`` (see ``matches``), and (doc_id, n_words) of every row of ``docs``.
+    """All matches of ``items`` in ``docs`` (see ``matches``), and (part, doc, doc_id, n_words) of every row of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; ``items`` has ``item_id`` and ``text``.
     """
-    windows = materialize(window_table(items, window, near))
-    index = materialize(positional_index(docs, windows, window))
-    sizes = index.filter("piece is null").select("doc_id", F.col("position").cast("long").alias("n_words"))
-    return materialize(matches(index.filter("piece is not null"), windows, near)), sizes
+    index = materialize(positional_index(docs, window))
+    sizes = (index.select("part", F.posexplode(F.arrays_zip("doc_ids", "sizes")).alias("doc", "of"))
+                  .select("part", "doc", F.col("of.doc_ids").alias("doc_id"), F.col("of.sizes").cast("long").alias("n_words")))
+    return materialize(matches(index, materialize(window_table(items, window)), window, near)), sizes
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -169,15 +220,15 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     """
     found, sizes = benchmark_matches(docs, items, window)
     exact = found.filter("exact")
-    before = Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("part", "doc").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
     new = F.greatest(F.lit(0), end - F.greatest("start", F.coalesce(F.max(end).over(before), F.lit(0))))
-    hits = (exact.select("doc_id", "start", "length").distinct().withColumn("new", new)
-                 .groupBy("doc_id").agg(F.sum("new").alias("n_hit")))
-    items_hit = found.groupBy("doc_id").agg(F.collect_set(F.when(F.col("exact"), F.col("item_id"))).alias("items"),
-                                            F.collect_set("item_id").alias("all_items"))
+    hits = (exact.select("part", "doc", "start", "length").distinct().withColumn("new", new)
+                 .groupBy("part", "doc").agg(F.sum("new").alias("n_hit")))
+    items_hit = found.groupBy("part", "doc").agg(F.collect_set(F.when(F.col("exact"), F.col("item_id"))).alias("items"),
+                                                 F.collect_set("item_id").alias("all_items"))
     none = F.array().cast("array<bigint>")
-    return (sizes.join(items_hit.join(hits, "doc_id", "left"), "doc_id", "left")
+    return (sizes.join(items_hit.join(hits, ["part", "doc"], "left"), ["part", "doc"], "left")
                  .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                          F.coalesce("items", none).alias("items"),
                          F.coalesce(F.sort_array(F.array_except("all_items", "items")), none).alias("near_items"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -98,6 +99,44 @@ def test_contamination_finds_every_near_copy_of_a_window(spark, documents, sente
     assert [got[i] for i in range(1, len(texts) + 1)] == expected + [([], [5]), ([], [5]), ([], [])]
 
 
+def test_contamination_of_texts_made_of_few_words(spark, monkeypatch):
+    """Words so common that lists are long and windows repeat, in many small parts and blocks, against a plain scan."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abc", k=rng.choice([0, 1, 3, 6, 30, 60]))) for _ in range(60)]
+    items = [" ".join(rng.choices("abcd", k=k)) for k in (2, 5, 6, 6, 8, 12)]
+    ids = [None if i % 7 == 0 else i // 2 for i in range(60)]  # missing and repeated ones
+    monkeypatch.setattr(contamination, "PART_BYTES", 500)
+    monkeypatch.setattr(contamination, "WINDOWS_AT_ONCE", 4)
+    monkeypatch.setattr(contamination, "RUNS_AT_ONCE", 50)
+
+    def expected(text):
+        words, items_hit, items_near, hit = text.split(), set(), set(), set()
+        for item_id, item in enumerate(items):
+            w = item.split()
+            for run in [w[i:i + 6] for i in range(max(1, len(w) - 5))]:
+                for start in range(1 - len(run), len(words)):
+                    same = sum(0 <= start + i < len(words) and words[start + i] == x for i, x in enumerate(run))
+                    if same == len(run):
+                        items_hit.add(item_id)
+                        hit.update(range(start, start + same))
+                    elif same >= 0.75 * len(run):
+                        items_near.add(item_id)
+        return len(words), len(hit), sorted(items_hit), sorted(items_near - items_hit)
+
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = contamination.contamination(docs, table, window=6).collect()
+    assert (sorted(str((r.doc_id, r.n_words, r.n_hit, sorted(r["items"]), r.near_items)) for r in got)
+            == sorted(str((i, *expected(t))) for i, t in zip(ids, texts)))
+
+
+def test_contamination_without_documents_or_items(spark, documents, no_documents):
+    none = spark.createDataFrame([], "item_id long, text string")
+    item = spark.createDataFrame([(1, "one two")], "item_id long, text string")
+    assert contamination.contamination(no_documents, item).collect() == []
+    assert [(r.n_words, r.n_hit) for r in contamination.contamination(documents(["one two"]), none).collect()] == [(2, 0)]
+
+
 def test_quality_statistics_and_outliers(documents, sentences):
     odd = " ".join(f"{w}%%%" for w in sentences(99, 60).split())
     texts = [sentences(i, 60) for i in range(30)] + [odd, None, "", "few words", "x y z a b " * 9, "same line here\n\nsame line here\n"]

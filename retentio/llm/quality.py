@@ -2,9 +2,10 @@
 
 Each text is reduced to a few statistics (``with_statistics``), transformed so that they spread evenly. Within each
 language and source, the minimum covariance determinant (MCD) gives the location and scatter of the core of the texts:
-from a deterministic start (the half of the texts nearest to the medians, in units of the quartile spread), each
-concentration step takes the mean and covariance of the nearest half and measures all texts by their Mahalanobis distance
-from it. A text beyond the chi-squared limit is rejected; rejects do not blur the measure, since the core leaves them out.
+from each of three deterministic starts (the half of the texts nearest to the medians, the lower or the upper quartiles, in
+units of the quartile spread), concentration steps take the mean and covariance of the half nearest to the last ones. The
+result with the least determinant measures all texts by their Mahalanobis distance. A text beyond the chi-squared limit is
+rejected; rejects do not blur the measure, since the core leaves them out.
 
 Everything is built-in expressions and grouped sums. A group is only ever seen as partial sums and approximate
 quantiles, whatever share of the rows it holds. Each statistic has a spread below which differences do not matter; its
@@ -17,6 +18,8 @@ or source form groups of their own. Repeated rows count each. Other columns of t
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,22 +122,21 @@ def with_statistics(docs: DataFrame) -> DataFrame:
                 .withColumn("base_failed", few))
 
 
-def _same_group() -> Column:
-    return F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+def _with_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts with the columns of their group, missing languages and sources included; ``groups`` is written first."""
+    keys = [c for c in (*GROUP, "start") if c in groups.columns]
+    small = broadcast_if_small(materialize(groups.withColumnsRenamed({c: f"_{c}" for c in keys})))
+    return texts.join(small, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]))
 
 
-def _named(groups: DataFrame) -> DataFrame:
-    """A materialized frame with one row a group, ready to join back to the texts."""
-    return broadcast_if_small(materialize(groups.withColumnsRenamed({c: f"_{c}" for c in GROUP})))
-
-
-def _medians(texts: DataFrame) -> DataFrame:
-    """The deterministic start: each group's medians, and the quartile spreads as an uncorrelated scatter."""
+def _starts(texts: DataFrame) -> DataFrame:
+    """The deterministic starts of each group: its lower quartiles, medians and upper quartiles (``start`` 0 to 2), each with
+    the quartile spreads as an uncorrelated scatter."""
     quartiles = [F.percentile_approx(f, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f) for f in FEATURES]
-    groups = texts.groupBy(*GROUP).agg(*quartiles)
+    groups = texts.groupBy(*GROUP).agg(*quartiles).select("*", F.explode(F.array(*map(F.lit, range(3)))).alias("start"))
     columns = {}
     for i, (f, (_, floor)) in enumerate(FEATURES.items()):
-        columns[f"m{i}"] = F.col(f)[1]
+        columns[f"m{i}"] = F.get(F.col(f), F.col("start"))
         columns[f"l{i}{i}"] = F.greatest((F.col(f)[2] - F.col(f)[0]) / 1.349, F.lit(floor))
         columns.update({f"l{i}{k}": F.lit(0.0) for k in range(i)})
     return groups.withColumns(columns).drop(*FEATURES)
@@ -145,7 +147,7 @@ def _core_scatter(texts: DataFrame) -> DataFrame:
     names = list(FEATURES)
     sums = [F.avg(f).alias(f"m{i}") for i, f in enumerate(names)]
     sums += [F.avg(F.col(names[i]) * F.col(names[k])).alias(f"p{i}{k}") for i in range(len(names)) for k in range(i + 1)]
-    groups = texts.filter("core").groupBy(*GROUP).agg(*sums)
+    groups = texts.filter("core").groupBy(*GROUP, "start").agg(*sums)
     for i, f in enumerate(names):
         for k in range(i + 1):
             rest = HALF_FACTOR * (F.col(f"p{i}{k}") - F.col(f"m{i}") * F.col(f"m{k}"))
@@ -153,12 +155,12 @@ def _core_scatter(texts: DataFrame) -> DataFrame:
             # Rounding may leave a variance slightly below zero.
             entry = F.sqrt(F.greatest(rest, F.lit(0.0)) + FEATURES[f][1] ** 2) if i == k else rest / F.col(f"l{k}{k}")
             groups = groups.withColumn(f"l{i}{k}", entry)
-    return groups.select(*GROUP, *[c for c in groups.columns if c[0] in "ml" and c[1:].isdigit()])
+    return groups.select(*GROUP, "start", *[c for c in groups.columns if c[0] in "ml" and c[1:].isdigit()])
 
 
 def _with_distance(texts: DataFrame, scatter: DataFrame) -> DataFrame:
     """Squared Mahalanobis distance of every text from its group's core, by forward substitution."""
-    out = texts.join(_named(scatter), _same_group())
+    out = _with_groups(texts, scatter)
     for i, f in enumerate(FEATURES):
         rest = F.col(f) - F.col(f"m{i}") - sum((F.col(f"l{i}{k}") * F.col(f"y{k}") for k in range(i)), F.lit(0.0))
         out = out.withColumn(f"y{i}", rest / F.col(f"l{i}{i}"))
@@ -166,18 +168,28 @@ def _with_distance(texts: DataFrame, scatter: DataFrame) -> DataFrame:
     return out.select(*texts.columns, distance.alias("distance"))
 
 
+def _least_determinant(scatter: DataFrame) -> DataFrame:
+    """For each group the scatter with the least determinant among its starts; of equal ones, that from the medians."""
+    log_root = F.round(sum((F.ln(f"l{i}{i}") for i in range(len(FEATURES))), F.lit(0.0)), 6)
+    entries = F.struct(*[c for c in scatter.columns if c not in (*GROUP, "start")])
+    best = F.min_by(entries, F.struct(log_root, F.abs(F.col("start") - 1), "start"))
+    return scatter.groupBy(*GROUP).agg(best.alias("_best")).select(*GROUP, "_best.*")
+
+
 def with_outlier_distance(texts: DataFrame, steps: int = CONCENTRATION_STEPS) -> DataFrame:
     """Add each text's squared robust ``distance`` from the core of its language and source.
 
-    ``texts`` has the columns of ``with_statistics`` with at least one word in each row, and is read ``steps + 2`` times.
+    ``texts`` has the columns of ``with_statistics`` with at least one word in each row, and is read twice in each step. All
+    starts take their steps together, as groups of their own.
     """
     texts = texts.withColumns({f: F.expr(rule) for f, (rule, _) in FEATURES.items()})
-    measured = _with_distance(texts, _medians(texts))
+    each = texts.select(*GROUP, *FEATURES, F.explode(F.array(*map(F.lit, range(3)))).alias("start"))
+    scatter = _starts(texts)
     for _ in range(steps):
-        half = _named(measured.groupBy(*GROUP).agg(F.percentile_approx("distance", 0.5, 1000).alias("_half")))
-        core = measured.join(half, _same_group()).select(*texts.columns, (F.col("distance") <= F.col("_half")).alias("core"))
-        measured = _with_distance(texts, _core_scatter(core))
-    return measured.drop(*FEATURES)
+        measured = _with_distance(each, scatter)
+        half = measured.groupBy(*GROUP, "start").agg(F.percentile_approx("distance", 0.5, 1000).alias("_half"))
+        scatter = _core_scatter(_with_groups(measured, half).select(*each.columns, (F.col("distance") <= F.col("_half")).alias("core")))
+    return _with_distance(texts, _least_determinant(scatter)).drop(*FEATURES)
 
 
 def quality_verdicts(docs: DataFrame, limit: float = DISTANCE_LIMIT) -> DataFrame:

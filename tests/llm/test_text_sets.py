@@ -157,3 +157,14 @@ def test_words_between_bars_are_outliers_among_plain_texts(documents, sentences)
     barred = sentences(50, 60).replace(" ", " | ")  # junk made up for the test: a sixth of its word characters are bars
     rows = {r.doc_id: r.kept for r in quality.quality_verdicts(documents([*plain, barred])).collect()}
     assert [i for i, kept in rows.items() if not kept] == [41]
+
+
+def test_the_core_is_the_denser_of_two_kinds_of_texts(spark):
+    """Just over half of the texts are alike; the medians lie between them and the others, which vary widely."""
+    rng = random.Random(3)
+    alike = [(i, 1100 + rng.randrange(100), 5.0) for i in range(110)]
+    varied = [(i, int(10 ** rng.uniform(1, 2.7)), rng.uniform(5, 30)) for i in range(110, 200)]
+    rows = [(i, "en", "web", n, int(n * length), 0, 0, 0) for i, n, length in alike + varied]
+    columns = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_repeat_words long, n_dup_lines long"
+    got = {r.doc_id: r.distance for r in quality.with_outlier_distance(spark.createDataFrame(rows, columns)).collect()}
+    assert max(got[i] for i in range(110)) < sorted(got[i] for i in range(110, 200))[9]

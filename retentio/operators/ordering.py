@@ -62,15 +62,19 @@ def with_running_number(df: DataFrame, group: str, order: list[Column], totals:
                   .drop("_part", "_idx", "_first", "_before"))
 
 
-def with_group_position(df: DataFrame, group: str, order: list[Column], name: str = "position") -> DataFrame:
+def with_group_position(df: DataFrame, group: str, order: list[Column], name: str = "position",
+                        overall: str | None = None) -> DataFrame:
     """1-based position inside each ``group`` value following ``order`` (a total order within the group).
 
     The global position over (group, order) comes from ``with_global_position``;
     subtracting each group's first global position needs one small aggregate
     (one row per group value), so no group is ever sorted in a single task.
     ``group`` names one of a few fixed kinds, such as the filter dimensions, so that aggregate is broadcast.
+    ``overall`` names a column to keep the global position in.
     """
     ranked = with_global_position(df, [F.col(group).asc(), *order], "_global")
+    if overall:
+        ranked = ranked.withColumn(overall, F.col("_global"))
     starts = ranked.groupBy(group).agg(F.min("_global").alias("_start"))
     return (ranked.join(F.broadcast(starts), group)
                   .withColumn(name, (F.col("_global") - F.col("_start") + 1).cast("int"))

@@ -76,10 +76,14 @@ def cell_predicate(spec: FilterSpec, rules: Rules = DEFAULT_RULES, without: str
 
 
 def block(df: DataFrame, name: str, order: list) -> DataFrame:
-    """Rows of one page block as (block, position, payload JSON); blocks are small aggregates."""
-    pos = F.row_number().over(Window.orderBy(*(order or [F.lit(1)]))).cast("int")
-    return df.select(F.lit(name).alias("block"), pos.alias("position"),
-                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("payload"))
+    """Rows of one page block as (block, position, payload JSON); such a block is a small aggregate."""
+    return numbered_block(df.withColumn("_row", F.row_number().over(Window.orderBy(*(order or [F.lit(1)])))), name)
+
+
+def numbered_block(df: DataFrame, name: str) -> DataFrame:
+    """The same for rows of any number that already carry their position in the block as ``_row``."""
+    return df.select(F.lit(name).alias("block"), F.col("_row").cast("int").alias("position"),
+                     F.to_json(F.struct(*[F.col(c) for c in df.columns if c != "_row"])).alias("payload"))
 
 
 def union_blocks(blocks: list[DataFrame]) -> DataFrame:
@@ -116,7 +120,7 @@ def facets_from_cells(cells: DataFrame, spec: FilterSpec, rules: Rules = DEFAULT
             keep = keep & ~F.col(col).isin(list(rules.insurer_facet_hidden))
         entries.append(F.struct(F.lit(dim).alias("dimension"), F.col(col).alias("value"), keep.alias("keep")))
     opts = cells.select(F.inline(F.array(*entries))).filter("keep").select("dimension", "value").distinct()
-    return with_group_position(opts, "dimension", [F.col("value").asc()])
+    return with_group_position(opts, "dimension", [F.col("value").asc()], overall="_row")
 
 
 def months_from_cells(cells: DataFrame, spec: FilterSpec, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -163,7 +167,7 @@ def dashboard_view(facts: DataFrame, spec: FilterSpec, rules: Rules = DEFAULT_RU
         block(monthly, "monthly_kpis", ["month_no", "month"]),
         block(kpis.totals_of(monthly, "TOTAL", rules.total_month_no).drop("month", "month_no"), "period_kpis", []),
         block(profile_from_cells(cells, spec, rules), "table_profile", []),
-        block(facets_from_cells(cells, spec, rules), "facet_options", ["dimension", "position"]),
+        numbered_block(facets_from_cells(cells, spec, rules), "facet_options"),
         block(months, "month_facet", ["position"]),
         block(coverage_from_months(months, rules), "period_coverage", []),
     ])

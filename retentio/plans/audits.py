@@ -122,12 +122,12 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class AuditRun:
-    """Outputs of one audit run: issues, header comparison, issue counts, files lacking the main sheet."""
+    """Outputs of one audit run: issues, header comparison, issue counts, files with missing sheets or other headers."""
 
     issues: DataFrame
     headers: DataFrame
     summary: DataFrame
-    files_without_sheet: list[str]
+    faulty_files: DataFrame
 
 
 def _write_csv(df: DataFrame, path: str) -> None:
@@ -141,22 +141,26 @@ def export_corrections(issues: DataFrame, path: str) -> None:
 
 
 def run_audit(rows: DataFrame, headers: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> AuditRun:
-    """Audit delivered workbooks and write ``corrections`` (CSV, ordered by file, row, column) and
-    ``issue_counts`` (CSV) under ``out_dir``. A header mismatch never stops the audit."""
+    """Audit delivered workbooks and write three CSV tables under ``out_dir``: ``corrections`` (ordered by file, row,
+    column), ``issue_counts``, and ``faulty_files``, which lists the files without the main sheet or with unexpected headers.
+    A header mismatch never stops the audit."""
     # Issues are written once to the checkpoint folder: the CSV, the counts and the caller read them there.
     issues = materialize(quality.audit_dates(rows, rules))
     header_check = materialize(quality.audit_headers(headers, rules))
     summary = quality.audit_summary(issues)
-    lacking = [r.source_file for r in header_check.filter(~F.col("sheet_present"))
-               .select("source_file").distinct().orderBy("source_file").collect()]
-    for name in lacking:
-        log.warning("workbook %s has no sheet named %s; it gives no rows to audit", name, rules.main_sheet)
-    mismatched = header_check.filter(F.col("sheet_present") & ~F.col("matches"))
-    for r in mismatched.groupBy("source_file").count().orderBy("source_file").collect():
-        log.warning("workbook %s: %d of the expected headers differ", r.source_file, r["count"])
+    faulty = materialize(
+        header_check.groupBy("source_file")
+                    .agg(F.bool_and("sheet_present").alias("sheet_present"),
+                         F.count_if(F.col("sheet_present") & ~F.col("matches")).alias("headers_differing"))
+                    .filter(~F.col("sheet_present") | (F.col("headers_differing") > 0)))
+    lacking, differing = faulty.agg(F.count_if(~F.col("sheet_present")), F.count_if("sheet_present")).first()
+    if lacking or differing:
+        log.warning("%d workbooks have no sheet named %s and give no rows to audit; %d have unexpected headers (see %s)",
+                    lacking, rules.main_sheet, differing, f"{out_dir}/faulty_files")
+    _write_csv(faulty.orderBy("source_file"), f"{out_dir}/faulty_files")
     export_corrections(issues, f"{out_dir}/corrections")
     _write_csv(summary.orderBy("column", "issue", "bad_year"), f"{out_dir}/issue_counts")
-    return AuditRun(issues, header_check, summary, lacking)
+    return AuditRun(issues, header_check, summary, faulty)
 
 
 def audit_main_feed(spark: SparkSession, tables: str) -> DataFrame:

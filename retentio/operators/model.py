@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from retentio.functions.outcomes import insurer_family, is_eligible, is_retained
 from retentio.rules import DEFAULT_RULES, Rules
+from retentio.session import scratch_path
 
 CATEGORICAL = ("distributor_key", "insurer_key", "family", "channel_key", "desk_key", "product_key",
                "contact_type_key", "intake_medium_key")
@@ -47,9 +48,15 @@ def pipeline(max_iter: int = 20, reg: float = 0.01) -> Pipeline:
 
 
 def fit(facts: DataFrame, cutoff: str = "2026-07-01", rules: Rules = DEFAULT_RULES) -> PipelineModel:
-    """Fit on eligible calls before the cutoff date."""
+    """Fit on eligible calls before the cutoff date.
+
+    The model is saved and loaded again: a fresh one keeps its training summary and with it the session, which cannot be
+    sent to tasks once rows were observed in it.
+    """
     train = model_frame(facts, rules).filter(F.col("executed_on") < F.lit(cutoff).cast("date"))
-    return pipeline().fit(train)
+    folder = scratch_path(facts.sparkSession, "model")
+    pipeline().fit(train).save(folder)
+    return PipelineModel.load(folder)
 
 
 def score(model: PipelineModel, facts: DataFrame, cutoff: str = "2026-07-01", rules: Rules = DEFAULT_RULES,

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from builders import facts
@@ -87,6 +89,16 @@ def test_outcome_model_held_out_auc(spark):
     assert model.area_under_roc(scored) >= 0.65
 
 
+def test_outcome_model_scores_after_rows_were_observed(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    assert seen.get["rows"] == 3
+    calls = [dict(status_key=status, insurer_key=insurer, executed_on=dt.date(2026, month, 1))
+             for month in (5, 8) for status, insurer in (("RETENIDO", "ALFA"), ("CANCELADO", "BETA"))]
+    scored = {r.call_id: r.p_retained for r in model.retention_outcome_model(facts(spark, calls)).collect()}
+    assert len(scored) == 2 and scored[min(scored)] > 0.5 > scored[max(scored)]
+
+
 def test_group_positions_with_a_hot_group(spark):
     # One group holds most rows, as a hot key would; positions must still follow the order inside each group.
     df = spark.range(0, 3000, numPartitions=6).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from builders import facts, golden_facts, sheet_rows
@@ -14,7 +15,7 @@ from retentio import schema as S
 from retentio.operators import conform, quality, replacements
 from retentio.plans import loads
 from retentio.session import scratch_path
-from retentio.sources.published import file_part, one_part, replace_table
+from retentio.sources.published import FILE_PARTS, OPEN_FILES, file_part, one_part, replace_table
 from retentio.sources.tables import base_sheet_rows, inbound_sheet_rows, outbound_sheet_rows
 
 CONTENT = [c for c in S.FACT_COLUMNS if c not in ("call_id", "loaded_at")]
@@ -47,6 +48,18 @@ def test_refresh_publishes_the_conformed_feed(spark, table, small_tables):
     assert out.select("call_id").distinct().count() == out.count()
 
 
+def test_a_write_keeps_a_file_open_for_every_part(spark, table):
+    # Tasks that may open fewer files than there are parts sort all their rows first, and spill them.
+    @F.udf("string")
+    def open_files():
+        return TaskContext.get().getLocalProperty(OPEN_FILES)
+
+    before = spark.conf.get(OPEN_FILES)
+    rows = replace_table(table, golden_facts(spark).withColumn("agent", open_files()))
+    assert {int(r.agent or 0) > FILE_PARTS + 1 for r in rows.select("agent").collect()} == {True}
+    assert spark.conf.get(OPEN_FILES) == before
+
+
 def test_failed_load_keeps_the_previous_table(spark, table):
     first = sheet_rows(spark, [dict(distributor="GDO", executed_raw="01/02/2026")])
     loads.refresh(spark, first, table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +108,13 @@ def test_redelivered_rows_pair_up_wherever_they_moved(spark):
         (3, "REMOVED", (), 30), (4, "CHANGED", ("contract", "agent"), 40), (5, "ADDED", (), None), (6, "REMOVED", (), 60)}
 
 
+def test_redelivered_rows_are_paired_without_their_contents(spark, capsys):
+    rows = conform.conform_feed(sheet_rows(spark, [dict(contract="a")]))
+    changes.redelivery_changes(rows.withColumn("call_id", F.col("source_row")), rows).explain("formatted")
+    nodes = [n for n in capsys.readouterr().out.split("\n\n") if re.search(r"hashpartitioning\(source_file#\d+, digest", n)]
+    assert nodes and not [n for n in nodes if "content" in n]
+
+
 def test_words_ignore_case_accents_and_punctuation(spark):
     rows = [dict(status_key="RETENIDO", reason="¡Ñandú, niño! niño"), dict(status_key="CANCELADO", reason="NINO;precio_ALTO ñ"),
             dict(status_key="NO CONTACTO", reason="niño"), dict(status_key="CANCELADO", reason="--")]

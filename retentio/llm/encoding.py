@@ -61,28 +61,39 @@ class TokenEncoder:
         self.special = [t["content"] for t in settings["added_tokens"]]
         self.letters = dict(enumerate(byte_letters()))
         self.model = self.tokenizer.model
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
         self.words = _Known(self._word)  # by word, with the space before it
         self.loose = _Known(self._piece)  # by piece, without one
 
     def _piece(self, piece: str) -> bytes:
-        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
-        return np.array([t.id for t in tokens], "<u4").tobytes()
+        if piece.isascii() and piece.isprintable():  # of these characters only the space has another letter
+            letters = piece.replace(" ", self.letters[32])
+        else:
+            letters = piece.encode().decode("latin-1").translate(self.letters)
+        ids = self.id_bytes
+        return b"".join([ids[t.id] for t in self.model.tokenize(letters)])
 
-    def _pieces(self, text: str) -> bytes:
-        return b"".join([self.words[p[1:]] if p[0] == " " else self.loose[p] for p in PIECES.findall(text)])
+    def _joined(self, pieces: list[str]) -> bytes:
+        return b"".join([self.words[p[1:]] if p[0] == " " else self.loose[p] for p in pieces])
 
     def _word(self, word: str) -> bytes:
         if word.isalpha():
             return self._piece(" " + word)
+        # Most other words end with a mark or have a line break inside: these are cut there, which is cheaper than a search.
+        if word[:-1].isalpha() and word[-1] in ".,;:!?":
+            return self.words[word[:-1]] + self.loose[word[-1]]
+        head, line_break, tail = word.partition("\n")
+        if line_break and head and not head[-1].isspace() and tail.isalpha():
+            return self.words[head] + self.loose[line_break] + self.loose[tail]
         pieces = PIECES.findall(" " + word)
-        return self._piece(pieces[0]) if len(pieces) == 1 else self._pieces(" " + word)
+        return self._piece(pieces[0]) if len(pieces) == 1 else self._joined(pieces)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
         if any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         parts = CUT.split(text) if INNER_SPACE.search(text) else text.split(" ")
-        return np.frombuffer(self._pieces(parts[0]) + b"".join(map(self.words.__getitem__, parts[1:])), "<u4")
+        return np.frombuffer(self._joined(PIECES.findall(parts[0])) + b"".join(map(self.words.__getitem__, parts[1:])), "<u4")
 
     def byte_lengths(self) -> np.ndarray:
         """UTF-8 bytes that each token id stands for."""

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from retentio.llm import mixing, packing, token_counts, token_files, warc
+from retentio.llm import encoding, mixing, packing, token_counts, token_files, warc
 from retentio.llm.encoding import encoder
 
 TEXTS = ["Plain words, said twice. Plain words", None, "", "  two  spaces \n \n and\tmore ", "über 日本語 🙂 it's 12x",
@@ -26,6 +26,22 @@ def test_encoding_equals_the_library(vocabulary):
         assert encoder(vocabulary).encode(text or "").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_common_words_are_cut_without_a_search(vocabulary, monkeypatch):
+    class Counted:
+        searches = 0
+
+        def findall(self, text, pieces=encoding.PIECES):
+            self.searches += 1
+            return pieces.findall(text)
+
+    monkeypatch.setattr(encoding, "PIECES", counted := Counted())
+    plain, fresh = Tokenizer.from_file(vocabulary), encoding.TokenEncoder(vocabulary)
+    for text in ["It ends, über. So!\nThen more;\nand más?", "It a.\n\nb \nc d\ne, f\t\ng h\x1c\ni \nj k\xa0\nl m\n", "It 's, 1. ½,\nn"]:
+        assert fresh.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+        if text.startswith("It ends"):
+            assert counted.searches == 1  # for the first word
+
+
 def test_token_files_round_trip(documents, vocabulary, tmp_path, no_documents):
     plain = Tokenizer.from_file(vocabulary)
     manifest = token_files.write_token_files(documents(TEXTS), str(tmp_path / "ids"), vocabulary)

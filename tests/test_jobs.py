@@ -143,6 +143,21 @@ def test_merge_files_writes_only_the_parts_of_delivered_files(spark, table):
     assert sorted(r.source_file for r in emptied.collect()) == sorted(f"{k}.xlsx" for k in range(40))
 
 
+def test_merge_files_does_not_shuffle_the_other_rows(spark, table, monkeypatch):
+    replace_table(table, facts(spark, [dict(source_file="a.xlsx", contract="1"), dict(source_file="b.xlsx", contract="2")]))
+    plans, write = [], type(table).write
+    monkeypatch.setattr(type(table), "write", lambda self, rows: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or write(self, rows))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the delivery were large
+    try:
+        out = loads.merge_files(spark, table, sheet_rows(spark, [dict(source_file="a.xlsx", contract="3")]))
+        assert sorted(r.contract for r in out.collect()) == ["2", "3"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_csv_files_load_without_their_bad_records(spark, table, tmp_path):
     cells = ["GDO", "", 'say "hi", twice\nplease', " C-1 "] + [""] * 8 + ["46035", "01/02/2026"] + [""] * 6
     quoted = ['"' + c.replace('"', '""') + '"' for c in cells]
